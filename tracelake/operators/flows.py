@@ -182,3 +182,74 @@ def connector_outcomes(flows: DataFrame) -> DataFrame:
     """Flows per (connector, app return code); nulls form their own groups."""
     return (flows.select("connector", F.try_element_at("app", F.lit("rep.returnCode")).alias("return_code"))
             .groupBy("connector", "return_code").agg(F.count(F.lit(1)).alias("flows")))
+
+
+_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def _day_of(text: Column) -> Column:
+    """The calendar day a time text starts with, or null when it starts with none."""
+    prefix = F.substring(text, 1, 10)
+    day = F.try_to_date(prefix, "yyyy-MM-dd")
+    return F.when(text.rlike(_DATE_PREFIX) & (F.date_format(day, "yyyy-MM-dd") == prefix), day)
+
+
+def search_batch(flows: DataFrame, queries: DataFrame, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Answers many stored searches at once: (query_id, flow_no) for every match.
+
+    A search can test connector, uuid and mobile for equality and always bounds
+    date_time from below (min_date, or asked_at minus the lookback) and
+    optionally from above, comparing text. Instead of testing every pair, each
+    search is joined on its most selective supplied parameter and on the
+    calendar days its time range spans; flows whose date_time does not start
+    with a date are joined on the parameter alone. The exact predicate is then
+    applied to the candidate pairs.
+    """
+    def supplied(c: str) -> Column:
+        return F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.col(c))
+
+    q = queries.select(
+        "query_id",
+        supplied("connector").alias("q_connector"), supplied("uuid").alias("q_uuid"),
+        supplied("mobile").alias("q_mobile"),
+        F.coalesce(supplied("min_date"), lookback_bound(F.col("asked_at"), minutes)).alias("q_lower"),
+        supplied("max_date").alias("q_upper"))
+    q = q.withColumn("kind", F.when(F.col("q_uuid").isNotNull(), F.lit("uuid"))
+                     .when(F.col("q_mobile").isNotNull(), F.lit("mobile"))
+                     .when(F.col("q_connector").isNotNull(), F.lit("connector"))
+                     .otherwise(F.lit("none")))
+    q = q.withColumn("key", F.coalesce("q_uuid", "q_mobile", "q_connector", F.lit("")))
+
+    f = flows.filter(F.col("date_time").isNotNull()).select(
+        "flow_no", "connector", "uuid", "mobile", "date_time", _day_of(F.col("date_time")).alias("day"))
+    # Each flow once per way a search can key on it.
+    keyed = f.select("*", F.explode(F.array_compact(F.array(
+        F.when(F.col("uuid").isNotNull(), F.struct(F.lit("uuid").alias("kind"), F.col("uuid").alias("key"))),
+        F.when(F.col("mobile").isNotNull(), F.struct(F.lit("mobile").alias("kind"), F.col("mobile").alias("key"))),
+        F.when(F.col("connector").isNotNull(),
+               F.struct(F.lit("connector").alias("kind"), F.col("connector").alias("key"))),
+        F.struct(F.lit("none").alias("kind"), F.lit("").alias("key"))))).alias("k"))
+    keyed = keyed.select("flow_no", "connector", "uuid", "mobile", "date_time", "day",
+                         F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
+
+    span = f.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    lo_all = F.lit(span.lo) if span.lo is not None else F.lit(None).cast("date")
+    hi_all = F.lit(span.hi) if span.hi is not None else F.lit(None).cast("date")
+    start = F.coalesce(_day_of(F.col("q_lower")), lo_all)
+    stop = F.coalesce(_day_of(F.col("q_upper")), hi_all)
+    days = F.when(start.isNotNull() & stop.isNotNull() & (start <= stop), F.sequence(start, stop))
+    q_days = q.select("*", F.explode(F.coalesce(days, F.array().cast("array<date>"))).alias("day"))
+
+    regular = keyed.filter(F.col("day").isNotNull()).join(q_days, ["kind", "key", "day"])
+    irregular = keyed.filter(F.col("day").isNull()).drop("day").join(q, ["kind", "key"])
+    cols = ["query_id", "flow_no", "connector", "uuid", "mobile", "date_time",
+            "q_connector", "q_uuid", "q_mobile", "q_lower", "q_upper"]
+    pairs = regular.select(*cols).unionByName(irregular.select(*cols))
+
+    def eq(c: str) -> Column:
+        return F.col(f"q_{c}").isNull() | (F.col(c) == F.col(f"q_{c}"))
+
+    keep = (eq("connector") & eq("uuid") & eq("mobile")
+            & (F.col("date_time") >= F.col("q_lower"))
+            & (F.col("q_upper").isNull() | (F.col("date_time") <= F.col("q_upper"))))
+    return pairs.filter(F.coalesce(keep, F.lit(False))).select("query_id", "flow_no")

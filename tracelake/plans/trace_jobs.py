@@ -189,3 +189,28 @@ def connector_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def trace_queries(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "trace_queries")
+
+
+def trace_search_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored trace search request with the flows it selects."""
+    return flowops.search_batch(_stored_flows(spark, base), trace_queries(spark, base))
+
+
+ARRIVAL_BATCHES = 4
+
+
+def cell_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the cells batch by batch (one batch twice) and reads the store by the latest write."""
+    from .store import read_store, split_batches, write_cell_batches
+    store = os.path.join(run_dir(spark, "cell-store"), "cells")
+    batched = split_batches(_cells(spark, base), ARRIVAL_BATCHES)
+    for b in (*range(ARRIVAL_BATCHES), 0):
+        write_cell_batches(batched.filter(F.col("batch_id") == F.lit(b)), store)
+    return flowops.latest_cells(read_store(spark, store))
+
+
+def flow_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Refreshes the flows table after each arriving cell batch; returns the final version."""
+    from .store import apply_batches
+    _, flows_path = apply_batches(spark, _cells(spark, base), run_dir(spark, "flow-refresh"), ARRIVAL_BATCHES)
+    return spark.read.parquet(flows_path).select(*flowops.FLOW_COLUMNS)
