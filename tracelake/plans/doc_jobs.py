@@ -261,3 +261,40 @@ def strip_emoji(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("seq", strip("title").alias("title"), strip("content").alias("content"))
 
 
+
+
+# Reference SQL (DuckDB, tables as views of the same names).
+STRIP_EMOJI_SQL = r"""
+SELECT seq,
+  regexp_replace(title, '[^\x00\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}]', '', 'g') AS title,
+  regexp_replace(content, '[^\x00\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}]', '', 'g') AS content
+FROM articles
+"""
+
+ARTICLE_BULK_LOAD_SQL = """
+SELECT _id, document_id, title, content FROM (
+  SELECT *, row_number() OVER (PARTITION BY _id ORDER BY seq DESC) AS rn FROM articles WHERE _id IS NOT NULL)
+WHERE rn = 1
+"""
+
+DOC_MATCH_ALL_SQL = ARTICLE_BULK_LOAD_SQL
+
+DOC_GET_SQL = f"""
+SELECT * FROM ({ARTICLE_BULK_LOAD_SQL}) a
+WHERE _id IN (SELECT doc_id FROM doc_changes WHERE op = 'update' AND doc_id IS NOT NULL)
+"""
+
+DOC_DELETE_IDS_SQL = f"""
+SELECT * FROM ({ARTICLE_BULK_LOAD_SQL}) a
+WHERE _id NOT IN (SELECT doc_id FROM doc_changes WHERE op = 'delete' AND doc_id IS NOT NULL)
+"""
+
+DOC_TRUNCATE_SQL = f"""SELECT count(*) AS "before", CAST(0 AS BIGINT) AS "after" FROM ({ARTICLE_BULK_LOAD_SQL})"""
+
+CONTACT_BULK_LOAD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY file_name, line_no) AS VARCHAR) AS _id, name, mobile, age FROM contacts
+"""
+
+DOC_DELETE_WHERE_SQL = f"SELECT * FROM ({CONTACT_BULK_LOAD_SQL}) WHERE NOT coalesce(age < 18, false)"
+
+DOC_RANGE_SQL = f"SELECT _id, name, age FROM ({CONTACT_BULK_LOAD_SQL}) WHERE age > 30 AND age < 40"

@@ -105,3 +105,66 @@ def offset_replay_job(spark: SparkSession, base: str) -> DataFrame:
     root = run_dir(spark, "replay-job")
     return replay_job(_binlog(spark, base), _ledger(spark, base), BINLOG_GROUP, BINLOG_TOPICS,
                       os.path.join(root, "ranges"), os.path.join(root, "ledger"))
+
+
+# Reference SQL (DuckDB, tables as views of the same names).
+_LATEST_COMMITS = """
+SELECT groupid, topic, partitions, "offset" AS committed FROM (
+  SELECT *, row_number() OVER (PARTITION BY groupid, topic, partitions
+                               ORDER BY updated_at DESC, "offset" DESC) AS rn
+  FROM offset_ledger) WHERE rn = 1
+"""
+
+BATCH_COUNT_SQL = """
+SELECT "offset" // 500 AS batch_id, count(*) AS n
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM log_records) GROUP BY 1
+"""
+
+OFFSET_RANGES_SQL = """
+SELECT "offset" // 500 AS batch_id, topic, "partition",
+       min("offset") AS from_offset, max("offset") + 1 AS until_offset
+FROM log_records GROUP BY ALL
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH latest AS ({_LATEST_COMMITS}),
+ends AS (SELECT topic, "partition" AS partitions, max("offset") + 1 AS end_offset FROM (
+           SELECT topic, "partition", "offset" FROM log_records
+           UNION ALL SELECT topic, "partition", "offset" FROM binlog_records) GROUP BY ALL),
+pairs AS (SELECT DISTINCT groupid, topic FROM offset_ledger)
+SELECT p.groupid, p.topic, e.partitions, l.committed, e.end_offset, e.end_offset - l.committed AS lag
+FROM pairs p JOIN ends e ON e.topic = p.topic
+LEFT JOIN latest l ON l.groupid = p.groupid AND l.topic = p.topic AND l.partitions = e.partitions
+"""
+
+_TRACE_READ = f"""
+WITH latest AS (SELECT * FROM ({_LATEST_COMMITS})
+                WHERE groupid = 'trace-ingest' AND topic IN ('app-gw-trace', 'partner-gw-trace')),
+recs AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records
+         WHERE topic IN ('app-gw-trace', 'partner-gw-trace'))
+SELECT r.topic, r."partition", r."offset" FROM recs r
+LEFT JOIN latest l ON l.topic = r.topic AND l.partitions = r."partition"
+WHERE l.committed IS NULL OR r."offset" >= l.committed
+"""
+
+RESUME_FROM_OFFSETS_SQL = _TRACE_READ
+
+OFFSETS_ADVANCE_SQL = f"""
+WITH latest AS (SELECT * FROM ({_LATEST_COMMITS})
+                WHERE groupid = 'trace-ingest' AND topic IN ('app-gw-trace', 'partner-gw-trace')),
+ends AS (SELECT topic, "partition" AS partitions, max("offset") + 1 AS until_offset
+         FROM ({_TRACE_READ}) GROUP BY ALL)
+SELECT 'trace-ingest' AS groupid, coalesce(l.topic, e.topic) AS topic,
+       coalesce(l.partitions, e.partitions) AS partitions, greatest(l.committed, e.until_offset) AS "offset"
+FROM latest l FULL JOIN ends e ON l.topic = e.topic AND l.partitions = e.partitions
+"""
+
+OFFSETS_REPLAY_POINT_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", "offset" // 500 AS b FROM log_records
+           WHERE topic IN ('app-gw-trace', 'partner-gw-trace')),
+g AS (SELECT max(b) AS mb FROM r),
+p AS (SELECT topic, "partition", max("offset") + 1 AS u,
+             min("offset") FILTER (WHERE b = (SELECT mb FROM g)) AS f
+      FROM r GROUP BY ALL)
+SELECT 'trace-ingest' AS groupid, topic, "partition" AS partitions, coalesce(f, u) AS "offset" FROM p
+"""

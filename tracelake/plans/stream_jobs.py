@@ -69,3 +69,10 @@ def batch_preview(spark: SparkSession, base: str) -> DataFrame:
     stream = open_stream(spark, TRACE_TOPICS, path=_landed(base, "log_records"))
     _run(st.batch_preview(stream, os.path.join(root, "preview"), os.path.join(root, "_checkpoint")))
     return spark.read.parquet(os.path.join(root, "preview"))
+
+
+# Reference SQL (DuckDB, tables as views of the same names).
+RECORD_STREAM_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key, value FROM log_records
+WHERE topic IN ('app-gw-trace', 'partner-gw-trace')
+"""

@@ -214,3 +214,52 @@ def flow_refresh(spark: SparkSession, base: str) -> DataFrame:
     from .store import apply_batches
     _, flows_path = apply_batches(spark, _cells(spark, base), run_dir(spark, "flow-refresh"), ARRIVAL_BATCHES)
     return spark.read.parquet(flows_path).select(*flowops.FLOW_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for the framing steps.
+_KEPT = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+FROM log_records
+WHERE (contains(value, 'DeString') OR contains(value, 'responseToapp')
+       OR contains(value, 'requestToMucfc') OR contains(value, 'respFromMucfc'))
+  AND contains(value, 'flowNo') AND NOT contains(value, 'facePhoto') AND NOT contains(value, 'backPhoto')
+"""
+
+_CLASSIFIED = f"""
+WITH kept AS ({_KEPT})
+SELECT topic, "partition", "offset", value, kind, rank, marker FROM kept,
+  (VALUES ('app_request', 0, 'DeString'), ('app_response', 1, 'responseToapp'),
+          ('partner_request', 2, 'requestToMucfc'), ('partner_response', 3, 'respFromMucfc')) AS k(kind, rank, marker)
+WHERE contains(value, marker)
+"""
+
+LOG_FILTER_SQL = _KEPT
+
+LOG_CLASSIFY_SQL = f"""
+SELECT topic, "partition", "offset", kind, CAST(rank AS INTEGER) AS rank FROM ({_CLASSIFIED})
+"""
+
+LOG_FRAME_MARKER_SQL = f"""
+WITH c AS ({_CLASSIFIED}),
+w AS (SELECT *, length(value) AS n, instr(value, marker) + length(marker) + 1 AS s FROM c
+      WHERE kind <> 'app_request')
+SELECT topic, "partition", "offset", kind, right(value, 36) AS flow_no,
+       substring(value, s, (n - 44) - s + 1) AS payload
+FROM w WHERE n >= 36 AND n - 44 >= s
+"""
+
+LOG_FRAME_DELIMITED_SQL = f"""
+WITH c AS ({_CLASSIFIED}),
+p AS (SELECT *, string_split(value, '=') AS pieces FROM c WHERE kind = 'app_request')
+SELECT topic, "partition", "offset", pieces[4] AS flow_no,
+       substring(pieces[2], 2, length(pieces[2]) - 5) AS payload
+FROM p WHERE len(pieces) >= 4 AND length(pieces[4]) > 0 AND length(pieces[2]) >= 5
+"""
+
+FLOW_KEY_GUARD_SQL = f"""
+SELECT topic, "partition", "offset", 'app_request' AS kind, flow_no, NOT contains(flow_no, '=') AS key_ok
+FROM ({LOG_FRAME_DELIMITED_SQL})
+UNION ALL
+SELECT topic, "partition", "offset", kind, flow_no, NOT contains(flow_no, '=') AS key_ok
+FROM ({LOG_FRAME_MARKER_SQL})
+"""
