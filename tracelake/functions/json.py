@@ -8,7 +8,7 @@ without leaving the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reader options that make Spark's JSON parser follow the JSON grammar.
@@ -94,12 +94,23 @@ def without_nulls(arr: Column) -> Column:
 
 
 def last_wins(arr: Column) -> Column:
-    """Keeps only the last entry of every name, at that entry's position."""
+    """Keeps only the last entry of every name, at that entry's position.
+
+    `arr` is read inside a lambda, where Spark does not share common
+    subexpressions: pass a column reference (see `with_last_wins`), not an
+    expression that parses JSON, or the parse repeats for every entry.
+    """
     names = F.transform(arr, lambda e: e["q"])
     n = F.size(arr)
     return F.filter(arr, lambda e, i: (i + 1) == (n - F.array_position(F.reverse(names), e["q"]) + 1))
 
 
+def with_last_wins(df: DataFrame, entries_expr: Column, name: str) -> DataFrame:
+    """Adds column `name`: `entries_expr` computed once, then de-duplicated by `last_wins`."""
+    tmp = f"_{name}_all"
+    return df.withColumn(tmp, entries_expr).withColumn(name, last_wins(F.col(tmp))).drop(tmp)
+
+
 def positioned(arr: Column) -> Column:
     """Adds the 0-based position of each entry as field `pos`."""
     return F.transform(arr, lambda e, i: F.struct(e["q"].alias("q"), e["v"].alias("v"), i.alias("pos")))

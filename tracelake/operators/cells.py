@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import (entries, entry, is_json_object, last_wins, parse_struct, positioned,
-                              prefixed, text_map, without_nulls)
+from ..functions.json import (entries, entry, is_json_object, parse_struct, positioned, prefixed, text_map,
+                              with_last_wins, without_nulls)
 from ..functions.time import epoch_millis_text
 from .logs import COORDS, DEFAULT_RULES, TraceRules
 
@@ -92,7 +92,7 @@ def partner_response_entries(payload: Column) -> Column:
 
 
 def kind_entries(rules: TraceRules = DEFAULT_RULES) -> Column:
-    """Prefixed, de-duplicated, positioned entries of one readable item."""
+    """Prefixed entries of one readable item, JSON nulls dropped, before de-duplication."""
     builders = {
         "app_request": app_request_entries,
         "app_response": app_response_entries,
@@ -101,7 +101,7 @@ def kind_entries(rules: TraceRules = DEFAULT_RULES) -> Column:
     }
     expr = None
     for k in rules.kinds:
-        arr = positioned(last_wins(prefixed(without_nulls(builders[k.name](F.col("payload"))), k.prefix)))
+        arr = prefixed(without_nulls(builders[k.name](F.col("payload"))), k.prefix)
         cond = F.col("kind") == k.name
         expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
     return expr
@@ -120,10 +120,12 @@ def trace_cells(framed: DataFrame, rules: TraceRules = DEFAULT_RULES) -> DataFra
 
     Keeps `timestamp`, `rank` and `pos`, the write order readers need.
     """
-    readable = framed.filter(F.col("reason").isNull())
-    return (readable
-            .select(*COORDS, "timestamp", "kind", "rank", "flow_no", family_of(rules).alias("family"),
-                    F.explode(kind_entries(rules)).alias("e"))
+    readable = framed.filter(F.col("reason").isNull()).select(
+        *COORDS, "timestamp", "kind", "rank", "flow_no", "payload", family_of(rules).alias("family"))
+    deduped = with_last_wins(readable, kind_entries(rules), "_entries")
+    return (deduped
+            .select(*COORDS, "timestamp", "kind", "rank", "flow_no", "family",
+                    F.explode(positioned(F.col("_entries"))).alias("e"))
             .select(*COORDS, "kind", "flow_no", "family",
                     F.col("e.q").alias("qualifier"), F.col("e.v").alias("value"),
                     "timestamp", "rank", F.col("e.pos").alias("pos")))
@@ -151,16 +153,18 @@ def drop_keys(framed: DataFrame) -> DataFrame:
     """
     s = parse_struct(F.col("payload"), APP_RESPONSE_SCHEMA)
     kept = F.filter(entries(s["response"]), lambda e: ~e["q"].isin(*RESPONSE_DROPPED))
-    return (framed.filter((F.col("kind") == "app_response") & F.col("reason").isNull())
-            .select(*COORDS, F.explode(last_wins(kept)).alias("e"))
+    items = framed.filter((F.col("kind") == "app_response") & F.col("reason").isNull())
+    return (with_last_wins(items, kept, "_entries")
+            .select(*COORDS, F.explode("_entries").alias("e"))
             .select(*COORDS, F.col("e.q").alias("name"), F.col("e.v").alias("value")))
 
 
 def lift_keys(framed: DataFrame) -> DataFrame:
     """An app response's `response` with its profile objects replaced by their keys."""
     s = parse_struct(F.col("payload"), APP_RESPONSE_SCHEMA)
-    arr = last_wins(prefixed(without_nulls(response_lift_entries(s["response"])), "rep."))
-    return (framed.filter((F.col("kind") == "app_response") & F.col("reason").isNull()
-                          & s["response"].isNotNull())
-            .select(*COORDS, F.explode(arr).alias("e"))
+    items = (framed.filter((F.col("kind") == "app_response") & F.col("reason").isNull())
+             .withColumn("_response", s["response"]).filter(F.col("_response").isNotNull()))
+    arr = prefixed(without_nulls(response_lift_entries(F.col("_response"))), "rep.")
+    return (with_last_wins(items, arr, "_entries")
+            .select(*COORDS, F.explode("_entries").alias("e"))
             .select(*COORDS, F.col("e.q").alias("name"), F.col("e.v").alias("value")))

@@ -125,17 +125,24 @@ def dense_positions(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
     """Numbers rows 1..n in the total order `order_by`, without a global window.
 
     Rows are range-partitioned on the order, numbered inside each partition, and
-    shifted by the sizes of the partitions before them. Only one count per
-    partition reaches the driver.
+    shifted by the sizes of the partitions before them. Range bounds come from
+    sampling, so the partitioned rows are checkpointed (to the session's
+    checkpoint folder) before being read twice: numbers and partition sizes
+    then come from the same partitioning. Only one count per partition is
+    broadcast.
     """
     from pyspark.sql import Window
+
+    from ..session import shared_dir
     spark = df.sparkSession
+    shared_dir(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (df.repartitionByRange(parts, *order_by)
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = ranged.withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a global window over it is small.
     offsets = sizes.withColumn(
         "_start", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                              F.lit(0)))

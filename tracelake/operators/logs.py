@@ -59,8 +59,14 @@ DEFAULT_RULES = TraceRules()
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per record coordinates; copies landed by a replay go."""
-    return records.dropDuplicates(COORDS)
+    """One row per record coordinates; copies landed by a replay go.
+
+    Records equal in coordinates are equal in every column, so a plain
+    `distinct` gives one row per coordinates. It plans as a hash aggregate,
+    where `dropDuplicates` on a subset would keep variable-width values in its
+    buffers and fall back to sorting.
+    """
+    return records.distinct()
 
 
 def log_filter(records: DataFrame, rules: TraceRules = DEFAULT_RULES) -> DataFrame:

@@ -59,8 +59,11 @@ def record_project(records: DataFrame, with_key: bool = True) -> DataFrame:
 
 
 def landed_record_dedupe(records: DataFrame) -> DataFrame:
-    """One row per record coordinates; rows equal there are equal in every column."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    """One row per record coordinates; rows equal there are equal in every column.
+
+    That promise makes a hash-based `distinct` over all columns exact.
+    """
+    return records.distinct()
 
 
 def record_publish(records: DataFrame, topic: str, *, path: str | None = None,
