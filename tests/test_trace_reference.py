@@ -68,3 +68,17 @@ def test_flows_match_python(spark, data_dir):
     got_outcomes = {(r.connector, r.return_code): r.flows
                     for r in fl.connector_outcomes(spark.createDataFrame(list(got.values()))).collect()}
     assert got_outcomes == dict(outcomes)
+
+
+def test_hot_flows_match_python(spark, data_dir):
+    from collections import Counter
+
+    from tracelake.operators.flows import hot_flows
+
+    recs = landed(spark, os.path.join(data_dir, "sf0.01"))
+    cells, _ = trace([(r.topic, r.partition, r.offset, r.value)
+                      for r in recs.select("topic", "partition", "offset", "value").collect()])
+    items = Counter(c[4] for c in {c[:5] for c in cells})
+    want = sorted(items.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    got = [(r.flow_no, r["items"]) for r in hot_flows(trace_cells(framed_items(recs))).collect()]
+    assert got == want

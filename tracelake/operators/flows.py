@@ -260,3 +260,28 @@ def search_batch(flows: DataFrame, queries: DataFrame, minutes: int = LOOKBACK_M
             & (F.col("date_time") >= F.col("q_lower"))
             & (F.col("q_upper").isNull() | (F.col("date_time") <= F.col("q_upper"))))
     return pairs.filter(F.coalesce(keep, F.lit(False))).select("query_id", "flow_no")
+
+
+def hot_flows(cells: DataFrame, size: int = 20) -> DataFrame:
+    """The flow numbers with the most trace items, and their share of all items.
+
+    Shows placeholder or skewed flow numbers before they slow the merge. Items
+    are counted with partial aggregation; the ranking is a top-k.
+    """
+    items = cells.select("flow_no", "topic", "partition", "offset", "kind").distinct()
+    per_flow = items.groupBy("flow_no").agg(F.count(F.lit(1)).alias("items"))
+    total = per_flow.agg(F.sum("items").alias("t")).first().t or 0
+    top = per_flow.orderBy(F.col("items").desc(), F.col("flow_no")).limit(size)
+    return top.select("flow_no", "items",
+                      (F.col("items") / F.lit(max(total, 1))).alias("share"))
+
+
+def connector_latency(flows: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per endpoint: flows with a numeric app response cost, and its median, 95th percentile and maximum."""
+    cost = F.try_element_at("app", F.lit("rep.cost")).try_cast("double")
+    rows = flows.select("connector", cost.alias("cost")).filter(F.col("cost").isNotNull())
+    return (rows.groupBy("connector")
+            .agg(F.count(F.lit(1)).alias("flows"),
+                 F.percentile_approx("cost", 0.5, accuracy).alias("p50_cost"),
+                 F.percentile_approx("cost", 0.95, accuracy).alias("p95_cost"),
+                 F.max("cost").alias("max_cost")))

@@ -139,3 +139,15 @@ def consumer_lag(ledger: DataFrame, records: DataFrame) -> DataFrame:
             .join(committed, LEDGER_KEY, "left")
             .select(*LEDGER_KEY, "committed", "end_offset",
                     (F.col("end_offset") - F.col("committed")).alias("lag")))
+
+
+def offset_loss_report(ledger: DataFrame, records: DataFrame) -> DataFrame:
+    """Commits that point before the earliest retained record of their partition.
+
+    A consumer resuming from such a commit has lost the records in between.
+    """
+    commits = latest_commits(ledger).withColumnRenamed("offset", "committed")
+    ends = partition_ends(records).select("topic", F.col("partition").alias("partitions"), "earliest")
+    return (commits.join(ends, ["topic", "partitions"])
+            .filter(F.col("committed") < F.col("earliest"))
+            .select(*LEDGER_KEY, "committed", "earliest", (F.col("earliest") - F.col("committed")).alias("lost")))

@@ -168,3 +168,20 @@ p AS (SELECT topic, "partition", max("offset") + 1 AS u,
       FROM r GROUP BY ALL)
 SELECT 'trace-ingest' AS groupid, topic, "partition" AS partitions, coalesce(f, u) AS "offset" FROM p
 """
+
+
+def offset_loss_report(spark: SparkSession, base: str) -> DataFrame:
+    """Commits of every group that point before the earliest retained record."""
+    records = _logs(spark, base).unionByName(_binlog(spark, base))
+    return off.offset_loss_report(_ledger(spark, base), records)
+
+
+OFFSET_LOSS_REPORT_SQL = f"""
+WITH latest AS ({_LATEST_COMMITS}),
+ends AS (SELECT topic, "partition" AS partitions, min("offset") AS earliest FROM (
+           SELECT topic, "partition", "offset" FROM log_records
+           UNION ALL SELECT topic, "partition", "offset" FROM binlog_records) GROUP BY ALL)
+SELECT l.groupid, l.topic, l.partitions, l.committed, e.earliest, e.earliest - l.committed AS lost
+FROM latest l JOIN ends e ON e.topic = l.topic AND e.partitions = l.partitions
+WHERE l.committed < e.earliest
+"""

@@ -263,3 +263,13 @@ UNION ALL
 SELECT topic, "partition", "offset", kind, flow_no, NOT contains(flow_no, '=') AS key_ok
 FROM ({LOG_FRAME_MARKER_SQL})
 """
+
+
+def hot_flows(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty flow numbers with the most trace items."""
+    return flowops.hot_flows(_cells(spark, base))
+
+
+def connector_latency(spark: SparkSession, base: str) -> DataFrame:
+    """App response cost percentiles per endpoint."""
+    return flowops.connector_latency(_flows(spark, base))
