@@ -160,10 +160,12 @@ CHANGE_ORDER = ["changed_at", "change_id"]
 RESETS = ("index", "delete")
 
 
-def _field_events(changes: DataFrame, fields: list[FieldSpec]) -> DataFrame:
+def _field_events(changes: DataFrame, fields: list[FieldSpec],
+                  index_paths: tuple[str, ...] | None = None) -> DataFrame:
     """One row per (change, field) a change touches, with the new value as text.
 
-    index touches every field (absent ones become null); update touches the
+    index touches every field: those in `index_paths` (all when None) take the
+    body's value, absent or not, and the others become null; update touches the
     fields its body supplies, merging objects member by member; set touches its
     path with body.value; unset touches its path with null.
     """
@@ -185,7 +187,8 @@ def _field_events(changes: DataFrame, fields: list[FieldSpec]) -> DataFrame:
                    .when(op == "update", F.coalesce(supplied, F.lit(False)))
                    .when(op.isin("set", "unset"), F.col("path") == F.lit(f.path))
                    .otherwise(F.lit(False)))
-        new = (F.when(op == "index", value)
+        from_index = value if index_paths is None or f.path in index_paths else F.lit(None).cast("string")
+        new = (F.when(op == "index", from_index)
                .when(op == "update", value)
                .when(op == "set", F.get_json_object(F.col("body"), "$.value"))
                .otherwise(F.lit(None).cast("string")))
@@ -202,20 +205,21 @@ def _decode(value: Column, f: FieldSpec) -> Column:
 
 
 def apply_changes(coll: DataFrame, changes: DataFrame, fields: list[FieldSpec],
-                  insert: bool = True) -> DataFrame:
+                  insert: bool = True, index_paths: tuple[str, ...] | None = None) -> DataFrame:
     """Replays a change feed on a collection and returns the next version.
 
     Per document, the last index or delete resets it: index sets every field
     from its body (inserting unknown ids when `insert`), delete removes the
     document. Later update, set and unset changes touch single fields, the
-    latest per field winning; they act only on a present document.
+    latest per field winning; they act only on a present document. An index
+    body supplies only the fields in `index_paths` (all fields when None).
     """
     feed = changes.filter(F.col("doc_id").isNotNull())
     order = F.struct(*CHANGE_ORDER)
     resets = (feed.groupBy(F.col("doc_id").alias(ID))
               .agg(F.max_by(F.col("op"), F.when(F.col("op").isin(*RESETS), order)).alias("_reset_op"),
                    F.max(F.when(F.col("op").isin(*RESETS), order)).alias("_reset_at")))
-    events = _field_events(feed, fields)
+    events = _field_events(feed, fields, index_paths)
     if not insert:
         events = events.filter(F.col("op") != "index")
     live = (events.join(resets, ID, "left")

@@ -31,6 +31,8 @@ ARTICLE_FULL_FIELDS = ARTICLE_FIELDS + [
     FieldSpec("stats.views", "stats_views", "bigint", "integer"),
 ]
 ARTICLE_FLAG_FIELDS = ARTICLE_FULL_FIELDS + [FieldSpec("flag", "flag", "bigint", "integer")]
+# The fields a whole-body index change supplies; the others become null.
+INDEX_PATHS = ("document_id", "title", "content")
 NEWS_FIELDS = [
     FieldSpec("title", "title", "string", "text"),
     FieldSpec("date", "date", "string", "text"),
@@ -158,7 +160,7 @@ def exchange_choices(spark: SparkSession, base: str) -> DataFrame:
 def doc_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Replaces whole article bodies with the latest index change per id."""
     coll = article_collection(spark, base)
-    nxt = docs.apply_changes(coll, _changes(spark, base, "index"), ARTICLE_FIELDS)
+    nxt = docs.apply_changes(coll, _changes(spark, base, "index"), ARTICLE_FIELDS, index_paths=INDEX_PATHS)
     return _write(nxt, os.path.join(run_dir(spark, "articles-upsert"), "v2"))
 
 
@@ -223,7 +225,7 @@ def doc_delete_where(spark: SparkSession, base: str) -> DataFrame:
 def doc_change_replay(spark: SparkSession, base: str) -> DataFrame:
     """Replays the whole change feed and writes the next collection version."""
     coll = full_article_collection(spark, base, with_flag=True)
-    nxt = docs.apply_changes(coll, _changes(spark, base), ARTICLE_FLAG_FIELDS)
+    nxt = docs.apply_changes(coll, _changes(spark, base), ARTICLE_FLAG_FIELDS, index_paths=INDEX_PATHS)
     return _write(nxt, os.path.join(run_dir(spark, "articles-replay"), "v2"))
 
 
