@@ -1,5 +1,6 @@
 """Spark trace ingest against the plain Python rules, over whole test tables."""
 
+import json
 import os
 
 import pytest
@@ -82,3 +83,108 @@ def test_hot_flows_match_python(spark, data_dir):
     want = sorted(items.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     got = [(r.flow_no, r["items"]) for r in hot_flows(trace_cells(framed_items(recs))).collect()]
     assert got == want
+
+
+def _framed_python(spark, base):
+    from trace_reference import KINDS, frame, loads_object
+    recs = landed(spark, base).select("topic", "partition", "offset", "timestamp", "value").collect()
+    seen, out = set(), []
+    for r in recs:
+        c = (r.topic, r.partition, r.offset)
+        v = r.value
+        if c in seen or not (any(k[1] in v for k in KINDS) and "flowNo" in v
+                             and "facePhoto" not in v and "backPhoto" not in v):
+            continue
+        seen.add(c)
+        for kind, marker, *_ in KINDS:
+            if marker in v:
+                f = frame(v, kind, marker)
+                pairs = loads_object(f[1]) if f and "=" not in f[0] else None
+                out.append((c, r.timestamp, kind, f, pairs))
+    return out
+
+
+def test_item_reports_match_python(spark, data_dir):
+    import datetime as dt
+    from collections import Counter
+
+    from trace_reference import CHILDREN, _get, _liftable, epoch_text, text_of
+    from tracelake.plans import trace_jobs as tj
+
+    base = os.path.join(data_dir, "sf0.01")
+    items = _framed_python(spark, base)
+    ok = [(c, kind, pairs) for c, _, kind, f, pairs in items if pairs is not None]
+
+    want_times = {c: epoch_text(_get(p, "timestamp")) for c, k, p in ok if k == "app_request"}
+    got_times = {tuple(r[:3]): r.date_time for r in tj.format_epoch_millis(spark, base).collect()}
+    assert got_times == want_times
+
+    drop, lift = {}, {}
+    for c, k, p in ok:
+        resp = _get(p, "response")
+        if k != "app_response" or not (isinstance(resp, list) and all(isinstance(x, tuple) for x in resp)):
+            continue
+        for name, v in resp:
+            if name != "encryptedData":
+                drop[c + (name,)] = text_of(v)
+        entries = []
+        for ch in CHILDREN:
+            entries += list(_liftable(_get(resp, ch)) or [])
+        entries += [(n, v) for n, v in resp if not (n in CHILDREN and _liftable(v) is not None)]
+        for name, v in entries:
+            if v is not None:
+                lift[c + ("rep." + name,)] = text_of(v)
+    assert {tuple(r[:4]): r.value for r in tj.drop_keys(spark, base).collect()} == drop
+    assert {tuple(r[:4]): r.value for r in tj.lift_keys(spark, base).collect()} == lift
+
+    reasons = Counter()
+    for c, ts, kind, f, pairs in items:
+        reason = "bad_frame" if f is None else "bad_key" if "=" in f[0] else "bad_json" if pairs is None else None
+        if reason:
+            reasons[(ts.astimezone(dt.timezone.utc).date(), kind, reason)] += 1
+    got = {(r.day, r.kind, r.reason): r["items"] for r in tj.reject_counts(spark, base).collect()}
+    assert got == dict(reasons)
+
+
+def test_flagship_search_matches_python(spark, data_dir):
+    from tracelake.plans import trace_jobs as tj
+    from tracelake.plans.ingest import flows_of_cells
+
+    base = os.path.join(data_dir, "sf0.01")
+    flows = flows_of_cells(trace_cells(framed_items(landed(spark, base)))).collect()
+    want = []
+    for f in sorted(flows, key=lambda r: r.flow_no):
+        if f.connector == "loanApply" and f.date_time is not None and \
+                "2024-06-08 00:00:00" <= f.date_time <= "2024-06-14 23:59:59":
+            args = {k[4:]: v for k, v in f.app.items() if k.startswith("req.")}
+            resp = {k: v for k, v in f.app.items() if not k.startswith("req.")}
+            resp.update(f.partner)
+            want.append((f.flow_no, args, resp))
+    got = [(r.flow_no, r.args, r.resp) for r in tj.trace_search(spark, base).collect()]
+    assert got == want and len(got) > 0
+    js = {r.flow_no: json.loads(r.json) for r in tj.result_to_json(spark, base).collect()}
+    assert js == {f: {"flow_no": f, "args": a, "resp": r} for f, a, r in want}
+
+
+def test_exchange_choices_match_python(spark, data_dir):
+    from trace_reference import loads_object
+    from tracelake.plans import doc_jobs
+
+    base = os.path.join(data_dir, "sf0.01")
+    want = set()
+    loaded = set()
+    for r in spark.read.parquet(os.path.join(base, "exchange_docs.parquet")).collect():
+        if loads_object(r.doc) is None:
+            continue
+        loaded.add(r.exchange_id)
+        d = json.loads(r.doc)
+        body = (((d.get("response") or {}).get("message") or {}).get("body") or {})
+        qs = (((body.get("paperList") or {}).get("paper") or {}).get("questionList") or {}).get("question")
+        for q in ([qs] if isinstance(qs, dict) else qs or []):
+            cs = (q.get("choiceList") or {}).get("choice")
+            for ch in ([cs] if isinstance(cs, dict) else cs or []):
+                want.add((r.exchange_id, body.get("surveyCode"), q.get("questionId"), q.get("type"), q.get("content"),
+                          ch.get("choiceId"), ch.get("choiceValue")))
+    assert {r["_id"] for r in doc_jobs.exchange_doc_load(spark, base).collect()} == loaded
+    got = {tuple(r) for r in doc_jobs.exchange_choices(spark, base).collect()}
+    assert got == want
