@@ -22,6 +22,10 @@ SEARCH_COLUMNS = {"connector": "req.connector", "uuid": "req.uuid", "mobile": "r
 FLOW_COLUMNS = ["flow_no", "connector", "uuid", "mobile", "date_time", "app", "partner"]
 LOOKBACK_MINUTES = 5
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
+# Partition column of stored flows: yyyyMMdd of the date that date_time starts
+# with, OTHER_DAY when it starts with none or is null.
+REQUEST_DAY = "request_day"
+OTHER_DAY = 0
 
 
 def write_order() -> Column:
@@ -54,6 +58,51 @@ def assemble_flows(latest: DataFrame) -> DataFrame:
         "app", "partner")
 
 
+def _day_number(text: Column) -> Column:
+    """yyyyMMdd of the valid date a text starts with, else null."""
+    prefix = F.substring(text, 1, 10)
+    day = F.try_to_date(prefix, "yyyy-MM-dd")
+    ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}") & (F.date_format(day, "yyyy-MM-dd") == prefix)
+    return F.when(ok, F.date_format(day, "yyyyMMdd").cast("int"))
+
+
+def with_request_day(flows: DataFrame) -> DataFrame:
+    """Adds the `request_day` partition column."""
+    return flows.withColumn(REQUEST_DAY, F.coalesce(_day_number(F.col("date_time")), F.lit(OTHER_DAY)))
+
+
+def _day_bound(text: str | None) -> int | None:
+    """yyyyMMdd of the date a bound starts with, when it starts with one."""
+    import datetime as _dt
+    if not text or len(text) < 10:
+        return None
+    try:
+        return int(_dt.date.fromisoformat(text[:10]).strftime("%Y%m%d"))
+    except ValueError:
+        return None
+
+
+def _prune_days(flows: DataFrame, lower: str | None, upper: str | None) -> DataFrame:
+    """Partition filter implied by text bounds on date_time, for stored flows.
+
+    A text at or above a bound has a 10-character prefix at or above the
+    bound's prefix, so days outside the bounds' days cannot match; flows whose
+    date_time does not start with a date sit in OTHER_DAY, always kept.
+    """
+    if REQUEST_DAY not in flows.columns:
+        return flows
+    lo, hi = _day_bound(lower), _day_bound(upper)
+    cond = None
+    if lo is not None:
+        cond = F.col(REQUEST_DAY) >= F.lit(lo)
+    if hi is not None:
+        c = F.col(REQUEST_DAY) <= F.lit(hi)
+        cond = c if cond is None else cond & c
+    if cond is None:
+        return flows
+    return flows.filter(cond | (F.col(REQUEST_DAY) == F.lit(OTHER_DAY)))
+
+
 def flow_filter_equal(flows: DataFrame, connector: str | None = None, uuid: str | None = None,
                       mobile: str | None = None) -> DataFrame:
     """ANDs exact matches of the supplied parameters; null or empty ones are ignored.
@@ -73,7 +122,7 @@ def flow_filter_time(flows: DataFrame, min_date: str | None, max_date: str | Non
 
     Text comparison: a bare-date upper bound excludes that whole day.
     """
-    out = flows.filter(F.col("date_time").isNotNull())
+    out = _prune_days(flows, min_date, max_date).filter(F.col("date_time").isNotNull())
     if min_date is not None:
         out = out.filter(F.col("date_time") >= F.lit(min_date))
     if max_date:
@@ -92,8 +141,11 @@ def flow_filter_recent(flows: DataFrame, now: str, max_date: str | None = None,
 
     The lower bound applies even when an upper bound is given.
     """
-    now_ts = F.to_timestamp(F.lit(now + "Z"), "yyyy-MM-dd HH:mm:ssX")
-    out = flows.filter(F.col("date_time").isNotNull() & (F.col("date_time") >= lookback_bound(now_ts, minutes)))
+    import datetime as _dt
+    now_dt = _dt.datetime.fromisoformat(now)
+    lower = (now_dt - _dt.timedelta(minutes=minutes)).strftime("%Y-%m-%d %H:%M:%S")
+    out = _prune_days(flows, lower, max_date)
+    out = out.filter(F.col("date_time").isNotNull() & (F.col("date_time") >= F.lit(lower)))
     if max_date:
         out = out.filter(F.col("date_time") <= F.lit(max_date))
     return out

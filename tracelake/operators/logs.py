@@ -69,11 +69,12 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def log_filter(records: DataFrame, rules: TraceRules = DEFAULT_RULES) -> DataFrame:
+def log_filter(records: DataFrame, rules: TraceRules = DEFAULT_RULES, dedupe: bool = True) -> DataFrame:
     """Keeps lines with a trace marker and a flow number but no photo.
 
     Case-sensitive substring tests anywhere in the line; records equal in
-    coordinates count once. The filter runs before the de-duplication shuffle.
+    coordinates count once. The filter runs before the de-duplication shuffle,
+    which `dedupe=False` skips for consumers indifferent to copies.
     """
     v = F.col("value")
     any_marker = None
@@ -86,7 +87,7 @@ def log_filter(records: DataFrame, rules: TraceRules = DEFAULT_RULES) -> DataFra
     for s in rules.none_of:
         cond = cond & ~v.contains(s)
     kept = records.select("topic", "partition", "offset", "timestamp", "value").filter(cond)
-    return dedupe_records(kept)
+    return dedupe_records(kept) if dedupe else kept
 
 
 def log_classify(kept: DataFrame, rules: TraceRules = DEFAULT_RULES) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cells import trace_cells
-from ..operators.flows import assemble_flows, latest_cells
+from ..operators.flows import REQUEST_DAY, assemble_flows, latest_cells, with_request_day
 from ..operators.logs import DEFAULT_RULES, TraceRules, frame_items, log_classify, log_filter, trace_rejects
 
 CELL_COLUMNS = ["topic", "partition", "offset", "kind", "flow_no", "family", "qualifier", "value"]
@@ -21,9 +21,13 @@ CELL_KEY = ["topic", "partition", "offset", "kind", "qualifier"]
 REJECT_COLUMNS = ["topic", "partition", "offset", "kind", "reason"]
 
 
-def framed_items(records: DataFrame, rules: TraceRules = DEFAULT_RULES) -> DataFrame:
-    """Kept, de-duplicated, classified and framed items with their reject reason."""
-    return frame_items(log_classify(log_filter(records, rules), rules), rules)
+def framed_items(records: DataFrame, rules: TraceRules = DEFAULT_RULES, dedupe: bool = True) -> DataFrame:
+    """Kept, de-duplicated, classified and framed items with their reject reason.
+
+    With `dedupe=False` copies of a replayed record stay: the latest-write merge
+    gives the same result either way, and skips a shuffle of all kept lines.
+    """
+    return frame_items(log_classify(log_filter(records, rules, dedupe), rules), rules)
 
 
 def ingest_batch(records: DataFrame, cells_path: str, rejects_path: str,
@@ -62,7 +66,19 @@ def flows_of_cells(cells: DataFrame) -> DataFrame:
 
 
 def write_flows(flows: DataFrame, path: str) -> None:
-    flows.write.mode("overwrite").parquet(path)
+    """Writes flows partitioned by request day, sorted by the search columns.
+
+    The day partition lets text time bounds prune partitions; sorting inside
+    files by connector, uuid and mobile gives Parquet row-group statistics that
+    skip row groups for equality searches.
+    """
+    (with_request_day(flows).sortWithinPartitions("connector", "uuid", "mobile")
+     .write.mode("overwrite").partitionBy(REQUEST_DAY).parquet(path))
+
+
+def read_flows(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a stored flows table, keeping its `request_day` partition column."""
+    return spark.read.parquet(path)
 
 
 def ingest_paths(root: str) -> dict[str, str]:

@@ -19,7 +19,7 @@ from ..operators import logs
 from ..session import read_table, run_dir
 from ..sources.records import read_records
 from .ingest import (CELL_COLUMNS, REJECT_COLUMNS, flows_of_cells, framed_items, ingest_batch, read_cells,
-                     read_rejects, write_flows)
+                     read_flows, read_rejects, write_flows)
 
 # Search parameters of the standing reports.
 SEARCH_CONNECTOR = "loanApply"
@@ -118,28 +118,34 @@ def _cells(spark: SparkSession, base: str) -> DataFrame:
     return cellops.trace_cells(_framed(spark, base))
 
 
+def _merge_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Cells for latest-write consumers, which need no removal of replayed copies."""
+    return cellops.trace_cells(framed_items(records(spark, base), dedupe=False))
+
+
 def latest_cells(spark: SparkSession, base: str) -> DataFrame:
-    return flowops.latest_cells(_cells(spark, base))
+    return flowops.latest_cells(_merge_cells(spark, base))
 
 
 def _flows(spark: SparkSession, base: str) -> DataFrame:
-    return flows_of_cells(_cells(spark, base))
+    return flows_of_cells(_merge_cells(spark, base))
 
 
 def flow_assembly(spark: SparkSession, base: str) -> DataFrame:
     """Writes the flows table and returns it."""
-    path = os.path.join(run_dir(spark, "flow-assembly"), "flows")
-    write_flows(_flows(spark, base), path)
-    return spark.read.parquet(path)
+    return _stored_flows(spark, base).select(*flowops.FLOW_COLUMNS)
 
 
 def flow_scan(spark: SparkSession, base: str) -> DataFrame:
     """Reads back the stored flows table whole."""
-    return flow_assembly(spark, base).select(*flowops.FLOW_COLUMNS)
+    return flow_assembly(spark, base)
 
 
 def _stored_flows(spark: SparkSession, base: str) -> DataFrame:
-    return flow_assembly(spark, base)
+    """Writes the flows table and reads it back with its day partition column."""
+    path = os.path.join(run_dir(spark, "flow-assembly"), "flows")
+    write_flows(_flows(spark, base), path)
+    return read_flows(spark, path)
 
 
 def flow_filter_equal(spark: SparkSession, base: str) -> DataFrame:
@@ -193,7 +199,7 @@ def trace_queries(spark: SparkSession, base: str) -> DataFrame:
 
 def trace_search_batch(spark: SparkSession, base: str) -> DataFrame:
     """Every stored trace search request with the flows it selects."""
-    return flowops.search_batch(_stored_flows(spark, base), trace_queries(spark, base))
+    return flowops.search_batch(_stored_flows(spark, base).drop(flowops.REQUEST_DAY), trace_queries(spark, base))
 
 
 ARRIVAL_BATCHES = 4
@@ -203,7 +209,7 @@ def cell_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Writes the cells batch by batch (one batch twice) and reads the store by the latest write."""
     from .store import read_store, split_batches, write_cell_batches
     store = os.path.join(run_dir(spark, "cell-store"), "cells")
-    batched = split_batches(_cells(spark, base), ARRIVAL_BATCHES)
+    batched = split_batches(_merge_cells(spark, base), ARRIVAL_BATCHES)
     for b in (*range(ARRIVAL_BATCHES), 0):
         write_cell_batches(batched.filter(F.col("batch_id") == F.lit(b)), store)
     return flowops.latest_cells(read_store(spark, store))
@@ -212,7 +218,8 @@ def cell_upsert(spark: SparkSession, base: str) -> DataFrame:
 def flow_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refreshes the flows table after each arriving cell batch; returns the final version."""
     from .store import apply_batches
-    _, flows_path = apply_batches(spark, _cells(spark, base), run_dir(spark, "flow-refresh"), ARRIVAL_BATCHES)
+    _, flows_path = apply_batches(spark, _merge_cells(spark, base), run_dir(spark, "flow-refresh"),
+                                  ARRIVAL_BATCHES)
     return spark.read.parquet(flows_path).select(*flowops.FLOW_COLUMNS)
 
 
@@ -267,7 +274,7 @@ FROM ({LOG_FRAME_MARKER_SQL})
 
 def hot_flows(spark: SparkSession, base: str) -> DataFrame:
     """The twenty flow numbers with the most trace items."""
-    return flowops.hot_flows(_cells(spark, base))
+    return flowops.hot_flows(_merge_cells(spark, base))
 
 
 def connector_latency(spark: SparkSession, base: str) -> DataFrame:
