@@ -87,7 +87,18 @@ def log_filter(records: DataFrame, rules: TraceRules = DEFAULT_RULES, dedupe: bo
     for s in rules.none_of:
         cond = cond & ~v.contains(s)
     kept = records.select("topic", "partition", "offset", "timestamp", "value").filter(cond)
-    return dedupe_records(kept) if dedupe else kept
+    return dedupe_records(kept) if dedupe else spread(kept)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalances an input with fewer splits than the cluster has cores.
+
+    JSON parsing is the costly step and runs where the rows are; a landed table
+    of a few large row groups would otherwise parse in a few tasks. Inputs with
+    enough splits, as at scale, are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def log_classify(kept: DataFrame, rules: TraceRules = DEFAULT_RULES) -> DataFrame:
