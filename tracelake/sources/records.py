@@ -7,6 +7,8 @@ of landed files with the same schema.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +69,13 @@ def landed_record_dedupe(records: DataFrame) -> DataFrame:
 
 
 def record_publish(records: DataFrame, topic: str, *, path: str | None = None,
-                   bootstrap_servers: str | None = None) -> None:
-    """Publishes keyed text records to `topic`: Kafka, or a folder sink of the same shape."""
+                   bootstrap_servers: str | None = None, batch: str = "0") -> None:
+    """Publishes keyed text records to `topic`: Kafka, or a folder sink of the same shape.
+
+    The folder sink writes `<path>/topic=<topic>/batch=<batch>` and replaces it
+    when the same batch is published again, so a rerun does not duplicate.
+    Kafka delivery is at least once.
+    """
     out = records.select(F.col("key").cast("string"), F.col("value").cast("string"))
     if bootstrap_servers:
         (out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
@@ -76,4 +83,4 @@ def record_publish(records: DataFrame, topic: str, *, path: str | None = None,
         return
     if path is None:
         raise ValueError("record_publish needs a path or bootstrap servers")
-    out.withColumn("topic", F.lit(topic)).write.mode("append").partitionBy("topic").parquet(path)
+    out.write.mode("overwrite").parquet(os.path.join(path, f"topic={topic}", f"batch={batch}"))
