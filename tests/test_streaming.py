@@ -25,6 +25,15 @@ def _rows(df):
     return sorted(tuple(r) for r in df.select(*CELL_COLUMNS).collect())
 
 
+def _batch_files(checkpoint, batch_id):
+    """The files a file-stream micro-batch read, from the checkpoint's source log."""
+    import json
+    from urllib.parse import urlparse
+    with open(os.path.join(checkpoint, "sources", "0", str(batch_id))) as f:
+        entries = [json.loads(line) for line in f.read().splitlines()[1:] if line.strip()]
+    return [urlparse(e["path"]).path for e in entries]
+
+
 def _split_landing(spark, base, folder, parts):
     recs = landed(spark, base)
     recs.repartition(parts, "offset").write.mode("overwrite").parquet(folder)
@@ -45,8 +54,8 @@ def test_stream_equals_batch_with_restart_and_replay(spark, base, scratch):
         q = trace_ingest_stream(stream, cells, rejects, ckpt, available_now=True)
         q.awaitTermination(300)
         assert q.exception() is None
-    # Replaying micro-batch 0 rewrites its own folder only.
-    first = spark.read.schema(ENVELOPE_SCHEMA).parquet(files[0])
+    # Replaying micro-batch 0 over the files its source log recorded rewrites its own folder only.
+    first = spark.read.schema(ENVELOPE_SCHEMA).parquet(*_batch_files(ckpt, 0))
     ingest_micro_batch(cells, rejects)(first.filter(F.col("topic").isin(*TOPICS)), 0)
     assert _rows(read_cells(spark, cells, dedupe=True)) == _rows(batch)
 
