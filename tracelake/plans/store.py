@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +60,14 @@ def apply_batches(spark: SparkSession, cells: DataFrame, root: str, n: int,
                   order: list[int] | None = None) -> tuple[str, str]:
     """Writes cells batch by batch and refreshes flows after each; returns (store, flows)."""
     store = os.path.join(root, "cells")
-    batched = split_batches(cells, n)
+    # Arrival batches are cut from one computation of the cells, not recomputed per batch.
+    batched = split_batches(cells, n).persist(StorageLevel.MEMORY_AND_DISK)
     flows_path = None
-    for i, b in enumerate(order if order is not None else range(n)):
-        one = batched.filter(F.col(BATCH) == F.lit(b))
-        write_cell_batches(one, store)
-        flows_path = refresh_flows(spark, store, one, flows_path, os.path.join(root, f"flows_v{i + 1}"))
+    try:
+        for i, b in enumerate(order if order is not None else range(n)):
+            one = batched.filter(F.col(BATCH) == F.lit(b))
+            write_cell_batches(one, store)
+            flows_path = refresh_flows(spark, store, one, flows_path, os.path.join(root, f"flows_v{i + 1}"))
+    finally:
+        batched.unpersist()
     return store, flows_path

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,9 +210,12 @@ def cell_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Writes the cells batch by batch (one batch twice) and reads the store by the latest write."""
     from .store import read_store, split_batches, write_cell_batches
     store = os.path.join(run_dir(spark, "cell-store"), "cells")
-    batched = split_batches(_merge_cells(spark, base), ARRIVAL_BATCHES)
-    for b in (*range(ARRIVAL_BATCHES), 0):
-        write_cell_batches(batched.filter(F.col("batch_id") == F.lit(b)), store)
+    batched = split_batches(_merge_cells(spark, base), ARRIVAL_BATCHES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for b in (*range(ARRIVAL_BATCHES), 0):
+            write_cell_batches(batched.filter(F.col("batch_id") == F.lit(b)), store)
+    finally:
+        batched.unpersist()
     return flowops.latest_cells(read_store(spark, store))
 
 
