@@ -74,3 +74,9 @@ def test_tokenize_laws(spark, words, sep):
     df = spark.createDataFrame([(a, b)], "a string, b string")
     r = df.select(tokenize("a").alias("a"), tokenize("b").alias("b")).first()
     assert r.a == r.b
+
+
+def test_epoch_millis_in_another_zone(spark):
+    df = spark.createDataFrame([("1704067200999",)], "t string")
+    got = df.select(epoch_millis_text("t", "yyyy-MM-dd HH:mm:ss", tz="Asia/Shanghai").alias("d")).first().d
+    assert got == "2024-01-01 08:00:00"

@@ -46,3 +46,11 @@ def test_consumer_lag(spark):
                                     ("t", 5, "g", 1, T0)], LEDGER)
     got = sorted(tuple(r) for r in off.consumer_lag(ledger, recs).collect())
     assert got == [("g", "t", 0, 8, 5, -3), ("g", "t", 1, None, 10, None)]
+
+
+def test_starting_offsets_json(spark):
+    import json
+    recs = spark.createDataFrame([("t", 0, 4), ("t", 1, 9)], REC)
+    ledger = spark.createDataFrame([("t", 0, "g", 3, T0), ("t", 0, "g", 8, T0 + dt.timedelta(1))], LEDGER)
+    got = json.loads(off.starting_offsets_json(off.latest_commits(ledger, "g", ["t"]), recs))
+    assert got == {"t": {"0": 8, "1": -2}}

@@ -51,3 +51,8 @@ def test_bm25_equals_python(spark):
     top = search.doc_search(coll, "content", terms, size=10).collect()
     best = sorted(expected.items(), key=lambda kv: (-round(kv[1], 9), kv[0]))[:10]
     assert [(r["_id"], r["rank"]) for r in top] == [(k, i + 1) for i, (k, _) in enumerate(best)]
+
+
+def test_match_on_numbers_is_equality(spark):
+    coll = spark.createDataFrame([("1", 30), ("2", 31), ("3", None)], "_id string, age bigint")
+    assert [r["_id"] for r in search.doc_match(coll, "age", value=31).collect()] == ["2"]

@@ -37,8 +37,8 @@ def utc_date(ts: Column | str) -> Column:
     return F.to_date(utc_wall_clock(ts))
 
 
-def epoch_millis_text(text: Column | str, pattern: str) -> Column:
-    """Formats epoch-millisecond text in UTC; '' when it is not an integer.
+def epoch_millis_text(text: Column | str, pattern: str, tz: str = "UTC") -> Column:
+    """Formats epoch-millisecond text in zone `tz` (UTC by default); '' when it is not an integer.
 
     Integer means an optional minus sign and digits only; ten-digit second
     values are still read as milliseconds.
@@ -47,4 +47,6 @@ def epoch_millis_text(text: Column | str, pattern: str) -> Column:
     millis = F.when(t.rlike(r"^-?[0-9]{1,19}$"), t.try_cast("bigint"))
     in_range = millis.between(F.lit(_MIN_MILLIS), F.lit(_MAX_MILLIS))
     wall = F.timestamp_add("MILLISECOND", millis, F.expr(_NTZ_EPOCH))
+    if tz != "UTC":
+        wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
     return F.coalesce(F.when(in_range, F.date_format(wall, pattern)), F.lit(""))

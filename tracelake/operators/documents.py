@@ -228,19 +228,28 @@ def apply_changes(coll: DataFrame, changes: DataFrame, fields: list[FieldSpec],
         F.max_by(F.struct(F.col("value").alias("v")), F.when(F.col("field") == f.column, order)).alias(f"_t_{f.column}")
         for f in fields])
     state = per_doc.join(resets, ID, "full_outer")
-    base = coll.select(ID, *[F.col(f.column).alias(f"_b_{f.column}") for f in fields],
-                       F.lit(True).alias("_present"))
-    merged = state.join(base, ID, "full_outer")
+    base = coll.select(ID, *[F.col(f.column).alias(f"_b_{f.column}") for f in fields])
     reset_op = F.col("_reset_op")
-    present = (F.when(reset_op == "delete", F.lit(False))
-               .when(reset_op == "index", F.lit(insert) | F.coalesce(F.col("_present"), F.lit(False)))
-               .otherwise(F.coalesce(F.col("_present"), F.lit(False))))
-    cols = [F.col(ID)]
+    # Documents of the collection: a left join, which adaptive execution can run
+    # as a broadcast of the change state when the feed is small, so the
+    # collection is not shuffled; delete as the last reset removes one.
+    existing = (base.join(state, ID, "left")
+                .filter(reset_op.isNull() | (reset_op != F.lit("delete"))))
+    # Ids the collection lacks: present only when indexed last.
+    inserted = (state.join(base.select(ID), ID, "left_anti")
+                .filter(F.lit(insert) & (reset_op == F.lit("index"))))
     for f in fields:
-        touched = F.col(f"_t_{f.column}")
-        from_base = F.when(reset_op == "index", F.lit(None).cast(f.type)).otherwise(F.col(f"_b_{f.column}"))
-        cols.append(F.when(touched.isNotNull(), _decode(touched["v"], f)).otherwise(from_base).alias(f.column))
-    return merged.filter(present).select(*cols)
+        inserted = inserted.withColumn(f"_b_{f.column}", F.lit(None).cast(f.type))
+
+    def shape(df: DataFrame) -> DataFrame:
+        cols = [F.col(ID)]
+        for f in fields:
+            touched = F.col(f"_t_{f.column}")
+            from_base = F.when(reset_op == "index", F.lit(None).cast(f.type)).otherwise(F.col(f"_b_{f.column}"))
+            cols.append(F.when(touched.isNotNull(), _decode(touched["v"], f)).otherwise(from_base).alias(f.column))
+        return df.select(*cols)
+
+    return shape(existing).unionByName(shape(inserted))
 
 
 def unmatched_ids(coll: DataFrame, changes: DataFrame) -> DataFrame:

@@ -151,3 +151,19 @@ def offset_loss_report(ledger: DataFrame, records: DataFrame) -> DataFrame:
     return (commits.join(ends, ["topic", "partitions"])
             .filter(F.col("committed") < F.col("earliest"))
             .select(*LEDGER_KEY, "committed", "earliest", (F.col("earliest") - F.col("committed")).alias("lost")))
+
+
+def starting_offsets_json(stored: DataFrame, records_earliest: DataFrame | None = None) -> str:
+    """Kafka `startingOffsets` JSON for a new query, from `latest_commits` output.
+
+    Partitions without a commit start at the earliest offset (-2). The table
+    holds one row per topic partition, a bounded collect.
+    """
+    import json
+    out: dict[str, dict[str, int]] = {}
+    for r in stored.select("topic", "partitions", "offset").collect():
+        out.setdefault(r.topic, {})[str(r.partitions)] = int(r.offset)
+    if records_earliest is not None:
+        for r in records_earliest.select("topic", "partition").distinct().collect():
+            out.setdefault(r.topic, {}).setdefault(str(r.partition), -2)
+    return json.dumps(out, sort_keys=True)

@@ -38,8 +38,13 @@ def doc_term(coll: DataFrame, field: str, term: str) -> DataFrame:
     return coll.filter(F.array_contains(tokenize(F.col(field)), F.lit(term)))
 
 
-def doc_match(coll: DataFrame, field: str, terms: list[str]) -> DataFrame:
-    """Documents whose analysed `field` shares a token with the analysed query terms."""
+def doc_match(coll: DataFrame, field: str, terms: list[str] | None = None, value=None) -> DataFrame:
+    """Match query: on text, documents sharing a token with the analysed query
+    terms; on a numeric field, documents equal to `value`."""
+    from pyspark.sql.types import NumericType
+    if isinstance(coll.schema[field].dataType, NumericType):
+        return coll.filter(F.col(field) == F.lit(value))
+    terms = terms or []
     query = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
     return coll.filter(F.arrays_overlap(tokenize(F.col(field)), query))
 
