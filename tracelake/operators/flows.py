@@ -290,6 +290,9 @@ def search_batch(flows: DataFrame, queries: DataFrame, minutes: int = LOOKBACK_M
         F.struct(F.lit("none").alias("kind"), F.lit("").alias("key"))))).alias("k"))
     keyed = keyed.select("flow_no", "connector", "uuid", "mobile", "date_time", "day",
                          F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
+    # At most four values: keep only the ways some search keys on.
+    used = [r.kind for r in q.select("kind").distinct().collect()]
+    keyed = keyed.filter(F.col("kind").isin(*used))
 
     span = f.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     lo_all = F.lit(span.lo) if span.lo is not None else F.lit(None).cast("date")

@@ -52,12 +52,16 @@ def read_cells(spark: SparkSession, path: str, dedupe: bool = False) -> DataFram
     readers do not need it, since copies are equal in value and write order.
     """
     df = spark.read.parquet(path)
-    return df.dropDuplicates(CELL_KEY) if dedupe else df
+    if not dedupe:
+        return df
+    # Copies differ only in the batch folder they landed in, so a distinct over
+    # the other columns removes them with a hash aggregate.
+    return df.drop("batch_id").distinct()
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a rejects table (coordinates, kind, reason and record time)."""
-    return spark.read.parquet(path).dropDuplicates(REJECT_COLUMNS[:4])
+    """Reads a rejects table (coordinates, kind, reason and record time); copies count once."""
+    return spark.read.parquet(path).drop("batch_id").distinct()
 
 
 def flows_of_cells(cells: DataFrame) -> DataFrame:

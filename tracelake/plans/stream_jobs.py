@@ -11,11 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.logs import COORDS
 from ..session import run_dir
 from ..sources.records import record_stream as open_stream
 from ..streaming import ingest as st
-from .ingest import CELL_COLUMNS, CELL_KEY, REJECT_COLUMNS
+from .ingest import CELL_COLUMNS, REJECT_COLUMNS, read_cells, read_rejects
 
 TRACE_TOPICS = ["app-gw-trace", "partner-gw-trace"]
 BINLOG_TOPICS = ["loan-db-binlog"]
@@ -39,11 +38,11 @@ def trace_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
     stream = open_stream(spark, TRACE_TOPICS, path=_landed(base, "log_records"))
     cells, rejects = os.path.join(root, "cells"), os.path.join(root, "rejects")
     _run(st.trace_ingest_stream(stream, cells, rejects, os.path.join(root, "_checkpoint")))
-    return spark.read.parquet(cells).dropDuplicates(CELL_KEY).select(*CELL_COLUMNS)
+    return read_cells(spark, cells, dedupe=True).select(*CELL_COLUMNS)
 
 
 def trace_stream_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "rejects")).dropDuplicates(REJECT_COLUMNS[:4])
+    return read_rejects(spark, os.path.join(root, "rejects")).select(*REJECT_COLUMNS)
 
 
 def record_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +59,8 @@ def change_event_extract(spark: SparkSession, base: str) -> DataFrame:
     root = run_dir(spark, "change-events")
     stream = open_stream(spark, BINLOG_TOPICS, path=_landed(base, "binlog_records"))
     _run(st.change_event_stream(stream, os.path.join(root, "events"), os.path.join(root, "_checkpoint")))
-    return spark.read.parquet(os.path.join(root, "events")).drop("batch_id").dropDuplicates(COORDS)
+    # Copies of a replayed record are equal in every column but their batch folder.
+    return spark.read.parquet(os.path.join(root, "events")).drop("batch_id").distinct()
 
 
 def batch_preview(spark: SparkSession, base: str) -> DataFrame:
