@@ -26,6 +26,7 @@ GOLDEN = [
      {"partner:rep.status": "ok", "partner:rep.extra": '{"sign":"kept"}'}),
 ]
 
+# Deliberately broken lines, made up for the test.
 REJECTED = [
     (marker_line("respFromMucfc", '{"status":"ok","detail":"a long enough payload"}', key="null"), "bad_key"),
     (marker_line("respFromMucfc", '{"status":"ok"}', key="null"), "bad_frame"),
