@@ -54,3 +54,22 @@ def test_starting_offsets_json(spark):
     ledger = spark.createDataFrame([("t", 0, "g", 3, T0), ("t", 0, "g", 8, T0 + dt.timedelta(1))], LEDGER)
     got = json.loads(off.starting_offsets_json(off.latest_commits(ledger, "g", ["t"]), recs))
     assert got == {"t": {"0": 8, "1": -2}}
+
+
+def test_tracked_count_restart(spark, scratch):
+    import os
+
+    from tracelake.plans.offset_jobs import tracked_count
+    recs = spark.createDataFrame([("t", p, o, T0, None, "v") for p in (0, 1) for o in range(490, 520)],
+                                 "topic string, partition int, offset bigint, timestamp timestamp, key string, "
+                                 "value string")
+    ledger = spark.createDataFrame([("t", 0, "g", 500, T0)], LEDGER)
+    first = tracked_count(recs, ledger, "g", ["t"], os.path.join(scratch, "c1"), os.path.join(scratch, "l1"))
+    assert sorted(tuple(r) for r in first.collect()) == [(0, 10), (1, 40)]
+    current = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "l1", "ledger")).collect())
+    assert current == [("g", "t", 0, 520), ("g", "t", 1, 520)]
+    history = spark.read.parquet(os.path.join(scratch, "l1", "ledger_history"))
+    again = tracked_count(recs, history, "g", ["t"], os.path.join(scratch, "c2"), os.path.join(scratch, "l2"))
+    assert again.count() == 0
+    before_commit = tracked_count(recs, ledger, "g", ["t"], os.path.join(scratch, "c3"), os.path.join(scratch, "l3"))
+    assert sorted(tuple(r) for r in before_commit.collect()) == [(0, 10), (1, 40)]

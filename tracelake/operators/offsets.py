@@ -119,10 +119,10 @@ def offsets_replay_point(records: DataFrame, group: str, batch_size: int = BATCH
         F.when(F.col("last_batch") == latest, F.col("last_from")).otherwise(F.col("until_offset")).alias("offset"))
 
 
-def upsert_ledger(ledger: DataFrame, commits: DataFrame, at: str | None = None) -> DataFrame:
-    """The ledger with one new commit row per committed partition appended.
+def append_commits(ledger: DataFrame, commits: DataFrame, at: str | None = None) -> DataFrame:
+    """The commit history with one new commit row per committed partition appended.
 
-    The ledger is a commit history: `latest_commits` reads the upserted values.
+    `latest_commits` over the result reads the new values.
     """
     stamp = F.current_timestamp() if at is None else F.to_timestamp(F.lit(at))
     new_rows = commits.select("topic", F.col("partitions").cast("int"), "groupid", "offset",
@@ -130,6 +130,17 @@ def upsert_ledger(ledger: DataFrame, commits: DataFrame, at: str | None = None)
     return ledger.select("topic", "partitions", "groupid", "offset", "updated_at").unionByName(new_rows)
 
 
+def upsert_ledger(ledger: DataFrame, commits: DataFrame) -> DataFrame:
+    """The current ledger: one row per group and topic partition, committed rows replaced.
+
+    Rows of `commits` are inserted or replace the row of the same key; other
+    rows keep their latest commit.
+    """
+    current = latest_commits(ledger)
+    new = commits.select(*LEDGER_KEY, "offset")
+    return current.join(new.select(*LEDGER_KEY), LEDGER_KEY, "left_anti").unionByName(new)
+
+
 def consumer_lag(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """Committed offset, end offset and lag per group and live topic partition."""
     pairs = ledger.select("groupid", "topic").distinct()

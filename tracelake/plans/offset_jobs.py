@@ -51,10 +51,31 @@ def resume_from_offsets(spark: SparkSession, base: str) -> DataFrame:
     return off.distinct_coordinates(read)
 
 
+def commit_ledger(ledger: DataFrame, commits: DataFrame, root: str) -> DataFrame:
+    """Writes the next ledger version: the appended commit history and the current ledger.
+
+    Returns the current ledger as written (one row per group and topic partition).
+    """
+    spark = ledger.sparkSession
+    off.append_commits(ledger, commits).write.mode("overwrite").parquet(os.path.join(root, "ledger_history"))
+    off.upsert_ledger(ledger, commits).write.mode("overwrite").parquet(os.path.join(root, "ledger"))
+    return spark.read.parquet(os.path.join(root, "ledger"))
+
+
 def offsets_advance(spark: SparkSession, base: str) -> DataFrame:
-    read, _ = off.resume_from_offsets(_logs(spark, base), _ledger(spark, base), TRACE_GROUP, TRACE_TOPICS)
-    stored = off.latest_commits(_ledger(spark, base), TRACE_GROUP, TRACE_TOPICS)
-    return off.offsets_advance(stored, read, TRACE_GROUP)
+    """Consumes the records after group trace-ingest's commits as one batch, then commits their end.
+
+    The batch's output (the consumed coordinates) is written before the ledger.
+    """
+    root = run_dir(spark, "offsets-advance")
+    ledger = _ledger(spark, base)
+    read, _ = off.resume_from_offsets(_logs(spark, base), ledger, TRACE_GROUP, TRACE_TOPICS)
+    consumed = os.path.join(root, "consumed")
+    off.distinct_coordinates(read).write.mode("overwrite").parquet(consumed)
+    stored = off.latest_commits(ledger, TRACE_GROUP, TRACE_TOPICS)
+    commits = off.offsets_advance(stored, spark.read.parquet(consumed), TRACE_GROUP)
+    current = commit_ledger(ledger, commits, root)
+    return current.filter((F.col("groupid") == TRACE_GROUP) & F.col("topic").isin(*TRACE_TOPICS))
 
 
 def offsets_replay_point(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +100,7 @@ def tracked_count(records: DataFrame, ledger: DataFrame, group: str, topics: lis
     off.batch_count(read).write.mode("overwrite").parquet(counts_path)
     stored = off.latest_commits(ledger, group, topics)
     commits = off.offsets_advance(stored, read, group)
-    off.upsert_ledger(ledger, commits).write.mode("overwrite").parquet(ledger_path)
+    commit_ledger(ledger, commits, ledger_path)
     return records.sparkSession.read.parquet(counts_path)
 
 
@@ -97,7 +118,7 @@ def replay_job(records: DataFrame, ledger: DataFrame, group: str, topics: list[s
     off.offset_ranges(read).write.mode("overwrite").parquet(ranges_path)
     # Partitions without read records keep their commit: only read ones get a new row.
     points = off.offsets_replay_point(read, group)
-    off.upsert_ledger(ledger, points).write.mode("overwrite").parquet(ledger_path)
+    commit_ledger(ledger, points, ledger_path)
     return records.sparkSession.read.parquet(ranges_path)
 
 
