@@ -76,12 +76,11 @@ def test_hot_flows_match_python(spark, data_dir):
 
     from tracelake.operators.flows import hot_flows
 
-    recs = landed(spark, os.path.join(data_dir, "sf0.01"))
-    cells, _ = trace([(r.topic, r.partition, r.offset, r.value)
-                      for r in recs.select("topic", "partition", "offset", "value").collect()])
-    items = Counter(c[4] for c in {c[:5] for c in cells})
+    base = os.path.join(data_dir, "sf0.01")
+    items = Counter(f[0] for c, _, kind, f, pairs in _framed_python(spark, base) if pairs is not None)
     want = sorted(items.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
-    got = [(r.flow_no, r["items"]) for r in hot_flows(trace_cells(framed_items(recs))).collect()]
+    readable = framed_items(landed(spark, base), dedupe=False).filter("reason IS NULL")
+    got = [(r.flow_no, r["items"]) for r in hot_flows(readable).collect()]
     assert got == want
 
 

@@ -317,18 +317,22 @@ def search_batch(flows: DataFrame, queries: DataFrame, minutes: int = LOOKBACK_M
     return pairs.filter(F.coalesce(keep, F.lit(False))).select("query_id", "flow_no")
 
 
-def hot_flows(cells: DataFrame, size: int = 20) -> DataFrame:
-    """The flow numbers with the most trace items, and their share of all items.
-
-    Shows placeholder or skewed flow numbers before they slow the merge. Items
-    are counted with partial aggregation; the ranking is a top-k.
+def hot_flows(items: DataFrame, size: int = 20) -> DataFrame:
+    """The flow numbers with the most readable trace items, and their share of all items.
+
+    `items` are framed items (`flow_no` plus record coordinates and kind);
+    replayed copies count once. Shows placeholder or skewed flow numbers before
+    they slow the merge. Counts use partial aggregation; the per-flow counts are
+    checkpointed to the session's checkpoint folder, so the total and the top-k
+    read them without parsing the items twice.
     """
-    items = cells.select("flow_no", "topic", "partition", "offset", "kind").distinct()
-    per_flow = items.groupBy("flow_no").agg(F.count(F.lit(1)).alias("items"))
+    from ..session import shared_dir
+    shared_dir(items.sparkSession)
+    distinct_items = items.select("flow_no", "topic", "partition", "offset", "kind").distinct()
+    per_flow = distinct_items.groupBy("flow_no").agg(F.count(F.lit(1)).alias("items")).checkpoint(eager=True)
     total = per_flow.agg(F.sum("items").alias("t")).first().t or 0
     top = per_flow.orderBy(F.col("items").desc(), F.col("flow_no")).limit(size)
-    return top.select("flow_no", "items",
-                      (F.col("items") / F.lit(max(total, 1))).alias("share"))
+    return top.select("flow_no", "items", (F.col("items") / F.lit(max(total, 1))).alias("share"))
 
 
 def connector_latency(flows: DataFrame, accuracy: int = 10000) -> DataFrame:

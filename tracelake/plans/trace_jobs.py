@@ -277,8 +277,9 @@ FROM ({LOG_FRAME_MARKER_SQL})
 
 
 def hot_flows(spark: SparkSession, base: str) -> DataFrame:
-    """The twenty flow numbers with the most trace items."""
-    return flowops.hot_flows(_merge_cells(spark, base))
+    """The twenty flow numbers with the most readable trace items."""
+    readable = framed_items(records(spark, base), dedupe=False).filter(F.col("reason").isNull())
+    return flowops.hot_flows(readable)
 
 
 def connector_latency(spark: SparkSession, base: str) -> DataFrame:
