@@ -4,6 +4,11 @@ Every readable item becomes an ordered array of (qualifier, value) entries,
 built with JSON and higher-order array functions. Within one line, the later
 of two equal qualifiers replaces the earlier and a JSON null emits nothing.
 The array is exploded once; no step here shuffles.
+
+Higher-order functions are evaluated without Spark's common-subexpression
+elimination, so every parse (the payload by its kind's schema, each liftable
+child) is first materialised as a column, and the array expressions read only
+those columns.
 """
 
 from __future__ import annotations
@@ -39,14 +44,37 @@ def _empty() -> Column:
     return F.array().cast("array<struct<q:string,v:string>>")
 
 
-def _lift(v: Column) -> Column:
-    """The entries of a child that is an object or a string holding one; else empty."""
-    return F.when(is_json_object(v), entries(text_map(v))).otherwise(_empty())
+def _object_or_null(v: Column) -> Column:
+    """The members of a value that is an object or a string holding one; else null."""
+    return F.when(is_json_object(v), text_map(v))
+
 
+def with_parsed(items: DataFrame) -> DataFrame:
+    """Adds each readable item's payload parsed once, by the schema of its kind.
 
-def app_request_entries(payload: Column) -> Column:
+    `_req` (app request struct), `_rsp` (app response struct), `_top` (partner
+    top-level map), `_child0`..`_child3` (the app response's liftable profile
+    objects) and `_biz` (the partner request's liftable business content).
+    """
+    kind = F.col("kind")
+    payload = F.col("payload")
+    parsed = items.select(
+        "*",
+        F.when(kind == "app_request", parse_struct(payload, APP_REQUEST_SCHEMA)).alias("_req"),
+        F.when(kind == "app_response", parse_struct(payload, APP_RESPONSE_SCHEMA)).alias("_rsp"),
+        F.when(kind.isin("partner_request", "partner_response"), text_map(payload)).alias("_top"))
+    response = F.col("_rsp.response")
+    return parsed.select(
+        "*",
+        *[_object_or_null(F.try_element_at(response, F.lit(c))).alias(f"_child{i}")
+          for i, c in enumerate(LIFTED_CHILDREN)],
+        F.when(kind == "partner_request",
+               _object_or_null(F.try_element_at(F.col("_top"), F.lit(PARTNER_LIFTED)))).alias("_biz"))
+
+
+def app_request_entries() -> Column:
     """dateTime, connector, then the keys of args.deviceInfo and args.body."""
-    s = parse_struct(payload, APP_REQUEST_SCHEMA)
+    s = F.col("_req")
     return F.concat(
         entry("dateTime", epoch_millis_text(s["timestamp"], DATE_TIME_PATTERN)),
         entry("connector", s["call"]),
@@ -55,44 +83,50 @@ def app_request_entries(payload: Column) -> Column:
     )
 
 
-def response_lift_entries(response: Column, drop: tuple[str, ...] = ()) -> Column:
-    """Lifted profile objects in child order, then the remaining keys of `response`."""
-    lifted = [_lift(F.try_element_at(response, F.lit(c))) for c in LIFTED_CHILDREN]
-    children = F.array(*[F.lit(c) for c in LIFTED_CHILDREN])
+def response_lift_entries(drop: tuple[str, ...] = ()) -> Column:
+    """Lifted profile objects in child order, then the remaining keys of `response`.
+
+    A child is lifted when it is an object or a string holding one; otherwise it
+    stays an ordinary key.
+    """
+    lifted = [entries(F.col(f"_child{i}")) for i in range(len(LIFTED_CHILDREN))]
 
     def remains(e: Column) -> Column:
-        cond = ~(F.array_contains(children, e["q"]) & is_json_object(e["v"]))
+        was_lifted = None
+        for i, c in enumerate(LIFTED_CHILDREN):
+            one = (e["q"] == F.lit(c)) & F.col(f"_child{i}").isNotNull()
+            was_lifted = one if was_lifted is None else (was_lifted | one)
+        cond = ~was_lifted
         return cond & ~e["q"].isin(*drop) if drop else cond
 
-    return F.concat(*lifted, F.filter(entries(response), remains))
+    return F.concat(*lifted, F.filter(entries(F.col("_rsp.response")), remains))
 
 
-def app_response_entries(payload: Column) -> Column:
+def app_response_entries() -> Column:
     """cost, returnCode, returnMsg, then the lifted `response` without its blob."""
-    s = parse_struct(payload, APP_RESPONSE_SCHEMA)
+    s = F.col("_rsp")
     return F.concat(
         entry("cost", s["cost"]),
         entry("returnCode", s["returnCode"]),
         entry("returnMsg", s["returnMsg"]),
-        F.coalesce(response_lift_entries(s["response"], RESPONSE_DROPPED), _empty()),
+        F.coalesce(response_lift_entries(RESPONSE_DROPPED), _empty()),
     )
 
 
-def partner_request_entries(payload: Column) -> Column:
+def partner_request_entries() -> Column:
     """The keys of bizContent, then every other top-level key."""
-    m = text_map(payload)
-    biz = F.try_element_at(m, F.lit(PARTNER_LIFTED))
-    rest = F.filter(entries(m), lambda e: ~((e["q"] == PARTNER_LIFTED) & is_json_object(e["v"])))
-    return F.concat(F.coalesce(_lift(biz), _empty()), rest)
+    rest = F.filter(entries(F.col("_top")),
+                    lambda e: ~((e["q"] == PARTNER_LIFTED) & F.col("_biz").isNotNull()))
+    return F.concat(entries(F.col("_biz")), rest)
 
 
-def partner_response_entries(payload: Column) -> Column:
+def partner_response_entries() -> Column:
     """Every top-level key but the encryption key and the signature."""
-    return F.filter(entries(text_map(payload)), lambda e: ~e["q"].isin(*PARTNER_RESPONSE_DROPPED))
+    return F.filter(entries(F.col("_top")), lambda e: ~e["q"].isin(*PARTNER_RESPONSE_DROPPED))
 
 
 def kind_entries(rules: TraceRules = DEFAULT_RULES) -> Column:
-    """Prefixed entries of one readable item, JSON nulls dropped, before de-duplication."""
+    """Prefixed entries of one parsed item, JSON nulls dropped, before de-duplication."""
     builders = {
         "app_request": app_request_entries,
         "app_response": app_response_entries,
@@ -101,7 +135,7 @@ def kind_entries(rules: TraceRules = DEFAULT_RULES) -> Column:
     }
     expr = None
     for k in rules.kinds:
-        arr = prefixed(without_nulls(builders[k.name](F.col("payload"))), k.prefix)
+        arr = prefixed(without_nulls(builders[k.name]()), k.prefix)
         cond = F.col("kind") == k.name
         expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
     return expr
@@ -122,7 +156,7 @@ def trace_cells(framed: DataFrame, rules: TraceRules = DEFAULT_RULES) -> DataFra
     """
     readable = framed.filter(F.col("reason").isNull()).select(
         *COORDS, "timestamp", "kind", "rank", "flow_no", "payload", family_of(rules).alias("family"))
-    deduped = with_last_wins(readable, kind_entries(rules), "_entries")
+    deduped = with_last_wins(with_parsed(readable), kind_entries(rules), "_entries")
     return (deduped
             .select(*COORDS, "timestamp", "kind", "rank", "flow_no", "family",
                     F.explode(positioned(F.col("_entries"))).alias("e"))
@@ -139,11 +173,10 @@ def cells_of_kind(framed: DataFrame, kind: str, rules: TraceRules = DEFAULT_RULE
 
 def epoch_times(framed: DataFrame) -> DataFrame:
     """The request time of readable app requests, as text and as a minute."""
-    s = parse_struct(F.col("payload"), APP_REQUEST_SCHEMA)
-    return (framed.filter((F.col("kind") == "app_request") & F.col("reason").isNull())
-            .select(*COORDS,
-                    epoch_millis_text(s["timestamp"], DATE_TIME_PATTERN).alias("date_time"),
-                    epoch_millis_text(s["timestamp"], MINUTE_PATTERN).alias("minute")))
+    items = with_parsed(framed.filter((F.col("kind") == "app_request") & F.col("reason").isNull()))
+    ts = F.col("_req.timestamp")
+    return items.select(*COORDS, epoch_millis_text(ts, DATE_TIME_PATTERN).alias("date_time"),
+                        epoch_millis_text(ts, MINUTE_PATTERN).alias("minute"))
 
 
 def drop_keys(framed: DataFrame) -> DataFrame:
@@ -151,9 +184,8 @@ def drop_keys(framed: DataFrame) -> DataFrame:
 
     JSON nulls give a null value; values are text as in cells.
     """
-    s = parse_struct(F.col("payload"), APP_RESPONSE_SCHEMA)
-    kept = F.filter(entries(s["response"]), lambda e: ~e["q"].isin(*RESPONSE_DROPPED))
-    items = framed.filter((F.col("kind") == "app_response") & F.col("reason").isNull())
+    items = with_parsed(framed.filter((F.col("kind") == "app_response") & F.col("reason").isNull()))
+    kept = F.filter(entries(F.col("_rsp.response")), lambda e: ~e["q"].isin(*RESPONSE_DROPPED))
     return (with_last_wins(items, kept, "_entries")
             .select(*COORDS, F.explode("_entries").alias("e"))
             .select(*COORDS, F.col("e.q").alias("name"), F.col("e.v").alias("value")))
@@ -161,10 +193,9 @@ def drop_keys(framed: DataFrame) -> DataFrame:
 
 def lift_keys(framed: DataFrame) -> DataFrame:
     """An app response's `response` with its profile objects replaced by their keys."""
-    s = parse_struct(F.col("payload"), APP_RESPONSE_SCHEMA)
-    items = (framed.filter((F.col("kind") == "app_response") & F.col("reason").isNull())
-             .withColumn("_response", s["response"]).filter(F.col("_response").isNotNull()))
-    arr = prefixed(without_nulls(response_lift_entries(F.col("_response"))), "rep.")
+    items = (with_parsed(framed.filter((F.col("kind") == "app_response") & F.col("reason").isNull()))
+             .filter(F.col("_rsp.response").isNotNull()))
+    arr = prefixed(without_nulls(response_lift_entries()), "rep.")
     return (with_last_wins(items, arr, "_entries")
             .select(*COORDS, F.explode("_entries").alias("e"))
             .select(*COORDS, F.col("e.q").alias("name"), F.col("e.v").alias("value")))
