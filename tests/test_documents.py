@@ -107,3 +107,24 @@ def test_bulk_keyed_counts_and_latest(spark):
     out = docs.doc_bulk_keyed(coll, rows, [FieldSpec("title", "title", "string")], ["seq"], obs).collect()
     assert [tuple(r) for r in out] == [("1", "b")]
     assert obs.get == {"loaded": 2, "rejected": 1}
+
+
+def test_properties_upsert_idempotent_and_delete_partitions(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.tuples(st.sampled_from(["1", "2", "3", "4"]), st.one_of(st.none(), st.integers(-5, 50))),
+                    min_size=1, max_size=8, unique_by=lambda t: t[0]),
+           st.integers(-5, 50))
+    def check(rows, bound):
+        coll = spark.createDataFrame(rows, "_id string, age bigint")
+        docs_df = spark.createDataFrame([("2", 7), ("9", 1)], "_id string, age bigint")
+        once = docs.doc_upsert(coll, docs_df)
+        twice = docs.doc_upsert(once, docs_df)
+        assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+        kept = {r["_id"] for r in docs.doc_delete_where(coll, F.col("age") < bound).collect()}
+        matched = {r["_id"] for r in coll.filter(F.col("age") < bound).collect()}
+        assert kept.isdisjoint(matched) and kept | matched == {r[0] for r in rows}
+
+    check()
