@@ -187,3 +187,35 @@ def test_exchange_choices_match_python(spark, data_dir):
     assert {r["_id"] for r in doc_jobs.exchange_doc_load(spark, base).collect()} == loaded
     got = {tuple(r) for r in doc_jobs.exchange_choices(spark, base).collect()}
     assert got == want
+
+
+def test_partner_outcomes_and_latency_match_python(spark, data_dir):
+    import datetime as dt
+    from collections import Counter, defaultdict
+
+    from trace_reference import _get, text_of
+    from tracelake.plans import trace_jobs as tj
+    from tracelake.plans.ingest import flows_of_cells
+
+    base = os.path.join(data_dir, "sf0.01")
+    flows = flows_of_cells(trace_cells(framed_items(landed(spark, base)))).collect()
+    want = Counter((f.partner.get("req.method"), f.partner.get("rep.code")) for f in flows)
+    got = {(r.method, r.code): r.flows for r in tj.partner_outcomes(spark, base).collect()}
+    assert got == dict(want)
+
+    first = defaultdict(dict)
+    for c, ts, kind, f, pairs in _framed_python(spark, base):
+        if pairs is None or kind not in ("app_request", "app_response"):
+            continue
+        key = (ts,) + c
+        slot = first[f[0]]
+        if kind not in slot or key < slot[kind][0]:
+            slot[kind] = (key, text_of(_get(pairs, "call")) if kind == "app_request" else None)
+    groups = defaultdict(list)
+    for slot in first.values():
+        if "app_request" in slot and "app_response" in slot and slot["app_response"][0][0] >= slot["app_request"][0][0]:
+            req_ts, rsp_ts = slot["app_request"][0][0], slot["app_response"][0][0]
+            day = req_ts.astimezone(dt.timezone.utc).date()
+            groups[(slot["app_request"][1], day)].append((rsp_ts - req_ts).total_seconds() * 1000)
+    got = {(r.connector, r.day): (r.flows, round(r.max_ms, 3)) for r in tj.flow_latency(spark, base).collect()}
+    assert got == {k: (len(v), round(max(v), 3)) for k, v in groups.items()}

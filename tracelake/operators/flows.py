@@ -344,3 +344,39 @@ def connector_latency(flows: DataFrame, accuracy: int = 10000) -> DataFrame:
                  F.percentile_approx("cost", 0.5, accuracy).alias("p50_cost"),
                  F.percentile_approx("cost", 0.95, accuracy).alias("p95_cost"),
                  F.max("cost").alias("max_cost")))
+
+
+def partner_outcomes(flows: DataFrame) -> DataFrame:
+    """Flows per partner method and partner response code; nulls form their own groups."""
+    return (flows.select(F.try_element_at("partner", F.lit("req.method")).alias("method"),
+                         F.try_element_at("partner", F.lit("rep.code")).alias("code"))
+            .groupBy("method", "code").agg(F.count(F.lit(1)).alias("flows")))
+
+
+def flow_latency(items: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Time from a flow's first app request record to its first app response record.
+
+    `items` are readable app request and app response items with the request
+    payload parsed (`_req`). Per endpoint (the first request's `call`) and UTC
+    day of that request: flows whose first response is not earlier than their
+    first request, and the median, 95th percentile and maximum in milliseconds.
+    Per-flow minimums aggregate partially, so a hot flow number costs one row
+    per map task.
+    """
+    from ..functions.time import utc_date
+    is_req = F.col("kind") == "app_request"
+    is_rsp = F.col("kind") == "app_response"
+    per_flow = items.groupBy("flow_no").agg(
+        F.min(F.when(is_req, F.col("timestamp"))).alias("req_ts"),
+        F.min(F.when(is_rsp, F.col("timestamp"))).alias("rsp_ts"),
+        F.min_by(F.col("_req.call"), F.when(is_req, F.struct("timestamp", "topic", "partition", "offset")))
+        .alias("connector"))
+    ms = (F.unix_micros("rsp_ts") - F.unix_micros("req_ts")) / F.lit(1000.0)
+    timed = (per_flow.filter(F.col("req_ts").isNotNull() & F.col("rsp_ts").isNotNull()
+                             & (F.col("rsp_ts") >= F.col("req_ts")))
+             .select("connector", utc_date("req_ts").alias("day"), ms.alias("ms")))
+    return (timed.groupBy("connector", "day")
+            .agg(F.count(F.lit(1)).alias("flows"),
+                 F.percentile_approx("ms", 0.5, accuracy).alias("p50_ms"),
+                 F.percentile_approx("ms", 0.95, accuracy).alias("p95_ms"),
+                 F.max("ms").alias("max_ms")))

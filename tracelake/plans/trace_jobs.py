@@ -285,3 +285,15 @@ def hot_flows(spark: SparkSession, base: str) -> DataFrame:
 def connector_latency(spark: SparkSession, base: str) -> DataFrame:
     """App response cost percentiles per endpoint."""
     return flowops.connector_latency(_flows(spark, base))
+
+
+def partner_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Flows per partner method and partner response code."""
+    return flowops.partner_outcomes(_flows(spark, base))
+
+
+def flow_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Request-to-response time per endpoint and day."""
+    readable = (framed_items(records(spark, base), dedupe=False)
+                .filter(F.col("reason").isNull() & F.col("kind").isin("app_request", "app_response")))
+    return flowops.flow_latency(cellops.with_parsed(readable))
