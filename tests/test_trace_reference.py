@@ -219,3 +219,21 @@ def test_partner_outcomes_and_latency_match_python(spark, data_dir):
             groups[(slot["app_request"][1], day)].append((rsp_ts - req_ts).total_seconds() * 1000)
     got = {(r.connector, r.day): (r.flows, round(r.max_ms, 3)) for r in tj.flow_latency(spark, base).collect()}
     assert got == {k: (len(v), round(max(v), 3)) for k, v in groups.items()}
+
+
+def test_stage_coverage_matches_python(spark, data_dir):
+    from collections import Counter
+
+    from tracelake.plans import trace_jobs as tj
+    from tracelake.plans.ingest import flows_of_cells
+
+    base = os.path.join(data_dir, "odd")
+    flows = flows_of_cells(trace_cells(framed_items(landed(spark, base)))).collect()
+
+    def has(m, prefix):
+        return any(k.startswith(prefix) for k in m)
+
+    want = Counter((has(f.app, "req."), has(f.app, "rep."), has(f.partner, "req."), has(f.partner, "rep."))
+                   for f in flows)
+    got = {tuple(r[:4]): r.flows for r in tj.flow_stage_coverage(spark, base).collect()}
+    assert got == dict(want) and sum(got.values()) == len(flows)
