@@ -74,11 +74,13 @@ def test_cell_store_any_split_and_repeat(spark, base, scratch):
 def test_flow_refresh_equals_assembly(spark, base, scratch):
     from tracelake.plans.ingest import flows_of_cells
     cells = trace_cells(framed_items(landed(spark, base)))
-    expected = sorted(tuple(r) for r in flows_of_cells(cells).select("flow_no", "connector", "date_time").collect())
-    _, flows = apply_batches(spark, cells, scratch, 3, order=[1, 0, 2, 1])
-    got = spark.read.parquet(flows)
+    cols = ["flow_no", "connector", "uuid", "mobile", "date_time", "app", "partner"]
+    expected = {r.flow_no: tuple(r) for r in flows_of_cells(cells).select(*cols).collect()}
+    # Batch 1 arrives twice; few buckets, so every refresh keeps untouched rows of the buckets it rewrites.
+    _, flows = apply_batches(spark, cells, scratch, 3, order=[1, 0, 2, 1], buckets=4)
+    got = spark.read.parquet(flows).select(*cols)
     assert got.count() == got.select("flow_no").distinct().count()
-    assert sorted(tuple(r) for r in got.select("flow_no", "connector", "date_time").collect()) == expected
+    assert {r.flow_no: tuple(r) for r in got.collect()} == expected
 
 
 def test_cell_key_unique(spark, base):

@@ -4,9 +4,10 @@ Cells land in one folder per batch (`batch_id=N`); rewriting a batch replaces
 that folder only, so a batch written twice changes nothing and other batches'
 cells survive. Readers take the latest write of every cell across all batches.
 
-The flows table is versioned: each refresh re-assembles the flows a batch
-touched from all their stored cells, keeps the untouched rows of the previous
-version, and writes the result as a new version. No row is ever deleted.
+The flows table is partitioned by a hash bucket of the flow number. Each
+refresh re-assembles the flows a batch touched from all their stored cells and
+rewrites only the buckets holding them, keeping their untouched rows; other
+buckets are not rewritten. No row is ever deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.flows import FLOW_COLUMNS
@@ -33,22 +34,48 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store)
 
 
-def refresh_flows(spark: SparkSession, store: str, batch: DataFrame, previous: str | None, target: str) -> str:
-    """Merges the flows a batch of cells touched into a new flows version at `target`.
+def _folder_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+FLOW_BUCKET = "flow_bucket"
+FLOW_BUCKETS = 256
+
+
+def flow_bucket(flow_no: Column, buckets: int = FLOW_BUCKETS) -> Column:
+    """The hash bucket of a flow number, the partition of the flows table."""
+    return F.pmod(F.xxhash64(flow_no), F.lit(buckets)).cast("int")
+
+
+def refresh_flows(spark: SparkSession, store: str, batch: DataFrame, table: str, staging: str,
+                  buckets: int = FLOW_BUCKETS) -> str:
+    """Merges the flows a batch of cells touched into the flows table at `table`.
 
     `batch` must already be in the store. Touched flows are re-assembled from
-    all their stored cells; untouched rows of `previous` are kept as they are.
+    all their stored cells. Only the hash buckets holding touched flows are
+    rebuilt: their untouched rows are kept, touched ones replaced, new ones
+    inserted. The rebuilt buckets are written to `staging` first (a path being
+    read is never overwritten) and then replace their own partitions of the
+    table by dynamic partition overwrite; other buckets are not rewritten.
     """
     touched = batch.select("flow_no").distinct()
     cells = read_store(spark, store).join(touched, "flow_no", "left_semi")
-    rebuilt = flows_of_cells(cells).select(*FLOW_COLUMNS)
-    if previous is None:
-        nxt = rebuilt
-    else:
-        old = spark.read.parquet(previous).select(*FLOW_COLUMNS)
-        nxt = old.join(touched, "flow_no", "left_anti").unionByName(rebuilt)
-    nxt.write.mode("overwrite").parquet(target)
-    return target
+    rebuilt = flows_of_cells(cells).select(*FLOW_COLUMNS).withColumn(FLOW_BUCKET, flow_bucket(F.col("flow_no"),
+                                                                                             buckets))
+    if not _folder_exists(spark, table):
+        rebuilt.repartition(FLOW_BUCKET).write.partitionBy(FLOW_BUCKET).parquet(table)
+        return table
+    # At most `buckets` values: the partitions to rebuild.
+    hit = [r[0] for r in touched.select(flow_bucket(F.col("flow_no"), buckets)).distinct().collect()]
+    old = spark.read.parquet(table).filter(F.col(FLOW_BUCKET).isin(*hit))
+    nxt = old.join(touched, "flow_no", "left_anti").unionByName(rebuilt)
+    # One file per rebuilt bucket; the copy into the table keeps that layout.
+    nxt.repartition(FLOW_BUCKET).write.mode("overwrite").partitionBy(FLOW_BUCKET).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(FLOW_BUCKET).parquet(table))
+    return table
 
 
 def split_batches(cells: DataFrame, n: int) -> DataFrame:
@@ -57,17 +84,16 @@ def split_batches(cells: DataFrame, n: int) -> DataFrame:
 
 
 def apply_batches(spark: SparkSession, cells: DataFrame, root: str, n: int,
-                  order: list[int] | None = None) -> tuple[str, str]:
+                  order: list[int] | None = None, buckets: int = FLOW_BUCKETS) -> tuple[str, str]:
     """Writes cells batch by batch and refreshes flows after each; returns (store, flows)."""
-    store = os.path.join(root, "cells")
+    store, table = os.path.join(root, "cells"), os.path.join(root, "flows")
     # Arrival batches are cut from one computation of the cells, not recomputed per batch.
     batched = split_batches(cells, n).persist(StorageLevel.MEMORY_AND_DISK)
-    flows_path = None
     try:
         for i, b in enumerate(order if order is not None else range(n)):
             one = batched.filter(F.col(BATCH) == F.lit(b))
             write_cell_batches(one, store)
-            flows_path = refresh_flows(spark, store, one, flows_path, os.path.join(root, f"flows_v{i + 1}"))
+            refresh_flows(spark, store, one, table, os.path.join(root, f"_staging_{i + 1}"), buckets)
     finally:
         batched.unpersist()
-    return store, flows_path
+    return store, table

@@ -222,8 +222,9 @@ def cell_upsert(spark: SparkSession, base: str) -> DataFrame:
 def flow_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refreshes the flows table after each arriving cell batch; returns the final version."""
     from .store import apply_batches
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     _, flows_path = apply_batches(spark, _merge_cells(spark, base), run_dir(spark, "flow-refresh"),
-                                  ARRIVAL_BATCHES)
+                                  ARRIVAL_BATCHES, buckets=buckets)
     return spark.read.parquet(flows_path).select(*flowops.FLOW_COLUMNS)
 
 
