@@ -12,7 +12,7 @@ from tracelake.plans.ingest import framed_items
 from tracelake.plans.trace_jobs import records as landed
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_cells_and_rejects_match_python(spark, data_dir, scale):
     recs = landed(spark, os.path.join(data_dir, scale))
     rows = [(r.topic, r.partition, r.offset, r.value) for r in recs.select("topic", "partition", "offset",
