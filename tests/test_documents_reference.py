@@ -65,7 +65,7 @@ def _want(state, cols):
     return {k: tuple(v[c] for c in cols) for k, v in state.items()}
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(params=["sf0.01", "sf0.1", "odd"])
 def base(request, data_dir):
     return os.path.join(data_dir, request.param)
 
