@@ -237,3 +237,26 @@ def test_stage_coverage_matches_python(spark, data_dir):
                    for f in flows)
     got = {tuple(r[:4]): r.flows for r in tj.flow_stage_coverage(spark, base).collect()}
     assert got == dict(want) and sum(got.values()) == len(flows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_batch_search_matches_brute_force(spark, data_dir, scale):
+    import datetime as dt
+
+    from tracelake.plans import trace_jobs as tj
+    from tracelake.plans.ingest import flows_of_cells
+
+    base = os.path.join(data_dir, scale)
+    flows = flows_of_cells(trace_cells(framed_items(landed(spark, base)))).collect()
+    want = set()
+    for q in spark.read.parquet(os.path.join(base, "trace_queries.parquet")).collect():
+        lower = q.min_date or (q.asked_at.astimezone(dt.timezone.utc)
+                               - dt.timedelta(minutes=5)).strftime("%Y-%m-%d %H:%M:%S")
+        for f in flows:
+            if f.date_time is None or f.date_time < lower or (q.max_date and f.date_time > q.max_date):
+                continue
+            if all(not v or getattr(f, c) == v for c, v in (("connector", q.connector), ("uuid", q.uuid),
+                                                             ("mobile", q.mobile))):
+                want.add((q.query_id, f.flow_no))
+    got = {(r.query_id, r.flow_no) for r in tj.trace_search_batch(spark, base).collect()}
+    assert got == want and len(got) > 0
