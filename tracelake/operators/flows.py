@@ -58,12 +58,19 @@ def assemble_flows(latest: DataFrame) -> DataFrame:
         "app", "partner")
 
 
-def _day_number(text: Column) -> Column:
-    """yyyyMMdd of the valid date a text starts with, else null."""
+_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def _day_of(text: Column) -> Column:
+    """The calendar day a time text starts with, or null when it starts with none."""
     prefix = F.substring(text, 1, 10)
     day = F.try_to_date(prefix, "yyyy-MM-dd")
-    ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}") & (F.date_format(day, "yyyy-MM-dd") == prefix)
-    return F.when(ok, F.date_format(day, "yyyyMMdd").cast("int"))
+    return F.when(text.rlike(_DATE_PREFIX) & (F.date_format(day, "yyyy-MM-dd") == prefix), day)
+
+
+def _day_number(text: Column) -> Column:
+    """yyyyMMdd of the valid date a text starts with, else null."""
+    return F.date_format(_day_of(text), "yyyyMMdd").cast("int")
 
 
 def with_request_day(flows: DataFrame) -> DataFrame:
@@ -243,16 +250,6 @@ def connector_outcomes(flows: DataFrame) -> DataFrame:
             .groupBy("connector", "return_code").agg(F.count(F.lit(1)).alias("flows")))
 
 
-_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-
-
-def _day_of(text: Column) -> Column:
-    """The calendar day a time text starts with, or null when it starts with none."""
-    prefix = F.substring(text, 1, 10)
-    day = F.try_to_date(prefix, "yyyy-MM-dd")
-    return F.when(text.rlike(_DATE_PREFIX) & (F.date_format(day, "yyyy-MM-dd") == prefix), day)
-
-
 def search_batch(flows: DataFrame, queries: DataFrame, minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Answers many stored searches at once: (query_id, flow_no) for every match.
 
