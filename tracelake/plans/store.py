@@ -24,9 +24,29 @@ from .ingest import flows_of_cells
 BATCH = "batch_id"
 
 
-def write_cell_batches(cells: DataFrame, store: str) -> None:
-    """Writes cells carrying a `batch_id`; each batch present replaces its own folder only."""
-    (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+FLOW_BUCKET = "flow_bucket"
+FLOW_BUCKETS = 256
+
+
+def flow_bucket(flow_no: Column, buckets: int = FLOW_BUCKETS) -> Column:
+    """The hash bucket of a flow number, the partition of the flows table."""
+    return F.pmod(F.xxhash64(flow_no), F.lit(buckets)).cast("int")
+
+
+STORE_FILES = 8
+
+
+def write_cell_batches(cells: DataFrame, store: str, buckets: int | None = None, files: int = STORE_FILES) -> None:
+    """Writes cells carrying a `batch_id`; each batch present replaces its own folder only.
+
+    Cells also carry their flow's hash bucket, and a batch's cells are written
+    range-clustered by it into a few files, so Parquet statistics let a reader
+    that wants some buckets skip the files of the others.
+    """
+    buckets = buckets or FLOW_BUCKETS
+    keyed = cells.withColumn(FLOW_BUCKET, flow_bucket(F.col("flow_no"), buckets))
+    (keyed.repartitionByRange(files, BATCH, FLOW_BUCKET).sortWithinPartitions(BATCH, FLOW_BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH).parquet(store))
 
 
@@ -40,15 +60,6 @@ def _folder_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-FLOW_BUCKET = "flow_bucket"
-FLOW_BUCKETS = 256
-
-
-def flow_bucket(flow_no: Column, buckets: int = FLOW_BUCKETS) -> Column:
-    """The hash bucket of a flow number, the partition of the flows table."""
-    return F.pmod(F.xxhash64(flow_no), F.lit(buckets)).cast("int")
-
-
 def refresh_flows(spark: SparkSession, store: str, batch: DataFrame, table: str, staging: str,
                   buckets: int = FLOW_BUCKETS) -> str:
     """Merges the flows a batch of cells touched into the flows table at `table`.
@@ -61,14 +72,16 @@ def refresh_flows(spark: SparkSession, store: str, batch: DataFrame, table: str,
     table by dynamic partition overwrite; other buckets are not rewritten.
     """
     touched = batch.select("flow_no").distinct()
-    cells = read_store(spark, store).join(touched, "flow_no", "left_semi")
+    # At most `buckets` values: the buckets to rebuild. The filter on them skips
+    # store files of other buckets before the semi join on flow numbers.
+    hit = [r[0] for r in touched.select(flow_bucket(F.col("flow_no"), buckets)).distinct().collect()]
+    cells = (read_store(spark, store).filter(F.col(FLOW_BUCKET).isin(*hit))
+             .join(touched, "flow_no", "left_semi"))
     rebuilt = flows_of_cells(cells).select(*FLOW_COLUMNS).withColumn(FLOW_BUCKET, flow_bucket(F.col("flow_no"),
                                                                                              buckets))
     if not _folder_exists(spark, table):
         rebuilt.repartition(FLOW_BUCKET).write.partitionBy(FLOW_BUCKET).parquet(table)
         return table
-    # At most `buckets` values: the partitions to rebuild.
-    hit = [r[0] for r in touched.select(flow_bucket(F.col("flow_no"), buckets)).distinct().collect()]
     old = spark.read.parquet(table).filter(F.col(FLOW_BUCKET).isin(*hit))
     nxt = old.join(touched, "flow_no", "left_anti").unionByName(rebuilt)
     # One file per rebuilt bucket; the copy into the table keeps that layout.
@@ -92,7 +105,7 @@ def apply_batches(spark: SparkSession, cells: DataFrame, root: str, n: int,
     try:
         for i, b in enumerate(order if order is not None else range(n)):
             one = batched.filter(F.col(BATCH) == F.lit(b))
-            write_cell_batches(one, store)
+            write_cell_batches(one, store, buckets)
             refresh_flows(spark, store, one, table, os.path.join(root, f"_staging_{i + 1}"), buckets)
     finally:
         batched.unpersist()
