@@ -260,3 +260,21 @@ def test_batch_search_matches_brute_force(spark, data_dir, scale):
                 want.add((q.query_id, f.flow_no))
     got = {(r.query_id, r.flow_no) for r in tj.trace_search_batch(spark, base).collect()}
     assert got == want and len(got) > 0
+
+
+def test_reject_samples_match_python(spark, data_dir):
+    import datetime as dt
+    from collections import defaultdict
+
+    from tracelake.plans import trace_jobs as tj
+
+    base = os.path.join(data_dir, "sf0.01")
+    groups = defaultdict(list)
+    for c, ts, kind, f, pairs in _framed_python(spark, base):
+        reason = "bad_frame" if f is None else "bad_key" if "=" in f[0] else "bad_json" if pairs is None else None
+        if reason:
+            groups[(ts.astimezone(dt.timezone.utc).date(), kind, reason)].append(c)
+    want = {(g, c, i + 1) for g, cs in groups.items() for i, c in enumerate(sorted(cs)[:20])}
+    got = {((r.day, r.kind, r.reason), (r.topic, r.partition, r.offset), r.sample)
+           for r in tj.reject_samples(spark, base).collect()}
+    assert got == want

@@ -184,3 +184,18 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
     """Rejected items per UTC day of the record time, kind and reason."""
     return (rejects.groupBy(utc_date("timestamp").alias("day"), "kind", "reason")
             .agg(F.count(F.lit(1)).alias("items")))
+
+
+def reject_samples(rejects: DataFrame, per_group: int = 20) -> DataFrame:
+    """The first `per_group` rejected items by coordinates per UTC day, kind and reason.
+
+    Coordinates only, never the raw line. `row_number() <= n` lets Spark keep
+    a partial per-group limit before the shuffle, so a flood of one reason
+    sends at most `per_group` rows per map task.
+    """
+    from pyspark.sql import Window
+    day = utc_date("timestamp")
+    w = Window.partitionBy("day", "kind", "reason").orderBy(*COORDS)
+    return (rejects.select(day.alias("day"), "kind", "reason", *COORDS)
+            .withColumn("sample", F.row_number().over(w))
+            .filter(F.col("sample") <= per_group))

@@ -298,3 +298,8 @@ def flow_latency(spark: SparkSession, base: str) -> DataFrame:
     readable = (framed_items(records(spark, base), dedupe=False)
                 .filter(F.col("reason").isNull() & F.col("kind").isin("app_request", "app_response")))
     return flowops.flow_latency(cellops.with_parsed(readable))
+
+
+def reject_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Up to twenty rejected items per day, kind and reason, for inspection."""
+    return logs.reject_samples(logs.trace_rejects(_framed(spark, base)))
