@@ -33,17 +33,16 @@ def flow_bucket(flow_no: Column, buckets: int = FLOW_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(flow_no), F.lit(buckets)).cast("int")
 
 
-STORE_FILES = 8
-
-
-def write_cell_batches(cells: DataFrame, store: str, buckets: int | None = None, files: int = STORE_FILES) -> None:
+def write_cell_batches(cells: DataFrame, store: str, buckets: int | None = None, files: int | None = None) -> None:
     """Writes cells carrying a `batch_id`; each batch present replaces its own folder only.
 
-    Cells also carry their flow's hash bucket, and a batch's cells are written
-    range-clustered by it into a few files, so Parquet statistics let a reader
-    that wants some buckets skip the files of the others.
+    Cells also carry their flow's hash bucket, and the cells are written
+    range-clustered by batch and bucket into `files` files (by default the
+    session's shuffle partitions; small micro-batches want fewer), so Parquet
+    statistics let a reader that wants some buckets skip the files of others.
     """
     buckets = buckets or FLOW_BUCKETS
+    files = files or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = cells.withColumn(FLOW_BUCKET, flow_bucket(F.col("flow_no"), buckets))
     (keyed.repartitionByRange(files, BATCH, FLOW_BUCKET).sortWithinPartitions(BATCH, FLOW_BUCKET)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
