@@ -95,16 +95,39 @@ def split_batches(cells: DataFrame, n: int) -> DataFrame:
     return cells.withColumn(BATCH, F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(n)).cast("int"))
 
 
+FLOWS_PER_BUCKET = 100_000
+CELLS_PER_FILE = 2_000_000
+
+
+def layout_for(batched: DataFrame, n: int) -> tuple[int, int]:
+    """(flow buckets, files per batch) sized by the data, at most the shuffle partitions.
+
+    About FLOWS_PER_BUCKET flows per bucket and CELLS_PER_FILE cells per file;
+    one small aggregate over the cells gives the estimates.
+    """
+    cap = int(batched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    est = batched.agg(F.count(F.lit(1)).alias("cells"), F.approx_count_distinct("flow_no").alias("flows")).first()
+    buckets = min(cap, max(1, -(-int(est.flows) // FLOWS_PER_BUCKET)))
+    files = min(cap, max(1, -(-int(est.cells) // (CELLS_PER_FILE * max(n, 1)))))
+    return buckets, files
+
+
 def apply_batches(spark: SparkSession, cells: DataFrame, root: str, n: int,
-                  order: list[int] | None = None, buckets: int = FLOW_BUCKETS) -> tuple[str, str]:
-    """Writes cells batch by batch and refreshes flows after each; returns (store, flows)."""
+                  order: list[int] | None = None, buckets: int | None = None) -> tuple[str, str]:
+    """Writes cells batch by batch and refreshes flows after each; returns (store, flows).
+
+    Without `buckets`, the bucket count (fixed for the run, as the table layout
+    needs) and the files per batch are sized by the data.
+    """
     store, table = os.path.join(root, "cells"), os.path.join(root, "flows")
     # Arrival batches are cut from one computation of the cells, not recomputed per batch.
     batched = split_batches(cells, n).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        sized_buckets, files = layout_for(batched, n)
+        buckets = buckets or sized_buckets
         for i, b in enumerate(order if order is not None else range(n)):
             one = batched.filter(F.col(BATCH) == F.lit(b))
-            write_cell_batches(one, store, buckets)
+            write_cell_batches(one, store, buckets, files)
             refresh_flows(spark, store, one, table, os.path.join(root, f"_staging_{i + 1}"), buckets)
     finally:
         batched.unpersist()

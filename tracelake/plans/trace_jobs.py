@@ -208,12 +208,13 @@ ARRIVAL_BATCHES = 4
 
 def cell_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Writes the cells batch by batch (one batch twice) and reads the store by the latest write."""
-    from .store import read_store, split_batches, write_cell_batches
+    from .store import layout_for, read_store, split_batches, write_cell_batches
     store = os.path.join(run_dir(spark, "cell-store"), "cells")
     batched = split_batches(_merge_cells(spark, base), ARRIVAL_BATCHES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        buckets, files = layout_for(batched, ARRIVAL_BATCHES)
         for b in (*range(ARRIVAL_BATCHES), 0):
-            write_cell_batches(batched.filter(F.col("batch_id") == F.lit(b)), store)
+            write_cell_batches(batched.filter(F.col("batch_id") == F.lit(b)), store, buckets, files)
     finally:
         batched.unpersist()
     return flowops.latest_cells(read_store(spark, store))
@@ -222,9 +223,7 @@ def cell_upsert(spark: SparkSession, base: str) -> DataFrame:
 def flow_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refreshes the flows table after each arriving cell batch; returns the final version."""
     from .store import apply_batches
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _, flows_path = apply_batches(spark, _merge_cells(spark, base), run_dir(spark, "flow-refresh"),
-                                  ARRIVAL_BATCHES, buckets=buckets)
+    _, flows_path = apply_batches(spark, _merge_cells(spark, base), run_dir(spark, "flow-refresh"), ARRIVAL_BATCHES)
     return spark.read.parquet(flows_path).select(*flowops.FLOW_COLUMNS)
 
 
