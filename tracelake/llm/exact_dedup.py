@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import run_dir
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk; without preallocated files, which would take megabytes for each of many small partitions.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -45,14 +49,16 @@ def retain_digests(stream: DataFrame, target: str, digest=sha256_digest) -> None
     def save(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(os.path.join(target, "entries", f"batch={batch_id}"))
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_SETTINGS}
+    for key, value in _STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (state.writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", os.path.join(target, "_checkpoint")).foreachBatch(save).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def exact_duplicates(spark: SparkSession, path: str, digest=sha256_digest,
@@ -90,16 +96,17 @@ def exact_duplicates(spark: SparkSession, path: str, digest=sha256_digest,
         F.when(F.col("text") != F.col("first_text"), F.col("text")).alias("other_text"))
     hits.write.parquet(os.path.join(target, "hits"))
     hits = spark.read.parquet(os.path.join(target, "hits"))
+    single = hits.filter("of IS NULL").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+                                              F.lit(True).alias("kept"), "text_sha256")
     others = hits.filter("other_text IS NOT NULL")
     strays = others.groupBy("of").agg(F.count("*").alias("strays"))
-    equal = (hits.filter("other_text IS NULL").join(strays, "of", "left")
-             .select("doc_id", F.when(F.col("of").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                     F.coalesce(F.col("copies") - F.coalesce("strays", F.lit(0)), F.lit(1)).alias("group_size"),
-                     F.coalesce("first", F.lit(True)).alias("kept"), "text_sha256"))
+    equal = (hits.filter("of IS NOT NULL AND other_text IS NULL").join(strays, "of", "left")
+             .select("doc_id", "keep_id", (F.col("copies") - F.coalesce("strays", F.lit(0))).alias("group_size"),
+                     F.col("first").alias("kept"), "text_sha256"))
     groups = others.groupBy("other_text").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "at")).alias("least"),
         F.count("*").alias("group_size"))
     regrouped = (others.join(groups, "other_text")
                  .select("doc_id", F.col("least.doc_id").alias("keep_id"), "group_size",
                          (F.col("at") == F.col("least.at")).alias("kept"), "text_sha256"))
-    return equal.unionByName(regrouped)
+    return single.unionByName(equal).unionByName(regrouped)
