@@ -16,7 +16,7 @@ from .textblock import span_hasher, span_hashes, text_blocks
 #: Bytes whose hash picks the anchor of a window. Equal windows pick the same one.
 _GRAM = 20
 #: Text bytes per bucket of anchors or contexts, which bounds a group's memory.
-BUCKET_BYTES = 48 << 20
+BUCKET_BYTES = 32 << 20
 _STEP = 1 << 21
 _SUFFIXES = 1 << 17
 _LAST = np.iinfo(np.int64).max
@@ -109,7 +109,14 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return pa.concat_tables([known, found.cast(known.schema)])
 
 
-_CONTEXT = "bucket int, known boolean, key long, place long, starts array<int>, sizes array<int>, anchors array<long>, bytes binary"
+#: Contexts of a block of texts for one bucket. `texts` counts those of each text; `bytes` is compressed.
+_CONTEXT = ("bucket int, known boolean, keys array<long>, places array<long>, texts array<int>, starts array<int>, "
+            "sizes array<short>, anchors array<long>, bytes binary, n_bytes long")
+
+
+_CONTEXT_NAMES = [column.split()[0] for column in _CONTEXT.split(", ")]
+_CONTEXT_TYPES = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()),
+                  pa.list_(pa.int16()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
 
 
 def _contexts(buckets: int, window: int):
@@ -133,20 +140,25 @@ def _contexts(buckets: int, window: int):
             least[order] = np.repeat(place[order][new], np.diff(np.r_[new, len(order)]))
             known = place > least
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-            order, first = _by_group((text * buckets + bucket) * 2 + known)
-            lead, size = order[first[:-1]], (end - low)[order]
-            sent = np.where(known[order], 0, size)
-            gathered = data[np.arange(sent.sum()) + np.repeat(low[order] - (np.cumsum(sent) - sent), sent)]
-            byte_ends = np.r_[0, np.cumsum(sent)][first]
-            yield pa.record_batch(
-                [pa.array(bucket[lead], pa.int32()), pa.array(known[lead]), pa.array(rows.column("key").to_numpy()[text[lead]]),
-                 pa.array(place[lead]), _lists(low[order] - offsets[text[order]], first, pa.int32()), _lists(size, first, pa.int32()),
-                 _lists(anchor[order].view(np.int64), first, pa.int64()),
-                 pa.Array.from_buffers(pa.binary(), len(lead), [None, pa.py_buffer(byte_ends.astype(np.int32)), pa.py_buffer(gathered)])],
-                ["bucket", "known", "key", "place", "starts", "sizes", "anchors", "bytes"])
+            order = np.lexsort((text, known, bucket))
+            group = (bucket * 2 + known)[order]
+            keys = rows.column("key").to_numpy()
+            for part in np.split(order, np.flatnonzero(np.diff(group)) + 1):
+                begin = np.flatnonzero(np.r_[True, np.diff(text[part]) != 0])
+                lead, size, settled = part[begin], (end - low)[part], bool(known[part[0]])
+                sent = b"" if settled else data[_ranges(low[part], size)].tobytes()
+                values = [bucket[lead[0]], settled, keys[text[lead]], place[lead], np.diff(np.r_[begin, len(part)]),
+                          (low - offsets[text])[part], size, anchor[part].view(np.int64) if not settled else [],
+                          pa.compress(sent, "zstd", asbytes=True), len(sent)]
+                yield pa.record_batch([pa.array([v], kind) for v, kind in zip(values, _CONTEXT_TYPES)], _CONTEXT_NAMES)
     return of_batches
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """starts[0], starts[0] + 1, ... for each start and count, one after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
 def repeated_parts(content: np.ndarray, bounds: np.ndarray, anchor: np.ndarray, place: np.ndarray, window: int):
     """(context, start, end) of the parts of each context that also lie in a context of a smaller place.
 
@@ -169,8 +181,7 @@ def repeated_parts(content: np.ndarray, bounds: np.ndarray, anchor: np.ndarray,
         some = order[low:high]
         size = sizes[some]
         pieces = np.zeros((len(some), int(size.max())), np.uint8)
-        pieces[np.arange(pieces.shape[1]) < size[:, None]] = content[
-            np.arange(size.sum()) + np.repeat(bounds[some] - (np.cumsum(size) - size), size)]
+        pieces[np.arange(pieces.shape[1]) < size[:, None]] = content[_ranges(bounds[some], size)]
         starts = size - window + 1
         piece = np.repeat(np.arange(len(some)), starts)
         offset = np.arange(starts.sum()) - np.repeat(np.cumsum(starts) - starts, starts)
@@ -189,14 +200,17 @@ def repeated_parts(content: np.ndarray, bounds: np.ndarray, anchor: np.ndarray,
 def _settle(window: int):
     """Spans of each text that repeat a text of a smaller doc_id, among the contexts of one bucket."""
     def of_bucket(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        column = lambda name: table[name].combine_chunks() if isinstance(table[name], pa.ChunkedArray) else table[name]
-        starts, sizes = column("starts").flatten().to_numpy().astype(np.int64), column("sizes").flatten().to_numpy().astype(np.int64)
-        row = np.repeat(np.arange(len(table)), column("starts").value_lengths().to_numpy())
-        known = column("known").to_numpy(zero_copy_only=False)[row]
-        keys, place = column("key").to_numpy(), column("place").to_numpy()[row]
-        open_ = np.flatnonzero(~known)
-        content = np.frombuffer(b"".join(column("bytes").to_pylist()), np.uint8)
+        table = table.sort_by("known").combine_chunks()  # open contexts first, as only they have anchors and bytes
+        column = lambda name: pa.chunked_array(table[name]).combine_chunks()
+        values = lambda name: column(name).flatten().to_numpy()
+        starts, sizes = values("starts").astype(np.int64), values("sizes").astype(np.int64)
+        keys, per_text = values("keys"), values("texts")
+        row = np.repeat(np.arange(len(keys)), per_text)
+        place, anchors = values("places")[row], values("anchors").view(np.uint64)
+        known = np.arange(len(row)) >= len(anchors)
+        open_ = np.arange(len(anchors))
+        content = np.frombuffer(b"".join(pa.decompress(part, n, "zstd", asbytes=True) for part, n in
+                                         zip(column("bytes").to_pylist(), column("n_bytes").to_pylist()) if n), np.uint8)
         bounds = np.r_[0, np.cumsum(sizes[open_])]
         spans = [(row[known], starts[known], starts[known] + sizes[known])]
         if len(open_):
@@ -212,14 +226,14 @@ def _settle(window: int):
             spans.append((row[where], starts[where], starts[where] + sizes[where]))
             size = np.diff(bounds)[distinct]
             own_bounds = np.r_[0, np.cumsum(size)]
-            own = content[np.arange(own_bounds[-1]) + np.repeat(bounds[distinct] - own_bounds[:-1], size)]
-            context, start, end = repeated_parts(own, own_bounds, column("anchors").flatten().to_numpy()[open_][distinct], least, window).T
+            own = content[_ranges(bounds[distinct], size)]
+            context, start, end = repeated_parts(own, own_bounds, anchors[distinct], least, window).T
             # The parts hold for every occurrence in the texts of the smallest place.
             by_context = np.argsort(context, kind="stable")
             first_open = np.flatnonzero(~repeat)
             low = np.searchsorted(context[by_context], of[first_open], "left")
             count = np.searchsorted(context[by_context], of[first_open], "right") - low
-            part = by_context[np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)]
+            part = by_context[_ranges(low, count)]
             where = open_[np.repeat(first_open, count)]
             spans.append((row[where], starts[where] + start[part], starts[where] + end[part]))
         row, start, end = (np.concatenate(c) for c in zip(*spans))
