@@ -6,12 +6,15 @@ import html
 import re
 from typing import NamedTuple
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+#: A comment, an element whose content is not markup, a declaration, or a tag: (close, tag, attributes).
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|title|textarea)\b.*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)
+                        | <[!?][^>]*(?:>|\Z) | <(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
+                    re.S | re.I | re.X)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 #: Elements whose content is no text of the page.
-UNSEEN = frozenset("script style head title noscript template svg iframe object canvas textarea select math".split())
+UNSEEN = frozenset("head noscript template svg iframe object canvas select math".split())
 #: Elements within a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -51,14 +54,14 @@ def page_blocks(page: str) -> list[Block]:
             parts.append(text)
             linked += len(text) if links else 0
         at = token.end()
-        if not token[2]:
+        if not token["tag"]:
             continue
-        tag, closing = token[2].lower(), bool(token[1])
+        tag, closing = token["tag"].lower(), bool(token["close"])
         if skip_to:
             skip_to = "" if closing and tag == skip_to or tag == "body" else skip_to
             continue
         if tag in UNSEEN and not closing:
-            skip_to = "" if token[3].endswith("/") else tag
+            skip_to = "" if token["rest"].endswith("/") else tag
             continue
         if tag in INLINE:
             if tag == "br":
@@ -76,7 +79,7 @@ def page_blocks(page: str) -> list[Block]:
                 if not closing and stack[depth][0] not in _CLOSES_ITSELF:
                     break
         if not closing and tag not in _EMPTY:
-            names = _WORD.findall(" ".join(a or b or c for a, b, c in _NAMES.findall(token[3])).lower()) if token[3] else ()
+            names = _WORD.findall(" ".join(a or b or c for a, b, c in _NAMES.findall(token["rest"])).lower()) if token["rest"] else ()
             stack.append((tag, (tag, *("." + name for name in names))))
         path = tuple(name for _, names in stack for name in names)
     if not skip_to:
