@@ -3,6 +3,7 @@
 import os
 
 from tracelake.operators.cells import trace_cells
+from tracelake.plans.ingest import write_flows
 from tracelake.plans import trace_jobs
 from tracelake.plans.ingest import flows_of_cells, framed_items
 
@@ -18,9 +19,11 @@ def test_trace_pipeline_stays_in_the_jvm(spark, data_dir):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_search_filters_reach_the_scan(spark, data_dir):
+def test_search_filters_reach_the_scan(spark, data_dir, scratch):
     base = os.path.join(data_dir, "sf0.001")
-    df = trace_jobs.trace_search(spark, base)
+    write_flows(trace_jobs.flow_assembly(spark, base), f"{scratch}/flows")
+    df = trace_jobs.trace_search(spark, base, f"{scratch}/flows")
+    assert df.collect() == trace_jobs.trace_search(spark, base).collect()
     df.collect()
     plan = _plan(df)
     assert "PartitionFilters: [" in plan and "request_day" in plan

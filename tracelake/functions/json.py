@@ -32,15 +32,17 @@ def _col(c: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when `text` is exactly one JSON object, surrounding white space aside.
 
-    The text is parsed inside the array `[text,0]`: anything after the object
-    either breaks the array or changes its length or its last element.
+    The text is parsed inside an array that ends with a hash of the text, which
+    the text itself cannot hold: anything after the object either breaks the
+    array or changes its length or its last element.
     """
     t = _col(text)
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", STRICT_JSON)
+    seal = F.md5(t)
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit(',"'), seal, F.lit('"]')), "array<string>", STRICT_JSON)
     return F.coalesce(
         t.rlike(r"^[ \t\n\r]*\{")
         & (F.size(wrapped) == 2)
-        & (F.element_at(wrapped, 2) == F.lit("0")),
+        & (F.element_at(wrapped, 2) == seal),
         F.lit(False),
     )
 
@@ -54,12 +56,6 @@ def text_map(text: Column | str) -> Column:
     return F.from_json(_col(text), TEXT_MAP, STRICT_JSON)
 
 
-def object_map(text: Column | str) -> Column:
-    """`text_map` when the text is exactly one JSON object, otherwise null."""
-    t = _col(text)
-    return F.when(is_json_object(t), text_map(t))
-
-
 def parse_struct(text: Column | str, schema: str) -> Column:
     """Parses named members with a declared schema.
 

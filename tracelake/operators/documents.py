@@ -108,16 +108,18 @@ def doc_bulk_keyed(coll: DataFrame, rows: DataFrame, fields: list[FieldSpec], or
     return doc_upsert(coll, conform(latest, fields))
 
 
-def doc_append(coll: DataFrame, rows: DataFrame, fields: list[FieldSpec], identity: list[Column],
-               load_id: str = "") -> DataFrame:
+def doc_append(coll: DataFrame, rows: DataFrame, fields: list[FieldSpec], load_id: str = "") -> DataFrame:
     """Appends every row as its own document under a generated id.
 
-    The id is a hash of `load_id` and the row's `identity` columns (such as its
-    source file and row index), so equal rows stay separate and a rerun over
-    the same input generates the same ids.
+    The id is a hash of `load_id`, the row's columns and its number among equal
+    rows. Equal rows are interchangeable, so the ids are distinct and do not
+    depend on how the input is split into files.
     """
-    gen = F.sha2(F.concat_ws("\u0001", F.lit(load_id), *[c.cast("string") for c in identity]), 256)
-    return coll.unionByName(conform(rows.withColumn(ID, gen), fields))
+    columns = rows.columns
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    each = counted.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_nth"))
+    gen = F.sha2(F.to_json(F.struct(F.lit(load_id).alias("load"), F.col("_nth").alias("nth"), F.struct(*columns).alias("row"))), 256)
+    return coll.unionByName(conform(each.withColumn(ID, gen).drop("_nth"), fields))
 
 
 def doc_bulk_numbered(coll: DataFrame, rows: DataFrame, fields: list[FieldSpec], order: list[str],

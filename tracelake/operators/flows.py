@@ -11,6 +11,8 @@ the number of distinct qualifiers of a flow, not by its number of lines.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +83,7 @@ def with_request_day(flows: DataFrame) -> DataFrame:
 def _day_bound(text: str | None) -> int | None:
     """yyyyMMdd of the date a bound starts with, when it starts with one."""
     import datetime as _dt
-    if not text or len(text) < 10:
+    if not text or not re.match(_DATE_PREFIX, text):
         return None
     try:
         return int(_dt.date.fromisoformat(text[:10]).strftime("%Y%m%d"))
@@ -183,12 +185,10 @@ def flow_order(flows: DataFrame) -> DataFrame:
 def dense_positions(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
     """Numbers rows 1..n in the total order `order_by`, without a global window.
 
-    Rows are range-partitioned on the order, numbered inside each partition, and
+    Rows are range-partitioned and sorted once, numbered where they lie, and
     shifted by the sizes of the partitions before them. Range bounds come from
-    sampling, so the partitioned rows are checkpointed (to the session's
-    checkpoint folder) before being read twice: numbers and partition sizes
-    then come from the same partitioning. Only one count per partition is
-    broadcast.
+    sampling, so the numbered rows are checkpointed (to the session's checkpoint
+    folder) before being read twice. Only one count per partition is broadcast.
     """
     from pyspark.sql import Window
 
@@ -196,18 +196,18 @@ def dense_positions(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
     spark = df.sparkSession
     shared_dir(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (df.repartitionByRange(parts, *order_by)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    local = ranged.withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # Such an id holds the partition above bit 33 and the row's place in it below.
+    placed = (df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+              .withColumn("_id_in_order", F.monotonically_increasing_id()).checkpoint(eager=True))
+    part, row = F.shiftright("_id_in_order", 33), F.col("_id_in_order").bitwiseAND(F.lit((1 << 33) - 1))
+    placed = placed.withColumns({"_part": part, "_row": row})
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a global window over it is small.
-    offsets = sizes.withColumn(
-        "_start", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_part", "_start")), "_part")
-            .withColumn(name, (F.col("_start") + F.col("_row")).cast("bigint"))
-            .drop("_part", "_row", "_start"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_start") + F.col("_row") + 1).cast("bigint"))
+            .drop("_part", "_row", "_start", "_id_in_order"))
 
 
 def trace_search(flows: DataFrame, connector: str | None = None, uuid: str | None = None,
@@ -294,8 +294,9 @@ def search_batch(flows: DataFrame, queries: DataFrame, minutes: int = LOOKBACK_M
     span = f.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     lo_all = F.lit(span.lo) if span.lo is not None else F.lit(None).cast("date")
     hi_all = F.lit(span.hi) if span.hi is not None else F.lit(None).cast("date")
-    start = F.coalesce(_day_of(F.col("q_lower")), lo_all)
-    stop = F.coalesce(_day_of(F.col("q_upper")), hi_all)
+    # Clipped to the days that have flows, however wide the search.
+    start = F.greatest(_day_of(F.col("q_lower")), lo_all)
+    stop = F.least(_day_of(F.col("q_upper")), hi_all)
     days = F.when(start.isNotNull() & stop.isNotNull() & (start <= stop), F.sequence(start, stop))
     q_days = q.select("*", F.explode(F.coalesce(days, F.array().cast("array<date>"))).alias("day"))
 

@@ -1,13 +1,14 @@
 """Text search over collections: analysis, term and match filters, BM25 ranking.
 
 Documents and queries share one analyser (`functions.text.tokenize`). Ranking
-explodes only the tokens that are query terms before any shuffle, so the data
-moved is proportional to query-term occurrences, not to the text. Term
-statistics have one row per query term and are the only table broadcast.
+counts the query terms inside each document's row; only their document
+frequencies are gathered, as one row.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,29 +61,27 @@ def doc_range(coll: DataFrame, field: str, gt=None, lt=None) -> DataFrame:
 
 
 def bm25_scores(coll: DataFrame, field: str, terms: list[str], keep: list[str] | None = None,
-                k1: float = K1, b: float = B) -> DataFrame:
+                k1: float = K1, b: float = B, where: Column | None = None) -> DataFrame:
     """BM25 score of every document holding at least one query term.
 
     idf(t) = ln(1 + (N - n + 0.5) / (n + 0.5)); N, avgdl over all documents,
     null text counting 0 tokens. Returns `_id`, `score` and the `keep` columns.
+    `where` selects documents without changing these statistics. Terms are counted
+    within each row, so nothing but one row of statistics is shuffled.
     """
-    keep = keep or []
-    spark = coll.sparkSession
-    query = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    docs = coll.select(ID, *keep, tokenize(F.col(field)).alias("_tok"))
-    sized = docs.select(ID, *keep, F.size("_tok").alias("_dl"),
-                        F.filter("_tok", lambda t: F.array_contains(query, t)).alias("_hits"))
-    stats = sized.agg(F.count(F.lit(1)).alias("N"), F.avg("_dl").alias("avgdl")).first()
-    n_docs, avgdl = int(stats.N), float(stats.avgdl or 0.0)
-    occurrences = sized.select(ID, *keep, "_dl", F.explode("_hits").alias("term"))
-    tf = occurrences.groupBy(ID, *keep, "_dl", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df_t = tf.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    idf = df_t.select("term", F.log(F.lit(1.0) + (F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf"))
-    norm = F.lit(1 - b) + F.lit(b) * F.col("_dl") / F.lit(avgdl if avgdl > 0 else 1.0)
-    part = F.col("idf") * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + F.lit(k1) * norm)
-    # One row per query term: a bounded broadcast.
-    return (tf.join(F.broadcast(idf), "term")
-            .groupBy(ID, *keep).agg(F.sum(part).alias("score")))
+    terms = list(dict.fromkeys(terms))
+    tokens = coll.withColumn("_tok", tokenize(F.col(field)))
+    uses = lambda t: F.size(F.filter("_tok", lambda token: token == F.lit(t)))
+    sized = tokens.withColumn("_dl", F.size("_tok")).withColumn("_tf", F.array(*map(uses, terms)).cast("array<int>"))
+    stats = sized.agg(F.count(F.lit(1)), F.avg("_dl"), *[F.count_if(F.get("_tf", F.lit(i)) > 0) for i in range(len(terms))]).first()
+    n_docs, avgdl, with_term = stats[0], stats[1] or 1.0, stats[2:]
+    norm = F.lit(1 - b) + F.lit(b) * F.col("_dl") / F.lit(avgdl)
+    score = F.lit(0.0)
+    for i, n in enumerate(with_term):
+        tf = F.get("_tf", F.lit(i))
+        score = score + F.lit(math.log(1 + (n_docs - n + 0.5) / (n + 0.5))) * tf * F.lit(k1 + 1) / (tf + F.lit(k1) * norm)
+    hits = sized.filter(F.exists("_tf", lambda tf: tf > 0))
+    return (hits if where is None else hits.filter(where)).select(ID, *(keep or []), score.alias("score"))
 
 
 def top_hits(scored: DataFrame, size: int, order: list[Column]) -> DataFrame:
@@ -91,10 +90,10 @@ def top_hits(scored: DataFrame, size: int, order: list[Column]) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def doc_search(coll: DataFrame, field: str, terms: list[str], size: int = 10) -> DataFrame:
-    """The `size` most relevant documents by BM25, ties by ascending `_id`."""
-    scored = bm25_scores(coll, field, terms).withColumn("_key", F.round("score", 9))
-    return top_hits(scored, size, [F.col("_key").desc(), F.col(ID).asc()]).select(ID, "score", "rank")
+def doc_search(coll: DataFrame, field: str, terms: list[str], size: int = 10, where: Column | None = None) -> DataFrame:
+    """The `size` most relevant documents by BM25, of those that meet `where`; ties by ascending `_id`."""
+    scored = bm25_scores(coll, field, terms, where=where)
+    return top_hits(scored, size, [F.col("score").desc(), F.col(ID).asc()]).select(ID, "score", "rank")
 
 
 def doc_search_all(collections: dict[str, DataFrame], field: str, terms: list[str], size: int = 10,
@@ -110,5 +109,5 @@ def doc_search_all(collections: dict[str, DataFrame], field: str, terms: list[st
         selected = [ID, *[v.alias(k) for k, v in cols.items()]] + ([] if field in keep else [field])
         one = bm25_scores(coll.select(*selected), field, terms, keep=keep).withColumn("_index", F.lit(name))
         scored = one if scored is None else scored.unionByName(one)
-    order = [F.round("score", 9).desc(), F.col("_index").asc()] + [F.col(c).asc_nulls_first() for c in (tie_break or [])]
+    order = [F.col("score").desc(), F.col("_index").asc()] + [F.col(c).asc_nulls_first() for c in (tie_break or [])]
     return scored.orderBy(*order).limit(size)

@@ -101,8 +101,7 @@ def news_index_load(spark: SparkSession, base: str) -> DataFrame:
     root = run_dir(spark, "news")
     coll = docs.doc_create(spark, os.path.join(root, "v0"), NEWS_FIELDS)
     rows = spark.read.parquet(os.path.join(base, "news_items.parquet"))
-    identity = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    return _write(docs.doc_append(coll, rows, NEWS_FIELDS, identity, load_id="news_items"),
+    return _write(docs.doc_append(coll, rows, NEWS_FIELDS, load_id="news_items"),
                   os.path.join(root, "v1"))
 
 
@@ -118,7 +117,8 @@ def contact_bulk_load(spark: SparkSession, base: str) -> DataFrame:
 def exchange_doc_load(spark: SparkSession, base: str) -> DataFrame:
     """Loads exchange documents as variants; rejects and counts those that do not parse.
 
-    The shapes of all fields are inferred across documents and stored beside.
+    The ids and number of rejected documents, and the shapes of all fields, are
+    stored beside the collection.
     """
     root = run_dir(spark, "exchanges")
     raw = read_table(spark, base, "exchange_docs")
@@ -127,6 +127,8 @@ def exchange_doc_load(spark: SparkSession, base: str) -> DataFrame:
     loaded = _write(parsed.filter(F.col("body").isNotNull()), os.path.join(root, "v1"))
     parsed.filter(F.col("body").isNull()).select("_id").write.mode("overwrite").parquet(
         os.path.join(root, "rejected"))
+    raw_counts = parsed.agg(F.count("body").alias("loaded"), F.count_if(F.col("body").isNull()).alias("rejected"))
+    raw_counts.write.mode("overwrite").parquet(os.path.join(root, "counts"))
     loaded.agg(F.schema_of_variant_agg("body").alias("shape")).write.mode("overwrite").parquet(
         os.path.join(root, "shape"))
     return loaded

@@ -7,8 +7,6 @@ outputs, so they are persisted for the two writes and released afterwards.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,18 +70,17 @@ def flows_of_cells(cells: DataFrame) -> DataFrame:
 def write_flows(flows: DataFrame, path: str) -> None:
     """Writes flows partitioned by request day, sorted by the search columns.
 
+    Rows of a day go to few tasks of bounded size, and the day leads the sort, as
+    the writer would otherwise sort again by the day alone.
     The day partition lets text time bounds prune partitions; sorting inside
     files by connector, uuid and mobile gives Parquet row-group statistics that
     skip row groups for equality searches.
     """
-    (with_request_day(flows).sortWithinPartitions("connector", "uuid", "mobile")
+    (with_request_day(flows).hint("rebalance", REQUEST_DAY)
+     .sortWithinPartitions(REQUEST_DAY, "connector", "uuid", "mobile")
      .write.mode("overwrite").partitionBy(REQUEST_DAY).parquet(path))
 
 
 def read_flows(spark: SparkSession, path: str) -> DataFrame:
     """Reads a stored flows table, keeping its `request_day` partition column."""
     return spark.read.parquet(path)
-
-
-def ingest_paths(root: str) -> dict[str, str]:
-    return {name: os.path.join(root, name) for name in ("cells", "rejects", "flows")}

@@ -44,7 +44,9 @@ def write_cell_batches(cells: DataFrame, store: str, buckets: int | None = None,
     buckets = buckets or FLOW_BUCKETS
     files = files or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = cells.withColumn(FLOW_BUCKET, flow_bucket(F.col("flow_no"), buckets))
-    (keyed.repartitionByRange(files, BATCH, FLOW_BUCKET).sortWithinPartitions(BATCH, FLOW_BUCKET)
+    # The last range column spreads the cells of a very frequent flow number.
+    record = F.xxhash64("topic", "partition", "offset")
+    (keyed.repartitionByRange(files, BATCH, FLOW_BUCKET, record).sortWithinPartitions(BATCH, FLOW_BUCKET)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH).parquet(store))
 
@@ -59,10 +61,20 @@ def _folder_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def table_buckets(spark: SparkSession, table: str, wanted: int) -> int:
+    """The flows table's bucket count, fixed when it is first asked for and stored beside the table."""
+    layout = f"{table.rstrip('/')}_layout"
+    if not _folder_exists(spark, layout):
+        spark.range(1).select(F.lit(wanted).alias("buckets")).write.parquet(layout)
+    return spark.read.parquet(layout).first().buckets
+
+
 def refresh_flows(spark: SparkSession, store: str, batch: DataFrame, table: str, staging: str,
                   buckets: int = FLOW_BUCKETS) -> str:
     """Merges the flows a batch of cells touched into the flows table at `table`.
 
+    `buckets` counts for a new table only; an existing one keeps its own count.
+
     `batch` must already be in the store. Touched flows are re-assembled from
     all their stored cells. Only the hash buckets holding touched flows are
     rebuilt: their untouched rows are kept, touched ones replaced, new ones
@@ -70,12 +82,15 @@ def refresh_flows(spark: SparkSession, store: str, batch: DataFrame, table: str,
     read is never overwritten) and then replace their own partitions of the
     table by dynamic partition overwrite; other buckets are not rewritten.
     """
+    buckets = table_buckets(spark, table, buckets)
     touched = batch.select("flow_no").distinct()
     # At most `buckets` values: the buckets to rebuild. The filter on them skips
     # store files of other buckets before the semi join on flow numbers.
     hit = [r[0] for r in touched.select(flow_bucket(F.col("flow_no"), buckets)).distinct().collect()]
-    cells = (read_store(spark, store).filter(F.col(FLOW_BUCKET).isin(*hit))
-             .join(touched, "flow_no", "left_semi"))
+    cells = read_store(spark, store)
+    if FLOW_BUCKET in cells.columns:  # cells written by a stream carry no bucket
+        cells = cells.filter(F.col(FLOW_BUCKET).isNull() | F.col(FLOW_BUCKET).isin(*hit))
+    cells = cells.join(touched, "flow_no", "left_semi")
     rebuilt = flows_of_cells(cells).select(*FLOW_COLUMNS).withColumn(FLOW_BUCKET, flow_bucket(F.col("flow_no"),
                                                                                              buckets))
     if not _folder_exists(spark, table):
@@ -100,15 +115,14 @@ CELLS_PER_FILE = 2_000_000
 
 
 def layout_for(batched: DataFrame, n: int) -> tuple[int, int]:
-    """(flow buckets, files per batch) sized by the data, at most the shuffle partitions.
+    """(flow buckets, files per batch) for a new store, in proportion to the data.
 
     About FLOWS_PER_BUCKET flows per bucket and CELLS_PER_FILE cells per file;
     one small aggregate over the cells gives the estimates.
     """
-    cap = int(batched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     est = batched.agg(F.count(F.lit(1)).alias("cells"), F.approx_count_distinct("flow_no").alias("flows")).first()
-    buckets = min(cap, max(1, -(-int(est.flows) // FLOWS_PER_BUCKET)))
-    files = min(cap, max(1, -(-int(est.cells) // (CELLS_PER_FILE * max(n, 1)))))
+    buckets = max(1, -(-int(est.flows) // FLOWS_PER_BUCKET))
+    files = max(1, -(-int(est.cells) // (CELLS_PER_FILE * max(n, 1))))
     return buckets, files
 
 
@@ -124,7 +138,7 @@ def apply_batches(spark: SparkSession, cells: DataFrame, root: str, n: int,
     batched = split_batches(cells, n).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sized_buckets, files = layout_for(batched, n)
-        buckets = buckets or sized_buckets
+        buckets = table_buckets(spark, table, buckets or sized_buckets)
         for i, b in enumerate(order if order is not None else range(n)):
             one = batched.filter(F.col(BATCH) == F.lit(b))
             write_cell_batches(one, store, buckets, files)

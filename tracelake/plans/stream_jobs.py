@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import run_dir
 from ..sources.records import record_stream as open_stream
 from ..streaming import ingest as st
-from .ingest import CELL_COLUMNS, REJECT_COLUMNS, read_cells, read_rejects
+from .ingest import CELL_COLUMNS, read_cells
 
 TRACE_TOPICS = ["app-gw-trace", "partner-gw-trace"]
 BINLOG_TOPICS = ["loan-db-binlog"]
@@ -41,10 +41,6 @@ def trace_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_cells(spark, cells, dedupe=True).select(*CELL_COLUMNS)
 
 
-def trace_stream_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return read_rejects(spark, os.path.join(root, "rejects")).select(*REJECT_COLUMNS)
-
-
 def record_stream(spark: SparkSession, base: str) -> DataFrame:
     """Every record of the two trace topics, as delivered by the stream."""
     root = run_dir(spark, "record-stream")

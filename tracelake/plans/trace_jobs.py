@@ -149,18 +149,24 @@ def _stored_flows(spark: SparkSession, base: str) -> DataFrame:
     return read_flows(spark, path)
 
 
+def _search_heads(spark: SparkSession, base: str) -> DataFrame:
+    """Flows with the searched columns alone, merged from the few cells that hold them."""
+    searched = (F.col("family") == "app") & F.col("qualifier").isin(*flowops.SEARCH_COLUMNS.values())
+    return flows_of_cells(_merge_cells(spark, base).filter(searched))
+
+
 def flow_filter_equal(spark: SparkSession, base: str) -> DataFrame:
-    return (flowops.flow_filter_equal(_stored_flows(spark, base), EQUAL_CONNECTOR, EQUAL_UUID, EQUAL_MOBILE)
+    return (flowops.flow_filter_equal(_search_heads(spark, base), EQUAL_CONNECTOR, EQUAL_UUID, EQUAL_MOBILE)
             .select("flow_no", "connector", "uuid", "mobile"))
 
 
 def flow_filter_time(spark: SparkSession, base: str) -> DataFrame:
-    return (flowops.flow_filter_time(_stored_flows(spark, base), TIME_MIN_DATE, TIME_MAX_DATE)
+    return (flowops.flow_filter_time(_search_heads(spark, base), TIME_MIN_DATE, TIME_MAX_DATE)
             .select("flow_no", "date_time"))
 
 
 def flow_filter_recent(spark: SparkSession, base: str) -> DataFrame:
-    return (flowops.flow_filter_recent(_stored_flows(spark, base), RECENT_NOW, RECENT_MAX_DATE)
+    return (flowops.flow_filter_recent(_search_heads(spark, base), RECENT_NOW, RECENT_MAX_DATE)
             .select("flow_no", "date_time"))
 
 
@@ -172,10 +178,17 @@ def flow_order(spark: SparkSession, base: str) -> DataFrame:
     return flowops.flow_order(_flows(spark, base))
 
 
-def trace_search(spark: SparkSession, base: str) -> DataFrame:
-    """Every loanApply call requested from 8 to 14 June 2024, in flow order."""
-    return flowops.trace_search(_stored_flows(spark, base), connector=SEARCH_CONNECTOR,
-                                min_date=SEARCH_MIN_DATE, max_date=SEARCH_MAX_DATE)
+def trace_search(spark: SparkSession, base: str, flows_path: str | None = None) -> DataFrame:
+    """Every loanApply call requested from 8 to 14 June 2024, in flow order.
+
+    It reads the stored flows at `flows_path` if given. Otherwise it finds the
+    flows by their searched cells first and merges all cells of those flows only.
+    """
+    search = {"connector": SEARCH_CONNECTOR, "min_date": SEARCH_MIN_DATE, "max_date": SEARCH_MAX_DATE}
+    if flows_path:
+        return flowops.trace_search(read_flows(spark, flows_path), **search)
+    chosen = flowops.trace_search(_search_heads(spark, base), **search).select("flow_no")
+    return flowops.trace_search(flows_of_cells(_merge_cells(spark, base).join(chosen, "flow_no", "left_semi")), **search)
 
 
 def result_to_json(spark: SparkSession, base: str) -> DataFrame:
@@ -200,7 +213,7 @@ def trace_queries(spark: SparkSession, base: str) -> DataFrame:
 
 def trace_search_batch(spark: SparkSession, base: str) -> DataFrame:
     """Every stored trace search request with the flows it selects."""
-    return flowops.search_batch(_stored_flows(spark, base).drop(flowops.REQUEST_DAY), trace_queries(spark, base))
+    return flowops.search_batch(_search_heads(spark, base), trace_queries(spark, base))
 
 
 ARRIVAL_BATCHES = 4

@@ -96,14 +96,6 @@ def batch_preview(stream: DataFrame, root: str, checkpoint: str, n: int = 10, tr
     return land_stream(stream, root, checkpoint, first_rows, trigger, available_now)
 
 
-def console_preview(stream: DataFrame, n: int = 10, trigger: str | None = TRIGGER) -> StreamingQuery:
-    """Prints the first `n` rows of each micro-batch to the console."""
-    writer = stream.writeStream.format("console").option("numRows", str(n)).option("truncate", "true")
-    if trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
 def read_landed(spark, root: str) -> DataFrame:
     """Reads what a landing stream wrote, with its `batch_id` column."""
     return spark.read.parquet(root)
