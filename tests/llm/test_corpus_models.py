@@ -33,7 +33,7 @@ def test_quality_without_labels_keeps_all(spark):
 
 def test_lattice_sums_all_segmentations():
     pieces = lattice.read_pieces(lattice.vocabulary_path())
-    hashes = {int(k): w for k, w in zip(pieces.keys, pieces.weights)}
+    hashes = {int(k): w for k, w in zip(pieces.keys, pieces.weights[:, 0])}
 
     def total(word):
         data = np.frombuffer(b" " + word, np.uint8)
@@ -45,8 +45,8 @@ def test_lattice_sums_all_segmentations():
         return math.log(reach[-1])
 
     words = [b"the", b"ranking", b"x", "né".encode(), b"zq0", b"internationalisation"]
-    assert np.allclose(lattice.word_scores(words, pieces), [total(w) for w in words])
-    uses = lattice.expected_uses(words, np.ones(len(words)), pieces)
+    assert np.allclose(lattice.word_scores(words, pieces)[:, 0], [total(w) for w in words])
+    uses = lattice.expected_uses(words, pieces)
     assert len(words) <= uses.sum() <= sum(len(w) + 1 for w in words)
 
 
@@ -65,6 +65,28 @@ def test_text_likelihoods(spark, monkeypatch):
         assert math.isclose(r["base_score"], base) and r["score"] < 0
 
 
+def test_likelihood_of_held_out_texts(spark, data_dir):
+    """The lattice predicts texts that it has not learnt from better than word frequencies do, language unseen."""
+    docs = read_documents(spark, os.path.join(data_dir, "sf0.01"))
+    found = lattice.text_likelihoods(docs, lattice.vocabulary_path()).join(docs.select("doc_id"), "doc_id")
+    held = found.filter(~lattice.in_training(F.col("doc_id"))).agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
+    assert held[2] > 100 and held[0] > held[1]
+
+
+def test_likelihood_does_not_read_the_language(spark, monkeypatch):
+    monkeypatch.setattr(lattice, "FREQUENT_WORDS", 3)
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([("the cat the dog", "en"), ("der hund", "de"), ("the dog", None)] * 9)]
+    copies = spark.createDataFrame(rows + [(i, rows[i % 3][1], "xx") for i in range(100, 160)], "doc_id long, text string, lang string")
+    copies = copies.filter((F.col("doc_id") < 100) | ~lattice.in_training(F.col("doc_id")))
+    scores = collections.defaultdict(set)
+    texts = {r["doc_id"]: r["text"] for r in copies.collect()}
+    for r in lattice.text_likelihoods(copies, lattice.vocabulary_path()).collect():
+        scores[texts[r["doc_id"]]].add(round(r["score"], 6))
+    assert len(texts) > 30 and [len(s) for s in scores.values()] == [1, 1, 1]
+    none = copies.filter("false")
+    assert lattice.text_likelihoods(none, lattice.vocabulary_path()).count() == 0
+
+
 def test_page_blocks():
     page = ("<!-- <p>no --><head><title>T</title></head><body class='x'><p>a&amp;b  <b>c</b>d<br>e<p><a href='>'>f</a>"
             "<script>if (a<b) {'</p>'}</script><ul><li>g<li>h</ul>tail &lt;")
