@@ -14,6 +14,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+#: Parts that the rows of one group of equal texts are dealt to.
+_GROUP_PARTS = 64
 
 
 def normalised(text: Column) -> Column:
@@ -99,8 +101,11 @@ def exact_duplicates(spark: SparkSession, path: str, digest=sha256_digest,
     single = hits.filter("of IS NULL").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
                                               F.lit(True).alias("kept"), "text_sha256")
     others = hits.filter("other_text IS NOT NULL")
-    strays = others.groupBy("of").agg(F.count("*").alias("strays"))
-    equal = (hits.filter("of IS NOT NULL AND other_text IS NULL").join(strays, "of", "left")
+    # Only digests that collide have strays, so repeating those rows is cheap and spreads a large group over tasks.
+    strays = (others.groupBy("of").agg(F.count("*").alias("strays"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_GROUP_PARTS - 1)))))
+    equal = (hits.filter("of IS NOT NULL AND other_text IS NULL")
+             .withColumn("part", F.pmod(F.xxhash64("at"), F.lit(_GROUP_PARTS)).cast("int")).join(strays, ["of", "part"], "left")
              .select("doc_id", "keep_id", (F.col("copies") - F.coalesce("strays", F.lit(0))).alias("group_size"),
                      F.col("first").alias("kept"), "text_sha256"))
     groups = others.groupBy("other_text").agg(
