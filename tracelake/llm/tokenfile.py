@@ -18,63 +18,75 @@ from .textblock import WHITE_SPACE, byte_set, span_hashes, text_blocks
 
 SHARD_BYTES = 8 << 20
 END_ID = 0
-#: Distinct pieces handed to the tokenizer as one text.
-_JOINED = 20
+#: A worker forgets the pieces it has encoded once they have more ids than this.
+_KEPT_IDS = 4 << 20
 #: Symbols fit 16 bits, so a shard has this many ids and rules together at most.
 SYMBOLS = 1 << 16
 #: First bytes of characters that may be white space outside ASCII.
 _MAYBE_SPACE = byte_set((0xC2, 0xC2), (0xE1, 0xE3)) | WHITE_SPACE
-
-
-def encode_texts(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+_WORD = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
+_PUNCTUATION = byte_set((0x21, 0x7E)) & ~_WORD
+
+
+class PieceIds:
+    """Ids of pieces encoded before, by the hash of the piece; a Python worker keeps them from shard to shard."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begin, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def places(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the pieces data[start:end] with these distinct, ascending hashes stand; new ones are encoded first."""
+        if len(self.ids) > _KEPT_IDS:
+            self._clear()
+        at = np.searchsorted(self.keys, hashes)
+        new = np.ones(len(hashes), bool)
+        new[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] != hashes[at < len(self.keys)]
+        raw = data.tobytes()
+        pieces = [raw[a:b].decode("utf-8") for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+        codes = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        length = np.fromiter(map(len, codes), np.int64, len(codes))
+        begin = len(self.ids) + np.cumsum(length) - length
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(code.ids for code in codes), np.uint32)])
+        self.keys = np.insert(self.keys, at[new], hashes[new])
+        self.begin, self.length = np.insert(self.begin, at[new], begin), np.insert(self.length, at[new], length)
+        return at + np.cumsum(new) - new
+
+
+@lru_cache(maxsize=1)
+def piece_ids(tokenizer_file: str) -> PieceIds:
+    """Strings of special tokens are ordinary text."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    return PieceIds(tokenizer)
+
+
+def encode_texts(known: PieceIds, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(ids, ids per text) of whole texts by a byte-level tokenizer.
 
     Such a tokenizer never joins a white space character that precedes a word to
-    what stands before it, so texts are cut there and each distinct piece is
-    encoded once. Strings of special tokens are ordinary text.
+    what stands before it, nor punctuation to a letter or digit before it, so
+    texts are cut there and each distinct piece is encoded once.
     """
     if not len(data):
         return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
     cut = np.zeros(len(data), bool)
     cut[:-1] = WHITE_SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
     # The last character of a text may not look at the next text.
-    ends = offsets[1:][offsets[1:] > offsets[:-1]] - 1
-    cut[ends] = False
+    cut[offsets[1:][offsets[1:] > offsets[:-1]] - 1] = False
+    cut[1:] |= _WORD[data[:-1]] & _PUNCTUATION[data[1:]]
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(cut)
     ends = np.r_[starts[1:], len(data)]
-    _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    flat, length = _encode_pieces(tokenizer, data, starts[first], ends[first])
-    counts = length[which]
-    ids = flat[_ranges((np.cumsum(length) - length)[which], counts)]
+    hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    at = known.places(data, hashes, starts[first], ends[first])[which]
+    counts = known.length[at]
     before = np.r_[0, np.cumsum(counts)]
-    return ids, np.diff(before[np.searchsorted(starts, offsets)])
-
-
-def _encode_pieces(tokenizer: Tokenizer, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """(ids, ids per piece). Pieces that begin with white space are encoded many at a time, as in a text."""
-    spaced = WHITE_SPACE[data[starts]]
-    order = np.r_[np.flatnonzero(~spaced), np.flatnonzero(spaced)]
-    alone = int((~spaced).sum())
-    raw = data.tobytes()
-    pieces = [raw[a:b] for a, b in zip(starts[order].tolist(), ends[order].tolist())]
-    texts = pieces[:alone] + [b"".join(pieces[i:i + _JOINED]) for i in range(alone, len(pieces), _JOINED)]
-    codes = tokenizer.encode_batch_fast([t.decode("utf-8") for t in texts], add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(e.ids for e in codes), np.uint32)
-    id_ends = np.cumsum(_id_bytes(tokenizer)[ids])
-    bounds = np.r_[0, np.searchsorted(id_ends, np.cumsum((ends - starts)[order])) + 1]
-    length, begin = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
-    length[order], begin[order] = np.diff(bounds), bounds[:-1]
-    return ids[_ranges(begin, length)], length
-
-
-@lru_cache(maxsize=2)
-def _id_bytes(tokenizer: Tokenizer) -> np.ndarray:
-    """Number of text bytes that each id of a byte-level vocabulary stands for."""
-    size = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for piece, i in tokenizer.get_vocab().items():
-        size[i] = len(piece)  # the vocabulary spells each byte as one character
-    return size
+    return known.ids[_ranges(known.begin[at], counts)], np.diff(before[np.searchsorted(starts, offsets)])
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -111,9 +123,7 @@ def compress(ids: np.ndarray, base: int, rounds: int = 6, least_uses: int = 16)
         if not len(often):
             break
         chosen = ordered[first[often]]
-        by_value = np.argsort(chosen)
-        at = np.minimum(np.searchsorted(chosen[by_value], pairs), len(chosen) - 1)
-        rank = np.where(chosen[by_value][at] == pairs, by_value[at], len(chosen)).astype(np.int32)
+        rank = _ranks(symbols, chosen)
         take = rank < len(chosen)
         take[1:] &= rank[1:] < rank[:-1]
         take[:-1] &= rank[:-1] <= rank[1:]
@@ -129,6 +139,18 @@ def compress(ids: np.ndarray, base: int, rounds: int = 6, least_uses: int = 16)
     return Grammar(base, rules, lengths, symbols)
 
 
+def _ranks(symbols: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each pair of neighbours its place in `chosen`, or len(chosen)."""
+    rows, columns = np.zeros(SYMBOLS, np.int32), np.zeros(SYMBOLS, np.int32)
+    left, right = chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)
+    for places, values in ((rows, left), (columns, right)):
+        distinct = np.unique(values)
+        places[distinct] = np.arange(1, len(distinct) + 1)
+    table = np.full((rows.max() + 1, columns.max() + 1), len(chosen), np.int32)
+    table[rows[left], columns[right]] = np.arange(len(chosen))
+    return table.ravel()[rows[symbols[:-1]] * np.int32(table.shape[1]) + columns[symbols[1:]]]
+
+
 def decode(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
     """Ids start to stop of the sequence; only the symbols that hold them are expanded."""
     size = np.r_[np.ones(grammar.base, np.int64), grammar.lengths]
@@ -138,13 +160,18 @@ def decode(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndar
         return np.zeros(0, np.uint32)
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = int(ends[low - 1]) if low else 0
-    ids = grammar.symbols[low:high].astype(np.int64)
+    symbols = grammar.symbols[low:high]
+    used = np.zeros(len(size), bool)
+    used[symbols] = True
+    ids = np.flatnonzero(used)
+    begin = np.cumsum(used * size) - size
     while (pair := ids >= grammar.base).any():
         wide = np.repeat(ids, 1 + pair)
         left = (np.cumsum(1 + pair) - 1 - pair)[pair]
         wide[left], wide[left + 1] = grammar.rules[ids[pair] - grammar.base].T
         ids = wide
-    return ids[start - skipped:stop - skipped].astype(np.uint32)
+    ids = ids.astype(np.uint32)[_ranges(begin[symbols], size[symbols])]
+    return ids[start - skipped:stop - skipped]
 
 
 _SHARD = ("part int, shard int, doc_ids array<long>, n_tokens array<long>, base int, "
@@ -164,11 +191,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     placed = docs.select("doc_id", "text").repartitionByRange(order[0]).sortWithinPartitions(*order)
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        base = max(tokenizer.get_vocab_size(), END_ID + 1)
+        known = piece_ids(tokenizer_file)
+        base = max(known.tokenizer.get_vocab_size(), END_ID + 1)
         for shard, (rows, data, offsets) in enumerate(text_blocks(batches, block_bytes=SHARD_BYTES)):
-            ids, counts = encode_texts(tokenizer, data, offsets)
+            ids, counts = encode_texts(known, data, offsets)
             ids = np.insert(ids, np.cumsum(counts), END_ID)
             grammar = compress(ids, base)
             columns = [rows.column("doc_id").to_pylist(), (counts + 1).tolist(), base, grammar.rules.astype("<u2").tobytes(),
