@@ -37,7 +37,7 @@ _powers: list[np.ndarray] = [np.ones(1, _U64), np.ones(1, _U64)]
 def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i modulo 2**64 for i in 0..n, kept for the next block of the worker."""
     if len(_powers[0]) <= n:
-        size = max(n + 1, BLOCK_BYTES + 1)
+        size = (n // BLOCK_BYTES + 1) * BLOCK_BYTES + 1
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, _U64)
             steps[0] = 1

@@ -60,6 +60,7 @@ class PieceIds:
 @lru_cache(maxsize=1)
 def piece_ids(tokenizer_file: str) -> PieceIds:
     """Strings of special tokens are ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
     return PieceIds(tokenizer)
@@ -75,18 +76,24 @@ def encode_texts(known: PieceIds, data: np.ndarray, offsets: np.ndarray) -> tupl
     if not len(data):
         return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
     cut = np.zeros(len(data), bool)
-    cut[:-1] = WHITE_SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
+    cut[:-1] = WHITE_SPACE.take(data[:-1]) & ~_MAYBE_SPACE.take(data[1:])
     # The last character of a text may not look at the next text.
     cut[offsets[1:][offsets[1:] > offsets[:-1]] - 1] = False
-    cut[1:] |= _WORD[data[:-1]] & _PUNCTUATION[data[1:]]
+    cut[1:] |= _WORD.take(data[:-1]) & _PUNCTUATION.take(data[1:])
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(cut)
     ends = np.r_[starts[1:], len(data)]
-    hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    at = known.places(data, hashes, starts[first], ends[first])[which]
-    counts = known.length[at]
+    distinct = pa.array(span_hashes(data, starts, ends)).dictionary_encode()
+    hashes, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+    one = np.empty(len(hashes), np.int64)
+    one[which] = np.arange(len(which))
+    order = np.argsort(hashes)
+    at = np.empty(len(hashes), np.int64)
+    at[order] = known.places(data, hashes[order], starts[one[order]], ends[one[order]])
+    at = at.take(which)
+    counts = known.length.take(at)
     before = np.r_[0, np.cumsum(counts)]
-    return known.ids[_ranges(known.begin[at], counts)], np.diff(before[np.searchsorted(starts, offsets)])
+    return known.ids.take(_ranges(known.begin.take(at), counts)), np.diff(before[np.searchsorted(starts, offsets)])
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -148,7 +155,7 @@ def _ranks(symbols: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         places[distinct] = np.arange(1, len(distinct) + 1)
     table = np.full((rows.max() + 1, columns.max() + 1), len(chosen), np.int32)
     table[rows[left], columns[right]] = np.arange(len(chosen))
-    return table.ravel()[rows[symbols[:-1]] * np.int32(table.shape[1]) + columns[symbols[1:]]]
+    return table.take(rows.take(symbols[:-1]) * np.int32(table.shape[1]) + columns.take(symbols[1:]))
 
 
 def decode(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
