@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from .textblock import WHITE_SPACE, byte_set, span_hashes, text_blocks
+from .textblock import BLOCK_BYTES, WHITE_SPACE, byte_set, span_hashes, text_blocks
 
 SHARD_BYTES = 8 << 20
 END_ID = 0
@@ -83,7 +83,7 @@ def encode_texts(known: PieceIds, data: np.ndarray, offsets: np.ndarray) -> tupl
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(cut)
     ends = np.r_[starts[1:], len(data)]
-    distinct = pa.array(span_hashes(data, starts, ends)).dictionary_encode()
+    distinct = pa.array(_piece_hashes(data, starts, ends)).dictionary_encode()
     hashes, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
     one = np.empty(len(hashes), np.int64)
     one[which] = np.arange(len(which))
@@ -96,6 +96,13 @@ def encode_texts(known: PieceIds, data: np.ndarray, offsets: np.ndarray) -> tupl
     return known.ids.take(_ranges(known.begin.take(at), counts)), np.diff(before[np.searchsorted(starts, offsets)])
 
 
+def _piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash per piece; consecutive pieces of about BLOCK_BYTES are hashed at a time, to bound memory."""
+    blocks = np.unique(np.r_[np.searchsorted(starts, np.arange(0, len(data), BLOCK_BYTES)), len(starts)])
+    return np.concatenate([span_hashes(data[starts[a]:ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a])
+                           for a, b in zip(blocks, blocks[1:])])
+
+
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """starts[0], starts[0] + 1, ... for each start and count, one after the other."""
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
