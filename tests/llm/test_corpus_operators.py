@@ -45,7 +45,8 @@ def by_id(frame, *columns):
     return found
 
 
-def test_repeated_bytes_go_from_later_documents(spark, rows):
+def without_repeats(rows):
+    """n_bytes, n_removed, n_spans and kept_sha256 by doc_id, window by window."""
     seen, want = set(), {}
     for i, text, _ in sorted(rows, key=lambda r: r[0]):
         raw = (text or "").encode()
@@ -54,11 +55,33 @@ def test_repeated_bytes_go_from_later_documents(spark, rows):
         gone = {b for p in starts for b in range(p, p + 50)}
         kept = bytes(c for b, c in enumerate(raw) if b not in gone)
         want[i] = (len(raw), len(gone), len([b for b in gone if b - 1 not in gone]), hashlib.sha256(kept).hexdigest())
+    return want
+
+
+def test_repeated_bytes_go_from_later_documents(spark, rows):
+    want = without_repeats(rows)
     found = span_dedup.remove_repeats(documents(spark, rows))
     assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == want
     assert sum(w[1] for w in want.values()) > 1000
 
 
+def test_common_phrase_in_many_surroundings(spark):
+    """The texts around a common phrase do not all meet at one anchor, and repeats that hold the phrase are still found."""
+    rng = random.Random(4)
+    letters = lambda k: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=k))
+    texts = [f"{letters(35)} for the first time in the history of {letters(35)}" for _ in range(6000)]
+    texts += [letters(9) + text[rng.randint(0, 20):rng.randint(80, 105)] + letters(9) for text in texts[::40]]
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    docs = documents(spark, rows)
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])]
+    anchor, low, high = span_dedup.anchored_runs(data, offsets, 50, span_dedup.crowded_anchors(docs, 50))
+    contexts = collections.Counter(a for a, _ in {(a, data[b:c + 49].tobytes()) for a, b, c in zip(anchor, low, high)})
+    assert max(contexts.values()) < 4000
+    want = without_repeats(rows)
+    assert by_id(span_dedup.remove_repeats(docs), "n_bytes", "n_removed", "n_spans", "kept_sha256") == want
+    assert sum(w[1] > 0 for w in want.values()) >= 100
+
+
 def test_repeats_with_missing_and_equal_ids(spark):
     passage = "".join(chr(97 + i % 23) for i in range(70))
     docs = documents(spark, [(1, passage, None), (1, passage + "!", None), (None, passage, None), (None, None, None)])

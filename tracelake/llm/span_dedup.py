@@ -19,19 +19,25 @@ _GRAM = 20
 BUCKET_BYTES = 32 << 20
 _STEP = 1 << 21
 _SUFFIXES = 1 << 17
+#: One in this many contexts is counted, and an anchor with so many different counted ones is crowded. The suffixes
+#: of an anchor that is not crowded number about _SUFFIXES at most.
+_COUNTED, _CROWDED = 64, 32
 _LAST = np.iinfo(np.int64).max
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int,
+                  crowded: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, low, high): the windows that start at low to high - 1 share an anchor, the window's least gram.
 
-    A window is `window` bytes of one text. Its anchor depends on its bytes alone.
+    A window is `window` bytes of one text. Its anchor depends on its bytes alone. Where
+    the least gram is `crowded`, each window is a run of its own and its anchor is the whole window.
     """
     n, grams = len(data), window - _GRAM + 1
     if n < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     at = np.arange(n - _GRAM + 1)
-    hashes = span_hasher(data)(at, at + _GRAM)
+    hash_of = span_hasher(data)
+    hashes = hash_of(at, at + _GRAM)
     crossing = np.zeros(n + 1, np.int64)
     np.add.at(crossing, np.maximum(offsets[:-1], offsets[1:] - window + 1), 1)
     np.add.at(crossing, offsets[1:], -1)
@@ -50,7 +56,30 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[n
     low = np.flatnonzero(new)
     high = np.r_[low[1:], len(anchor)]
     good = inside[low]
-    return hashes[anchor[low[good]]], low[good], high[good]
+    anchor, low, high = hashes[anchor[low[good]]], low[good], high[good]
+    split = np.isin(anchor, crowded)
+    if not split.any():
+        return anchor, low, high
+    single = _ranges(low[split], (high - low)[split])
+    return (np.r_[anchor[~split], hash_of(single, single + window)], np.r_[low[~split], single],
+            np.r_[high[~split], single + 1])
+
+
+def crowded_anchors(docs: DataFrame, window: int) -> np.ndarray:
+    """Anchors that stand in so many different contexts that these should not meet in one task.
+
+    Contexts are counted by a sample of their hashes, so copies of one count once. At most
+    one anchor per _COUNTED * _CROWDED contexts is crowded, so they fit the driver.
+    """
+    def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in text_blocks(batches):
+            anchor, low, high = anchored_runs(data, offsets, window)
+            content = span_hashes(data, low, high + window - 1)
+            some = content % np.uint64(_COUNTED) == 0
+            yield pa.record_batch([pa.array(c[some].view(np.int64)) for c in (anchor, content)], ["anchor", "content"])
+
+    counted = docs.select("text").mapInArrow(of_batches, "anchor long, content long").distinct().groupBy("anchor").count()
+    return np.array([r[0] for r in counted.filter(F.col("count") >= _CROWDED).collect()], np.int64).view(np.uint64)
 
 
 def _by_group(group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +92,11 @@ def _lists(values: np.ndarray, first: np.ndarray, kind) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, kind))
 
 
-def _ask(buckets: int, window: int):
+def _ask(buckets: int, window: int, crowded: np.ndarray):
     """Per text and bucket, its distinct anchors. Of texts in one block that share one, the first asks for it."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            anchor, low, _ = anchored_runs(data, offsets, window)
+            anchor, low, _ = anchored_runs(data, offsets, window, crowded)
             text = np.searchsorted(offsets, low, "right") - 1
             order = np.lexsort((text, anchor))
             anchor, text = anchor[order], text[order]
@@ -119,11 +148,11 @@ _CONTEXT_TYPES = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int6
                   pa.list_(pa.int16()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
 
 
-def _contexts(buckets: int, window: int):
+def _contexts(buckets: int, window: int, crowded: np.ndarray):
     """The text around each shared anchor. A text that repeats one of an earlier doc_id in its block is settled here."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            anchor, low, high = anchored_runs(data, offsets, window)
+            anchor, low, high = anchored_runs(data, offsets, window, crowded)
             text = np.searchsorted(offsets, low, "right") - 1
             lists = rows.column("anchors")
             salt = lambda t: t.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -287,7 +316,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     a smaller doc_id. Every window picks one anchor by its content. Texts first
     exchange anchors, to learn which occur in other texts, then the text around
     the shared ones; there a suffix array gives the maximal repeats with all their
-    occurrences. Repeats within a block of texts are settled before each shuffle,
+    occurrences. An anchor with very many different surroundings, such as a common
+    phrase, is replaced by the whole windows, so its contexts spread over the tasks and
+    only windows that other texts have too are sent. Repeats within a block of texts are settled before each shuffle,
     so a passage that a third of all texts share does not meet in one task.
     Null is an empty text. Rows without a doc_id come after all others; rows with
     equal doc_ids do not remove each other's text. `kept` is binary, since a cut
@@ -296,10 +327,11 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     place = F.coalesce("doc_id", F.lit(int(_LAST)))
     rows = docs.select("doc_id", "text", place.alias("place"), F.xxhash64("doc_id", "text").alias("key"))
     buckets = max(1, -(-text_bytes(docs) // BUCKET_BYTES))
-    asked = rows.mapInArrow(_ask(buckets, window), "bucket int, known boolean, key long, anchors array<long>")
+    crowded = crowded_anchors(docs, window)
+    asked = rows.mapInArrow(_ask(buckets, window, crowded), "bucket int, known boolean, key long, anchors array<long>")
     shared = (asked.groupBy("bucket").applyInArrow(_shared_anchors, "key long, anchors array<long>")
               .groupBy("key").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
-    contexts = rows.join(shared, "key").mapInArrow(_contexts(buckets, window), _CONTEXT)
+    contexts = rows.join(shared, "key").mapInArrow(_contexts(buckets, window, crowded), _CONTEXT)
     spans = (contexts.groupBy("bucket").applyInArrow(_settle(window), "key long, spans array<int>")
              .groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     return rows.join(spans, "key", "left").mapInArrow(
