@@ -96,6 +96,20 @@ def test_page_blocks():
     assert page_blocks("") == [] and [b.text for b in page_blocks("plain <broken")] == ["plain"]
 
 
+def test_formulas_and_drawings_are_text():
+    page = ("<p>If <math><mi>x</mi><mo>=</mo><msup><mn>2</mn><mn>3</mn></msup></math> then<p>see "
+            "<svg><g><text>axis</text><text>label</text></g></svg> here<select><option>one<option>two</select>")
+    assert [b.text for b in page_blocks(page)] == ["If x=23 then", "see axis label here", "one", "two"]
+
+
+def test_head_ends_without_its_closing_tag():
+    head = "<!DOCTYPE html><html><head><meta charset=utf-8><title>T</title><noscript><img src=a>no</noscript><link href=b>"
+    for body in ("<article><p>a<p>b</article>", "\n<body><article><p>a<p>b</article>", "</head><body><article><p>a<p>b"):
+        blocks = page_blocks(head + body)
+        assert [b.text for b in blocks] == ["a", "b"] and "article" in blocks[0].path
+    assert [b.text for b in page_blocks(head + "a <b>b</b>")] == ["a b"]
+
+
 def test_main_text_of_new_layouts(spark, data_dir):
     pages = read_documents(spark, os.path.join(data_dir, "sf0.01"), "pages")
     known = [r["html"] for r in pages.orderBy("page_id").limit(160).collect()]

@@ -13,8 +13,16 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|title|textarea
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
-#: Elements whose content is no text of the page.
-UNSEEN = frozenset("head noscript template svg iframe object canvas select math".split())
+#: Elements whose content a browser does not show; it is no text of the page.
+UNSEEN = frozenset("noscript template iframe object canvas".split())
+#: What can stand in the head of a page. Anything else ends it, as its tags are optional.
+_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
+#: Formulas and drawings: their own elements lie within a line of text. The elements in _APART are words of their own.
+_DRAWN = frozenset(["math", "svg"])
+_APART = frozenset("text annotation annotation-xml desc mtr mtd".split())
+#: Elements of a page that end an unclosed formula or drawing, or stand in a part of it that holds markup.
+_PAGE = frozenset("article aside blockquote body center dd div dl dt footer form h1 h2 h3 h4 h5 h6 header hr li main menu "
+                  "nav ol p pre section table ul".split())
 #: Elements within a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -36,7 +44,8 @@ def page_blocks(page: str) -> list[Block]:
     path: tuple[str, ...] = ()
     parts: list[str] = []
     linked = links = 0
-    skip_to = ""
+    skip_to = drawn = ""
+    in_head = False
     at = 0
 
     def end_block() -> None:
@@ -53,6 +62,7 @@ def page_blocks(page: str) -> list[Block]:
             text = html.unescape(text) if "&" in text else text
             parts.append(text)
             linked += len(text) if links else 0
+            in_head = in_head and text.isspace()
         at = token.end()
         if not token["tag"]:
             continue
@@ -62,6 +72,20 @@ def page_blocks(page: str) -> list[Block]:
             continue
         if tag in UNSEEN and not closing:
             skip_to = "" if token["rest"].endswith("/") else tag
+            in_head = in_head and tag in _HEAD
+            continue
+        if tag == "head":
+            in_head = not closing
+            continue
+        if in_head and tag in _HEAD:
+            continue
+        in_head = False
+        if tag in _DRAWN:
+            drawn = "" if closing or token["rest"].endswith("/") else tag
+            continue
+        drawn = "" if tag in _PAGE else drawn
+        if drawn and tag not in INLINE:
+            parts.append(" " if tag in _APART else "")
             continue
         if tag in INLINE:
             if tag == "br":
