@@ -110,6 +110,16 @@ def test_head_ends_without_its_closing_tag():
     assert [b.text for b in page_blocks(head + "a <b>b</b>")] == ["a b"]
 
 
+def test_marked_pages_are_found_among_many_others(spark):
+    page = lambda i: f"<nav>menu {i}</nav><article><p>Long text, number {i}. It goes on.</article><footer>end</footer>"
+    plain = "<nav>menu</nav><div><p>Some text.</div>"
+    pages = lambda some: spark.createDataFrame([(i, None, page(i) if i in some else plain) for i in range(60)],
+                                               "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.main_texts(pages({7, 31}), sample_pages=2).collect()}
+    assert [found[i] for i in (7, 31)] == [f"Long text, number {i}. It goes on." for i in (7, 31)]
+    assert {r["text"] for r in main_text.main_texts(pages(())).collect()} == {"Some text."}
+
+
 def test_main_text_of_new_layouts(spark, data_dir):
     pages = read_documents(spark, os.path.join(data_dir, "sf0.01"), "pages")
     known = [r["html"] for r in pages.orderBy("page_id").limit(160).collect()]

@@ -161,6 +161,13 @@ class BlockLabeller:
         return labels
 
 
+class NameLabeller:
+    """Goes by names alone, where no page marks its main text: all text counts but that of elements named as something else."""
+
+    def is_main(self, pages: list[list[Block]]) -> list[np.ndarray]:
+        return [np.array([marked_label(b.path) != 0 for b in page], bool) for page in pages]
+
+
 def relaid(blocks: list[Block], labels: list[int], spare: list[Block], rng: np.random.Generator) -> tuple[list[Block], list[int]]:
     """The same page in another layout: other names for its containers, and more parts that are not main text.
 
@@ -195,7 +202,8 @@ def relaid(blocks: list[Block], labels: list[int], spare: list[Block], rng: np.r
     return [b for b, _ in laid], [label for _, label in laid]
 
 
-def fit_labeller(pages: list[str], steps: int = 250, together: int = 24, rate: float = 0.01, seed: int = 9) -> BlockLabeller:
+def fit_labeller(pages: list[str], steps: int = 250, together: int = 24, rate: float = 0.01,
+                 seed: int = 9) -> BlockLabeller | NameLabeller:
     """Learns from pages that mark their main text; in half of the steps' pages the layout is changed."""
     rng, model = np.random.default_rng(seed), BlockLabeller(seed=seed)
     known = []
@@ -204,7 +212,7 @@ def fit_labeller(pages: list[str], steps: int = 250, together: int = 24, rate: f
         if 1 in labels:
             known.append((blocks, [label or 0 for label in labels]))
     if not known:
-        return model
+        return NameLabeller()
     spare = [block for blocks, _ in known for block in blocks]
     first = {k: np.zeros_like(w) for k, w in model.weights.items()}
     second = {k: np.zeros_like(w) for k, w in model.weights.items()}
@@ -226,11 +234,13 @@ def main_texts(pages: DataFrame, sample_pages: int = 400) -> DataFrame:
 
     A page is cut into blocks at its tags. The labeller is fitted to at most
     `sample_pages` pages, chosen by a hash of the id, that mark their main text
-    with an element; it then labels every block of every page. Character
+    with an element; it then labels every block of every page. If none does, all
+    text is main text but that of elements named as something else. Character
     references are decoded and white space inside a block is one space; blocks
     of main text are joined by newlines. Null and empty pages have empty text.
     """
-    sample = (pages.filter("html IS NOT NULL").orderBy(F.xxhash64(F.lit(13), "page_id"), "page_id").limit(sample_pages)
+    marked = pages.filter(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
+    sample = (marked.orderBy(F.xxhash64(F.lit(13), "page_id"), "page_id").limit(sample_pages)
               .select("html").collect())
     model = fit_labeller([r[0] for r in sample])
 
