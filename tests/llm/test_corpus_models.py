@@ -24,6 +24,17 @@ def test_quality_on_held_out_labels(spark, data_dir):
     assert len(held) > 50 and right >= 0.95 * len(held)
 
 
+def test_quality_when_every_document_has_a_row_in_labels(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    docs, labels = read_documents(spark, base), read_documents(spark, base, "labels").select("doc_id", "quality")
+    unknown = docs.join(labels, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("int").alias("quality"))
+    for some, marks in ((docs, labels.unionByName(unknown)), (docs.join(labels, "doc_id", "left_semi"), labels)):
+        held = (quality.quality_scores(some, marks).filter(quality.held_out(F.col("doc_id")))
+                .join(labels, "doc_id").select("score", "quality").collect())
+        right = sum((r["score"] >= 0.3) == (r["quality"] == 1) for r in held)
+        assert len(held) > 50 and right >= 0.95 * len(held)
+
+
 def test_quality_without_labels_keeps_all(spark):
     docs = spark.createDataFrame([(1, None, 2.0), (None, "", 1.0), (1, "some words", None)], "doc_id long, text string, score double")
     none = spark.createDataFrame([], "doc_id long, quality int")

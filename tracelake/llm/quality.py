@@ -126,7 +126,8 @@ def train_quality(features: DataFrame, labels: DataFrame, sample_rows: int = 200
     """Learns from labels outside the held-out fold.
 
     Trusted positives are documents labelled 1. The class prior is the share of
-    label 1 among all labels used. At most `sample_rows` positives and as many
+    label 1 among all labels used. A document whose quality is null is unlabelled;
+    where every document has a label, those used stand in for unlabelled ones. At most `sample_rows` positives and as many
     unlabelled documents, chosen by a hash of the id, are sent to the driver to
     fit the small network. Without positive labels every text scores 1.
     """
@@ -135,7 +136,9 @@ def train_quality(features: DataFrame, labels: DataFrame, sample_rows: int = 200
     sampled = lambda rows: np.array([r[0] for r in rows.orderBy(F.xxhash64(F.lit(11), "doc_id")).limit(sample_rows)
                                      .select("features").collect()], float)
     positive = sampled(features.join(known.filter("quality = 1"), "doc_id", "left_semi"))
-    unlabelled = sampled(features.join(labels.select("doc_id"), "doc_id", "left_anti"))
+    unlabelled = sampled(features.join(labels.filter("quality IS NOT NULL"), "doc_id", "left_anti"))
+    if not len(unlabelled):
+        unlabelled = sampled(features.join(known, "doc_id", "left_semi"))
     return fit_quality(positive, unlabelled, prior or 0.0)
 
 
