@@ -17,7 +17,9 @@ from .lattice import in_training, text_likelihoods, vocabulary_path
 from .main_text import main_texts
 from .mixing import mixing_plan
 from .quality import held_out, quality_scores
+from .ranked_search import best_documents
 from .secrets import secret_spans, spans_text
+from .set_links import linked_documents
 from .simhash import near_duplicates
 from .span_dedup import remove_repeats
 from .tables import read_documents
@@ -94,3 +96,13 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     found = main_texts(read_documents(spark, base, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct word shingles of every document, and its group of documents that share most of theirs."""
+    return linked_documents(read_documents(spark, base))
+
+
+def benchmark_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match the text of each benchmark item best."""
+    return best_documents(read_documents(spark, base), read_documents(spark, base, "benchmark"))
