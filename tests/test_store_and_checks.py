@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracelake.functions.json import is_json_object
 from tracelake.functions.time import epoch_millis_text
 from tracelake.operators import changes, documents, flows, search
-from tracelake.plans import ingest, store
+from tracelake.plans import ingest
 
 
 def test_text_after_an_object_is_found(spark):
@@ -25,8 +25,8 @@ def test_string_elements_are_no_changed_rows(spark):
 
 
 def test_leading_zeros_of_epoch_text(spark):
-    rows = spark.createDataFrame([("0" * 30 + "1000",), ("-0",), ("9" * 25,)], "t string")
-    assert [r[0] for r in rows.select(epoch_millis_text("t", "HH:mm:ss")).collect()] == ["00:00:01", "00:00:00", ""]
+    rows = spark.createDataFrame([("0" * 30 + "1000",), ("-0",), ("9" * 25,), ("1000\n",)], "t string")
+    assert [r[0] for r in rows.select(epoch_millis_text("t", "HH:mm:ss")).collect()] == ["00:00:01", "00:00:00", "", ""]
 
 
 def some_flows(spark, n):
@@ -56,25 +56,6 @@ def test_written_flows_are_sorted(spark, scratch):
                 assert rows == sorted(rows)
 
 
-def cells(spark, low, high, batch):
-    rows = [("t", 0, i, dt.datetime(2024, 6, batch), "app_request", 0, 0, f"f{i}", "app", "req.connector", f"c{batch}", batch) for i in range(low, high)]
-    return spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, kind string, rank int, pos int, "
-                                       "flow_no string, family string, qualifier string, value string, batch_id int")
-
-
-def test_bucket_count_stays_with_the_table(spark, scratch):
-    """A later refresh that asks for another count, and cells without a bucket, still leave one row per flow."""
-    table = f"{scratch}/flows"
-    first, second = cells(spark, 0, 20, 1), cells(spark, 10, 60, 2)
-    first.write.partitionBy("batch_id").parquet(f"{scratch}/cells")
-    store.refresh_flows(spark, f"{scratch}/cells", first, table, f"{scratch}/s1", buckets=1)
-    second.write.mode("append").partitionBy("batch_id").parquet(f"{scratch}/cells")
-    store.refresh_flows(spark, f"{scratch}/cells", second, table, f"{scratch}/s2", buckets=4)
-    found = {r.flow_no: r.connector for r in spark.read.parquet(table).collect()}
-    assert spark.read.parquet(table).count() == 60
-    assert found == {f"f{i}": "c1" if i < 10 else "c2" for i in range(60)}
-
-
 def test_appended_ids_survive_other_splits(spark):
     fields = [documents.FieldSpec("title", "title", "string")]
     rows = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "title string")
@@ -83,6 +64,20 @@ def test_appended_ids_survive_other_splits(spark):
     assert ids(rows) == ids(rows.repartition(3)) and len(set(ids(rows))) == 4
 
 
+def test_appended_ids_tell_times_apart_in_any_zone(spark):
+    fields = [documents.FieldSpec("at", "at", "timestamp")]
+    rows = spark.sql("SELECT timestamp_micros(1717200000000000 + 100 * id) AS at FROM range(3)")
+    empty = documents.conform(rows.limit(0).withColumn("_id", F.lit("x")), fields)
+    ids = lambda: {r._id for r in documents.doc_append(empty, rows, fields).collect()}
+    utc = ids()
+    assert len(utc) == 3
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert ids() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_search_with_a_condition_keeps_the_statistics(spark):
     coll = spark.createDataFrame([("1", "red fox", 1), ("2", "red red", 2), ("3", None, 3)], "_id string, content string, n int")
     every = {r._id: r.score for r in search.doc_search(coll, "content", ["red"]).collect()}

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelake.operators.cells import trace_cells
-from tracelake.operators.flows import latest_cells
-from tracelake.plans.ingest import CELL_COLUMNS, CELL_KEY, framed_items, read_cells
-from tracelake.plans.store import apply_batches, read_store, split_batches, write_cell_batches
+from tracelake.operators.flows import FLOW_COLUMNS, latest_cells, trace_search
+from tracelake.plans import stream_jobs
+from tracelake.plans.ingest import CELL_COLUMNS, CELL_KEY, flows_of_cells, framed_items, read_cells
+from tracelake.plans.store import flow_store, merge_cells
 from tracelake.plans.trace_jobs import records as landed
 from tracelake.sources.records import ENVELOPE_SCHEMA, record_stream
 from tracelake.streaming.ingest import ingest_micro_batch, trace_ingest_stream
+from tracelake.streaming.live_search import live_trace_search, stored_search
 
 TOPICS = ["app-gw-trace", "partner-gw-trace"]
 
@@ -60,27 +62,46 @@ def test_stream_equals_batch_with_restart_and_replay(spark, base, scratch):
     assert _rows(read_cells(spark, cells, dedupe=True)) == _rows(batch)
 
 
-def test_cell_store_any_split_and_repeat(spark, base, scratch):
+def test_flow_store_in_any_split_order_and_size(spark, base, scratch):
+    """Batches arrive out of order and twice; small buckets make the store grow while it is filled."""
     cells = trace_cells(framed_items(landed(spark, base)))
-    expected = sorted(tuple(r) for r in latest_cells(cells).collect())
-    batched = split_batches(cells, 3)
-    store = os.path.join(scratch, "store")
-    for b in (2, 0, 1, 0):
-        write_cell_batches(batched.filter(F.col("batch_id") == b), store)
-    got = sorted(tuple(r) for r in latest_cells(read_store(spark, store)).collect())
-    assert got == expected
-
-
-def test_flow_refresh_equals_assembly(spark, base, scratch):
-    from tracelake.plans.ingest import flows_of_cells
-    cells = trace_cells(framed_items(landed(spark, base)))
-    cols = ["flow_no", "connector", "uuid", "mobile", "date_time", "app", "partner"]
-    expected = {r.flow_no: tuple(r) for r in flows_of_cells(cells).select(*cols).collect()}
-    # Batch 1 arrives twice; few buckets, so every refresh keeps untouched rows of the buckets it rewrites.
-    _, flows = apply_batches(spark, cells, scratch, 3, order=[1, 0, 2, 1], buckets=4)
-    got = spark.read.parquet(flows).select(*cols)
-    assert got.count() == got.select("flow_no").distinct().count()
-    assert {r.flow_no: tuple(r) for r in got.collect()} == expected
+    arriving = os.path.join(scratch, "arriving")
+    cells.withColumn("batch_id", F.pmod(F.xxhash64("offset"), F.lit(3)).cast("int")).write.partitionBy("batch_id").parquet(arriving)
+    store = flow_store(spark, os.path.join(scratch, "store"), rows_per_bucket=700)
+    for batch in (1, 0, 2, 1):
+        merge_cells(store, spark.read.parquet(arriving).filter(F.col("batch_id") == batch))
+    key = ["flow_no", "family", "qualifier", "value"]
+    assert sorted(map(tuple, store.read().select(*key).collect())) == sorted(map(tuple, latest_cells(cells).select(*key).collect()))
+    flows = {r.flow_no: tuple(r) for r in flows_of_cells(cells).select(*FLOW_COLUMNS).collect()}
+    found = store.read("flows").select(*FLOW_COLUMNS).collect()
+    assert len(found) == len(flows) and {r.flow_no: tuple(r) for r in found} == flows
+    assert len(store._buckets()) > 1 and len(os.listdir(os.path.join(scratch, "store"))) < 6
+    merge_cells(store, spark.read.parquet(arriving).limit(0))
+    assert store.read("flows").count() == len(flows)
+
+
+def test_live_search_is_right_after_every_micro_batch(spark, base, scratch):
+    """Each file is one micro-batch of a new run, so every answer also follows a restart."""
+    search = {"connector": "loanApply", "min_date": "2024-06-01 00:00:00"}
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "live")
+    os.makedirs(landing)
+    files = _split_landing(spark, base, os.path.join(scratch, "all"), 3)
+    for count, file in enumerate(files, 1):
+        os.link(file, os.path.join(landing, os.path.basename(file)))
+        query = live_trace_search(record_stream(spark, TOPICS, path=landing), root, search, available_now=True)
+        query.awaitTermination(300)
+        so_far = framed_items(spark.read.schema(ENVELOPE_SCHEMA).parquet(*files[:count]).filter(F.col("topic").isin(*TOPICS)))
+        want = {r.flow_no: r for r in trace_search(flows_of_cells(trace_cells(so_far)), **search).collect()}
+        assert {r.flow_no: r for r in stored_search(spark, root, search).collect()} == want
+        assert {r.flow_no: r for r in spark.read.parquet(os.path.join(root, "answers", f"batch_id={count - 1}")).collect()} == want
+    assert want and os.listdir(os.path.join(root, "cells")) == []
+
+
+def test_streams_read_their_own_table_only(spark, base, scratch):
+    """A table whose name begins like the one streamed is left alone."""
+    landed(spark, base).limit(40).coalesce(1).write.parquet(os.path.join(scratch, "log_records.parquet"))
+    landed(spark, base).write.parquet(os.path.join(scratch, "log_records.parquet.old"))
+    assert stream_jobs.record_stream(spark, scratch).count() == 40
 
 
 def test_cell_key_unique(spark, base):

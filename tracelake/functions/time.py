@@ -44,7 +44,7 @@ def epoch_millis_text(text: Column | str, pattern: str, tz: str = "UTC") -> Colu
     values are still read as milliseconds.
     """
     t = _col(text)
-    millis = F.when(t.rlike(r"^-?[0-9]+$"), F.regexp_replace(t, r"^(-?)0+(?=[0-9])", "$1").try_cast("bigint"))
+    millis = F.when(t.rlike(r"^-?[0-9]+\z"), F.regexp_replace(t, r"^(-?)0+(?=[0-9])", "$1").try_cast("bigint"))
     in_range = millis.between(F.lit(_MIN_MILLIS), F.lit(_MAX_MILLIS))
     wall = F.timestamp_add("MILLISECOND", millis, F.expr(_NTZ_EPOCH))
     if tz != "UTC":

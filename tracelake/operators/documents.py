@@ -113,12 +113,14 @@ def doc_append(coll: DataFrame, rows: DataFrame, fields: list[FieldSpec], load_i
 
     The id is a hash of `load_id`, the row's columns and its number among equal
     rows. Equal rows are interchangeable, so the ids are distinct and do not
-    depend on how the input is split into files.
+    depend on how the input is split into files or on the session's time zone.
     """
     columns = rows.columns
+    exact = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+             for f in rows.schema]
     counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     each = counted.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_nth"))
-    gen = F.sha2(F.to_json(F.struct(F.lit(load_id).alias("load"), F.col("_nth").alias("nth"), F.struct(*columns).alias("row"))), 256)
+    gen = F.sha2(F.to_json(F.struct(F.lit(load_id).alias("load"), F.col("_nth").alias("nth"), F.struct(*exact).alias("row"))), 256)
     return coll.unionByName(conform(each.withColumn(ID, gen).drop("_nth"), fields))
 
 
@@ -145,6 +147,31 @@ def doc_delete_ids(coll: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFram
     return coll.join(wanted, ID, "left_anti"), wanted.join(coll.select(ID), ID, "left_anti")
 
 
+def doc_set_fields(coll: DataFrame, ids: DataFrame, values: dict[str, Column | None]) -> tuple[DataFrame, DataFrame]:
+    """Sets or removes named fields of the documents with the given ids, and returns the ids that matched none.
+
+    None removes a field. A field that the collection lacks is added, null for all other documents.
+    """
+    wanted = ids.select(ID).filter(F.col(ID).isNotNull()).distinct()
+    found = coll.join(wanted.withColumn("_given", F.lit(True)), ID, "left")
+    now = lambda name: F.col(name) if name in coll.columns else F.lit(None)
+    new = {name: F.when(F.col("_given"), F.lit(None) if value is None else value).otherwise(now(name))
+           for name, value in values.items()}
+    return found.withColumns(new).drop("_given"), wanted.join(coll.select(ID), ID, "left_anti")
+
+
+def collection_delta(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The documents whose index differs between two versions of a collection, by `_id`.
+
+    `action` is index, with the whole new body, or delete, with null fields. Fields
+    compare exactly, null equal to null.
+    """
+    fields = F.struct(*[c for c in new.columns if c != ID])
+    both = old.select(ID, fields.alias("_old")).join(new.select(ID, fields.alias("_new")), ID, "full_outer")
+    action = F.when(F.col("_new").isNull(), "delete").otherwise("index")
+    return both.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(ID, action.alias("action"), "_new.*")
+
+
 def doc_delete_where(coll: DataFrame, predicate: Column) -> DataFrame:
     """Deletes documents for which `predicate` is true; null counts as not true."""
     return coll.filter(~F.coalesce(predicate, F.lit(False)))

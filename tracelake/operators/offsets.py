@@ -178,3 +178,26 @@ def starting_offsets_json(stored: DataFrame, records_earliest: DataFrame | None
         for r in records_earliest.select("topic", "partition").distinct().collect():
             out.setdefault(r.topic, {}).setdefault(str(r.partition), -2)
     return json.dumps(out, sort_keys=True)
+
+
+OFFSETS_PER_STRETCH = 1_000_000
+
+
+def missing_offsets(records: DataFrame, stretch: int = OFFSETS_PER_STRETCH) -> DataFrame:
+    """Every run [from_offset, until_offset) of offsets that no record of the topic partition has.
+
+    before_at and after_at are the times of the records around the run. A
+    partition is read in stretches of offsets, each in a task of its own; runs
+    between stretches are found from the first and last record of each.
+    """
+    at = F.struct("offset", "timestamp")
+    placed = records.select("topic", "partition", at.alias("here"), F.floor(F.col("offset") / stretch).alias("stretch"))
+    inside = placed.withColumn("before", F.lag("here").over(
+        Window.partitionBy("topic", "partition", "stretch").orderBy("here")))
+    ends = (placed.groupBy("topic", "partition", "stretch").agg(F.min("here").alias("here"), F.max("here").alias("last"))
+            .withColumn("before", F.lag("last").over(Window.partitionBy("topic", "partition").orderBy("stretch"))))
+    columns = ["topic", "partition", "before", "here"]
+    return (inside.select(*columns).unionByName(ends.select(*columns)).filter("here.offset > before.offset + 1")
+            .select("topic", "partition", (F.col("before.offset") + 1).alias("from_offset"),
+                    F.col("here.offset").alias("until_offset"), F.col("before.timestamp").alias("before_at"),
+                    F.col("here.timestamp").alias("after_at")))

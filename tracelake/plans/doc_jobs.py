@@ -53,6 +53,8 @@ SEARCH_QUERY = "hocea dea 瑊 紆"
 SEARCH_ALL_QUERY = "hocea 瑊"
 AGE_GT, AGE_LT = 30, 40
 ADULT_AGE = 18
+PLACEHOLDER_AGES = (0, -1, 999)
+NEWS_KEYWORD = "Credit"
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -267,6 +269,28 @@ def strip_emoji(spark: SparkSession, base: str) -> DataFrame:
 
 
 
+def collection_delta(spark: SparkSession, base: str) -> DataFrame:
+    """What a search server that holds the articles must index or delete after the whole change feed."""
+    return docs.collection_delta(full_article_collection(spark, base, with_flag=True), doc_change_replay(spark, base))
+
+
+def contact_age_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Removes placeholder ages from contacts and marks those documents; unknown ids are written beside the result."""
+    coll, root = contact_bulk_load(spark, base), run_dir(spark, "contacts-repair")
+    ids = coll.filter(F.col("age").isin(*PLACEHOLDER_AGES)).select("_id")
+    repaired, unknown = docs.doc_set_fields(coll, ids, {"age": None, "age_removed": F.lit(True)})
+    unknown.write.parquet(os.path.join(root, "unmatched"))
+    return _write(repaired, os.path.join(root, "v2"))
+
+
+def news_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most relevant news titles within one exact keyword."""
+    scored = search.bm25_scores(news_index_load(spark, base), "title", search.analyse(spark, SEARCH_ALL_QUERY),
+                                keep=["title", "link"], where=F.col("keyword") == NEWS_KEYWORD)
+    return search.top_hits(scored, 10, [F.col("score").desc(), F.col("title"), F.col("link")]).select(
+        "rank", "title", "link", "score")
+
+
 # Reference SQL (DuckDB, tables as views of the same names).
 STRIP_EMOJI_SQL = r"""
 SELECT seq,
@@ -302,3 +326,9 @@ SELECT CAST(row_number() OVER (ORDER BY file_name, line_no) AS VARCHAR) AS _id,
 DOC_DELETE_WHERE_SQL = f"SELECT * FROM ({CONTACT_BULK_LOAD_SQL}) WHERE NOT coalesce(age < 18, false)"
 
 DOC_RANGE_SQL = f"SELECT _id, name, age FROM ({CONTACT_BULK_LOAD_SQL}) WHERE age > 30 AND age < 40"
+
+CONTACT_AGE_REPAIR_SQL = f"""
+SELECT _id, name, mobile, CASE WHEN age NOT IN (0, -1, 999) THEN age END AS age,
+       CASE WHEN age IN (0, -1, 999) THEN true END AS age_removed
+FROM ({CONTACT_BULK_LOAD_SQL})
+"""

@@ -128,6 +128,12 @@ def offset_replay_job(spark: SparkSession, base: str) -> DataFrame:
                       os.path.join(root, "ranges"), os.path.join(root, "ledger"))
 
 
+def missing_offsets(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of records that never landed, in the trace topics and the change stream."""
+    logs = _logs(spark, base).filter(F.col("topic").isin(*TRACE_TOPICS))
+    return off.missing_offsets(logs.unionByName(_binlog(spark, base).filter(F.col("topic").isin(*BINLOG_TOPICS))))
+
+
 # Reference SQL (DuckDB, tables as views of the same names).
 _LATEST_COMMITS = """
 SELECT groupid, topic, partitions, "offset" AS committed FROM (
@@ -206,3 +212,14 @@ SELECT l.groupid, l.topic, l.partitions, l.committed, e.earliest, e.earliest - l
 FROM latest l JOIN ends e ON e.topic = l.topic AND e.partitions = l.partitions
 WHERE l.committed < e.earliest
 """
+
+MISSING_OFFSETS_SQL = """
+SELECT topic, "partition", before + 1 AS from_offset, "offset" AS until_offset, before_at, after_at FROM (
+  SELECT topic, "partition", "offset", "timestamp" AS after_at,
+         lag("offset") OVER w AS before, lag("timestamp") OVER w AS before_at
+  FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_records
+        WHERE topic IN ('app-gw-trace', 'partner-gw-trace')
+        UNION SELECT topic, "partition", "offset", "timestamp" FROM binlog_records WHERE topic = 'loan-db-binlog')
+  WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+WHERE "offset" > before + 1
+"""

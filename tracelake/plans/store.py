@@ -1,148 +1,39 @@
-"""The flow store: cells written batch by batch, and the flows table kept current.
+"""The flow store: every flow's latest cells with their write order, and the flows made of them.
 
-Cells land in one folder per batch (`batch_id=N`); rewriting a batch replaces
-that folder only, so a batch written twice changes nothing and other batches'
-cells survive. Readers take the latest write of every cell across all batches.
-
-The flows table is partitioned by a hash bucket of the flow number. Each
-refresh re-assembles the flows a batch touched from all their stored cells and
-rewrites only the buckets holding them, keeping their untouched rows; other
-buckets are not rewritten. No row is ever deleted.
+Cells arrive in batches, in any split and order. Merging a batch reads only the
+stored cells of the buckets it touches, never earlier batches, which can be
+deleted once merged. Each merge stores cells and flows together, so a search
+sees all flows as of one batch.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.flows import FLOW_COLUMNS
-from .ingest import flows_of_cells
-
-BATCH = "batch_id"
-
-
-FLOW_BUCKET = "flow_bucket"
-FLOW_BUCKETS = 256
-
-
-def flow_bucket(flow_no: Column, buckets: int = FLOW_BUCKETS) -> Column:
-    """The hash bucket of a flow number, the partition of the flows table."""
-    return F.pmod(F.xxhash64(flow_no), F.lit(buckets)).cast("int")
-
-
-def write_cell_batches(cells: DataFrame, store: str, buckets: int | None = None, files: int | None = None) -> None:
-    """Writes cells carrying a `batch_id`; each batch present replaces its own folder only.
-
-    Cells also carry their flow's hash bucket, and the cells are written
-    range-clustered by batch and bucket into `files` files (by default the
-    session's shuffle partitions; small micro-batches want fewer), so Parquet
-    statistics let a reader that wants some buckets skip the files of others.
-    """
-    buckets = buckets or FLOW_BUCKETS
-    files = files or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = cells.withColumn(FLOW_BUCKET, flow_bucket(F.col("flow_no"), buckets))
-    # The last range column spreads the cells of a very frequent flow number.
-    record = F.xxhash64("topic", "partition", "offset")
-    (keyed.repartitionByRange(files, BATCH, FLOW_BUCKET, record).sortWithinPartitions(BATCH, FLOW_BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(store))
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store)
-
-
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def table_buckets(spark: SparkSession, table: str, wanted: int) -> int:
-    """The flows table's bucket count, fixed when it is first asked for and stored beside the table."""
-    layout = f"{table.rstrip('/')}_layout"
-    if not _folder_exists(spark, layout):
-        spark.range(1).select(F.lit(wanted).alias("buckets")).write.parquet(layout)
-    return spark.read.parquet(layout).first().buckets
-
-
-def refresh_flows(spark: SparkSession, store: str, batch: DataFrame, table: str, staging: str,
-                  buckets: int = FLOW_BUCKETS) -> str:
-    """Merges the flows a batch of cells touched into the flows table at `table`.
-
-    `buckets` counts for a new table only; an existing one keeps its own count.
-
-    `batch` must already be in the store. Touched flows are re-assembled from
-    all their stored cells. Only the hash buckets holding touched flows are
-    rebuilt: their untouched rows are kept, touched ones replaced, new ones
-    inserted. The rebuilt buckets are written to `staging` first (a path being
-    read is never overwritten) and then replace their own partitions of the
-    table by dynamic partition overwrite; other buckets are not rewritten.
-    """
-    buckets = table_buckets(spark, table, buckets)
-    touched = batch.select("flow_no").distinct()
-    # At most `buckets` values: the buckets to rebuild. The filter on them skips
-    # store files of other buckets before the semi join on flow numbers.
-    hit = [r[0] for r in touched.select(flow_bucket(F.col("flow_no"), buckets)).distinct().collect()]
-    cells = read_store(spark, store)
-    if FLOW_BUCKET in cells.columns:  # cells written by a stream carry no bucket
-        cells = cells.filter(F.col(FLOW_BUCKET).isNull() | F.col(FLOW_BUCKET).isin(*hit))
-    cells = cells.join(touched, "flow_no", "left_semi")
-    rebuilt = flows_of_cells(cells).select(*FLOW_COLUMNS).withColumn(FLOW_BUCKET, flow_bucket(F.col("flow_no"),
-                                                                                             buckets))
-    if not _folder_exists(spark, table):
-        rebuilt.repartition(FLOW_BUCKET).write.partitionBy(FLOW_BUCKET).parquet(table)
-        return table
-    old = spark.read.parquet(table).filter(F.col(FLOW_BUCKET).isin(*hit))
-    nxt = old.join(touched, "flow_no", "left_anti").unionByName(rebuilt)
-    # One file per rebuilt bucket; the copy into the table keeps that layout.
-    nxt.repartition(FLOW_BUCKET).write.mode("overwrite").partitionBy(FLOW_BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(FLOW_BUCKET).parquet(table))
-    return table
-
+from ..operators.flows import CELL_KEY, REQUEST_DAY, assemble_flows, with_request_day, write_order
+from ..sources.keyed_table import ROWS_PER_BUCKET, KeyedTable
 
-def split_batches(cells: DataFrame, n: int) -> DataFrame:
-    """Assigns cells to `n` arrival batches by a hash of their record coordinates."""
-    return cells.withColumn(BATCH, F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(n)).cast("int"))
+WRITE = ["timestamp", "topic", "partition", "offset", "kind", "rank", "pos"]
 
 
-FLOWS_PER_BUCKET = 100_000
-CELLS_PER_FILE = 2_000_000
+def latest_writes(cells: DataFrame) -> DataFrame:
+    """The last write of every (flow_no, family, qualifier), with the record it came from."""
+    last = F.max_by(F.struct("value", *WRITE), write_order()).alias("last")
+    return cells.groupBy(*CELL_KEY).agg(last).select(*CELL_KEY, "last.*")
 
 
-def layout_for(batched: DataFrame, n: int) -> tuple[int, int]:
-    """(flow buckets, files per batch) for a new store, in proportion to the data.
+def _flows(cells: DataFrame) -> DataFrame:
+    """One row per flow with its request day, by which searches skip most of a bucket's file."""
+    return with_request_day(assemble_flows(cells))
 
-    About FLOWS_PER_BUCKET flows per bucket and CELLS_PER_FILE cells per file;
-    one small aggregate over the cells gives the estimates.
-    """
-    est = batched.agg(F.count(F.lit(1)).alias("cells"), F.approx_count_distinct("flow_no").alias("flows")).first()
-    buckets = max(1, -(-int(est.flows) // FLOWS_PER_BUCKET))
-    files = max(1, -(-int(est.cells) // (CELLS_PER_FILE * max(n, 1))))
-    return buckets, files
 
+def flow_store(spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET, flows: bool = True) -> KeyedTable:
+    """The store at `path`: latest cells as its rows and, unless `flows` is false, one row per flow in its view `flows`."""
+    views = {"flows": (_flows, [REQUEST_DAY, "uuid"])} if flows else {}
+    return KeyedTable(spark, path, ["flow_no"], views, rows_per_bucket)
 
-def apply_batches(spark: SparkSession, cells: DataFrame, root: str, n: int,
-                  order: list[int] | None = None, buckets: int | None = None) -> tuple[str, str]:
-    """Writes cells batch by batch and refreshes flows after each; returns (store, flows).
 
-    Without `buckets`, the bucket count (fixed for the run, as the table layout
-    needs) and the files per batch are sized by the data.
-    """
-    store, table = os.path.join(root, "cells"), os.path.join(root, "flows")
-    # Arrival batches are cut from one computation of the cells, not recomputed per batch.
-    batched = split_batches(cells, n).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sized_buckets, files = layout_for(batched, n)
-        buckets = table_buckets(spark, table, buckets or sized_buckets)
-        for i, b in enumerate(order if order is not None else range(n)):
-            one = batched.filter(F.col(BATCH) == F.lit(b))
-            write_cell_batches(one, store, buckets, files)
-            refresh_flows(spark, store, one, table, os.path.join(root, f"_staging_{i + 1}"), buckets)
-    finally:
-        batched.unpersist()
-    return store, table
+def merge_cells(store: KeyedTable, cells: DataFrame) -> None:
+    """Merges one stored batch of cells; an older write, or a batch merged before, changes nothing."""
+    store.merge(cells.select(*CELL_KEY, "value", *WRITE), latest_writes)

@@ -11,18 +11,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import run_dir
+from ..session import read_table, run_dir, stream_path
 from ..sources.records import record_stream as open_stream
 from ..streaming import ingest as st
+from ..streaming import live_search, mirror, offset_counts
 from .ingest import CELL_COLUMNS, read_cells
+from .mirror import DatabaseMirror
+from .offset_jobs import COUNT_GROUP, COUNT_TOPICS
 
 TRACE_TOPICS = ["app-gw-trace", "partner-gw-trace"]
 BINLOG_TOPICS = ["loan-db-binlog"]
+LIVE_SEARCH = {"uuid": "0123456789abcdef", "min_date": "2024-06-15 00:00:00"}
 
 
 def _landed(base: str, table: str) -> str:
-    """A glob naming the landed files of `table`: a file stream source needs a folder or a glob."""
-    return os.path.join(base, f"{table}.parquet*")
+    return stream_path(os.path.join(base, f"{table}.parquet"))
+
+
+def _trace_stream(spark: SparkSession, base: str) -> DataFrame:
+    return open_stream(spark, TRACE_TOPICS, path=_landed(base, "log_records"))
 
 
 def _run(query) -> None:
@@ -67,6 +74,32 @@ def batch_preview(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "preview"))
 
 
+def live_trace_search(spark: SparkSession, base: str) -> DataFrame:
+    """The calls of one device since 15 June 2024, answered from flows that the stream keeps current."""
+    root = run_dir(spark, "live-search")
+    _run(live_search.live_trace_search(_trace_stream(spark, base), root, LIVE_SEARCH))
+    answer = live_search.stored_search(spark, root, LIVE_SEARCH)
+    return answer if answer is not None else spark.createDataFrame([], "flow_no string, args map<string,string>, resp map<string,string>")
+
+
+def database_mirror(spark: SparkSession, base: str) -> DataFrame:
+    """Every row that the loan database's tables hold after all change events."""
+    root = run_dir(spark, "mirror")
+    stream = open_stream(spark, BINLOG_TOPICS, path=_landed(base, "binlog_records"))
+    _run(mirror.mirror_stream(stream, root))
+    rows = DatabaseMirror(spark, os.path.join(root, "tables")).rows()
+    return rows if rows is not None else spark.createDataFrame(
+        [], "database string, table_name string, id string, fields map<string,string>")
+
+
+def offset_count_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Records counted for group count-job from its stored offsets on, with the ledger they end at."""
+    root = run_dir(spark, "offset-counts")
+    commits = read_table(spark, base, "offset_ledger")
+    _run(offset_counts.offset_count_stream(_trace_stream(spark, base), commits, COUNT_GROUP, COUNT_TOPICS, root))
+    return offset_counts.current_ledger(spark, root).select("groupid", "topic", "partitions", "offset", "n")
+
+
 # Reference SQL (DuckDB, tables as views of the same names).
 RECORD_STREAM_SQL = """
 SELECT topic, "partition", "offset", "timestamp", key, value FROM log_records

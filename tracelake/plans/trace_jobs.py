@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cells as cellops
+from ..operators import devices
 from ..operators import flows as flowops
 from ..operators import logs
-from ..session import read_table, run_dir
+from ..session import drop_folder, read_table, run_dir
+from ..sources.keyed_table import KeyedTable
 from ..sources.records import read_records
 from .ingest import (CELL_COLUMNS, REJECT_COLUMNS, flows_of_cells, framed_items, ingest_batch, read_cells,
                      read_flows, read_rejects, write_flows)
+from .store import flow_store, merge_cells
 
 # Search parameters of the standing reports.
 SEARCH_CONNECTOR = "loanApply"
@@ -219,25 +221,48 @@ def trace_search_batch(spark: SparkSession, base: str) -> DataFrame:
 ARRIVAL_BATCHES = 4
 
 
+def _filled_store(spark: SparkSession, base: str, flows: bool = True) -> KeyedTable:
+    """A flow store into which all cells were merged in batches, the first of them twice."""
+    root = run_dir(spark, "flow-store")
+    arrival = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(ARRIVAL_BATCHES)).cast("int")
+    landing = os.path.join(root, "arriving")
+    _merge_cells(spark, base).withColumn("batch_id", arrival).write.partitionBy("batch_id").parquet(landing)
+    store = flow_store(spark, os.path.join(root, "store"), flows=flows)
+    arriving = spark.read.parquet(landing)
+    for batch in (*range(ARRIVAL_BATCHES), 0):
+        merge_cells(store, arriving.filter(F.col("batch_id") == batch))
+    drop_folder(spark, landing)
+    return store
+
+
+def flow_state_merge(spark: SparkSession, base: str) -> DataFrame:
+    """The latest cells of every flow with the record that wrote them, merged batch by batch."""
+    return _filled_store(spark, base).read().withColumnRenamed("timestamp", "written_at").select(
+        *flowops.CELL_KEY, "value", "written_at", "topic", "partition", "offset", "kind")
+
+
 def cell_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Writes the cells batch by batch (one batch twice) and reads the store by the latest write."""
-    from .store import layout_for, read_store, split_batches, write_cell_batches
-    store = os.path.join(run_dir(spark, "cell-store"), "cells")
-    batched = split_batches(_merge_cells(spark, base), ARRIVAL_BATCHES).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        buckets, files = layout_for(batched, ARRIVAL_BATCHES)
-        for b in (*range(ARRIVAL_BATCHES), 0):
-            write_cell_batches(batched.filter(F.col("batch_id") == F.lit(b)), store, buckets, files)
-    finally:
-        batched.unpersist()
-    return flowops.latest_cells(read_store(spark, store))
+    """Writes cells into the flow store batch by batch and reads its cells."""
+    return _filled_store(spark, base, flows=False).read().select(*flowops.CELL_KEY, "value")
 
 
 def flow_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Refreshes the flows table after each arriving cell batch; returns the final version."""
-    from .store import apply_batches
-    _, flows_path = apply_batches(spark, _merge_cells(spark, base), run_dir(spark, "flow-refresh"), ARRIVAL_BATCHES)
-    return spark.read.parquet(flows_path).select(*flowops.FLOW_COLUMNS)
+    """The stored flows, refreshed after each arriving batch of cells."""
+    return _filled_store(spark, base).read("flows").select(*flowops.FLOW_COLUMNS)
+
+
+def identity_links(spark: SparkSession, base: str) -> DataFrame:
+    """Devices and phones grouped by the app requests that hold both."""
+    items = framed_items(records(spark, base), dedupe=False)
+    return devices.identity_links(cellops.request_fields(items, ["req.uuid", "req.mobile"]))
+
+
+def device_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions of every device. Producer retries, which differ in their offset only, are one call."""
+    items = framed_items(records(spark, base), dedupe=False)
+    calls = cellops.request_fields(items, ["req.uuid", "req.connector"])
+    once = calls.select("topic", "timestamp", F.sha2("value", 256), "uuid", "connector").distinct()
+    return devices.device_sessions(once)
 
 
 # Reference SQL (DuckDB, tables as views of the same names) for the framing steps.

@@ -59,3 +59,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "tracelake", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling job wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stream_path(path: str) -> str:
+    """A glob that names exactly `path`: a file stream takes no single file, only a folder or a glob."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
