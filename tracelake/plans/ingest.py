@@ -12,20 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cells import trace_cells
 from ..operators.flows import REQUEST_DAY, assemble_flows, latest_cells, with_request_day
-from ..operators.logs import DEFAULT_RULES, TraceRules, frame_items, log_classify, log_filter, trace_rejects
+from ..operators.logs import DEFAULT_RULES, TraceRules, dedupe_records, frame_items, log_classify, log_filter, trace_rejects
 
 CELL_COLUMNS = ["topic", "partition", "offset", "kind", "flow_no", "family", "qualifier", "value"]
 CELL_KEY = ["topic", "partition", "offset", "kind", "qualifier"]
 REJECT_COLUMNS = ["topic", "partition", "offset", "kind", "reason"]
 
 
-def framed_items(records: DataFrame, rules: TraceRules = DEFAULT_RULES, dedupe: bool = True) -> DataFrame:
+PARSE_PARTITIONS = "tracelake.parse.partitions"
+
+
+def framed_items(records: DataFrame, rules: TraceRules = DEFAULT_RULES, dedupe: bool = True,
+                 parts: int | None = None) -> DataFrame:
     """Kept, de-duplicated, classified and framed items with their reject reason.
 
     With `dedupe=False` copies of a replayed record stay: the latest-write merge
     gives the same result either way, and skips a shuffle of all kept lines.
+    A table that landed in a few large row groups is read by as few tasks. The
+    caller can have its kept lines parsed in `parts` tasks, for which they are
+    shuffled; the session setting tracelake.parse.partitions gives the default.
     """
-    return frame_items(log_classify(log_filter(records, rules, dedupe), rules), rules)
+    parts = parts or int(records.sparkSession.conf.get(PARSE_PARTITIONS, "0"))
+    kept = log_filter(records, rules, dedupe and not parts)
+    if parts:
+        kept = kept.repartition(parts, "topic", "partition", "offset")
+        kept = dedupe_records(kept) if dedupe else kept
+    return frame_items(log_classify(kept, rules), rules)
 
 
 def ingest_batch(records: DataFrame, cells_path: str, rejects_path: str,

@@ -151,10 +151,21 @@ def _stored_flows(spark: SparkSession, base: str) -> DataFrame:
     return read_flows(spark, path)
 
 
-def _search_heads(spark: SparkSession, base: str) -> DataFrame:
+def _written(rows: DataFrame, job: str) -> DataFrame:
+    """The rows as a stored table, for jobs that read them more than once."""
+    path = run_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _heads(cells: DataFrame) -> DataFrame:
     """Flows with the searched columns alone, merged from the few cells that hold them."""
     searched = (F.col("family") == "app") & F.col("qualifier").isin(*flowops.SEARCH_COLUMNS.values())
-    return flows_of_cells(_merge_cells(spark, base).filter(searched))
+    return flows_of_cells(cells.filter(searched))
+
+
+def _search_heads(spark: SparkSession, base: str) -> DataFrame:
+    return _heads(_merge_cells(spark, base))
 
 
 def flow_filter_equal(spark: SparkSession, base: str) -> DataFrame:
@@ -183,14 +194,16 @@ def flow_order(spark: SparkSession, base: str) -> DataFrame:
 def trace_search(spark: SparkSession, base: str, flows_path: str | None = None) -> DataFrame:
     """Every loanApply call requested from 8 to 14 June 2024, in flow order.
 
-    It reads the stored flows at `flows_path` if given. Otherwise it finds the
-    flows by their searched cells first and merges all cells of those flows only.
+    It reads the stored flows at `flows_path` if given. Otherwise it writes the
+    cells once, finds the flows by their searched cells and merges all cells of
+    those flows only.
     """
     search = {"connector": SEARCH_CONNECTOR, "min_date": SEARCH_MIN_DATE, "max_date": SEARCH_MAX_DATE}
     if flows_path:
         return flowops.trace_search(read_flows(spark, flows_path), **search)
-    chosen = flowops.trace_search(_search_heads(spark, base), **search).select("flow_no")
-    return flowops.trace_search(flows_of_cells(_merge_cells(spark, base).join(chosen, "flow_no", "left_semi")), **search)
+    cells = _written(_merge_cells(spark, base), "search-cells")
+    chosen = flowops.trace_search(_heads(cells), **search).select("flow_no")
+    return flowops.trace_search(flows_of_cells(cells.join(chosen, "flow_no", "left_semi")), **search)
 
 
 def result_to_json(spark: SparkSession, base: str) -> DataFrame:
@@ -215,7 +228,8 @@ def trace_queries(spark: SparkSession, base: str) -> DataFrame:
 
 def trace_search_batch(spark: SparkSession, base: str) -> DataFrame:
     """Every stored trace search request with the flows it selects."""
-    return flowops.search_batch(_search_heads(spark, base), trace_queries(spark, base))
+    return flowops.search_batch(_written(_search_heads(spark, base).drop("app", "partner"), "search-heads"),
+                                trace_queries(spark, base))
 
 
 ARRIVAL_BATCHES = 4

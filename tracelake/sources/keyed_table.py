@@ -21,6 +21,7 @@ from ..session import drop_folder
 
 BUCKET = "key_bucket"
 ROWS_PER_BUCKET = 2_000_000
+FIRST_BUCKETS = 8
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -103,13 +104,13 @@ class KeyedTable:
         a merge can be repeated. Buckets double when they have grown too large.
         """
         stored = self._buckets()
-        of = stored[0].of if stored else 1
+        of = stored[0].of if stored else FIRST_BUCKETS
         size = sum(row.rows for row in stored)
         grown = of
         while size > grown * self.rows_per_bucket:
             grown *= 2
         bucket = lambda count: F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("int")
-        touched = {row[0] for row in new.select(bucket(of)).distinct().collect()} if of > 1 else {0}
+        touched = {row[0] for row in new.select(bucket(of)).distinct().collect()}
         if not touched:
             return
         rewritten = [row for row in stored if row.bucket in touched or grown != of]
@@ -119,18 +120,19 @@ class KeyedTable:
         self._made.append(folder)
         root = os.path.join(self.path, folder)
         rows = rows.withColumn(BUCKET, bucket(grown))
-        self._write(rows, os.path.join(root, "rows"), self.key)
+        self._write(rows, grown, os.path.join(root, "rows"), self.key)
         written = self.spark.read.schema(rows.schema).parquet(os.path.join(root, "rows"))
         for name, (view, order) in self.views.items():
-            self._write(view(written.drop(BUCKET)).withColumn(BUCKET, bucket(grown)), os.path.join(root, name), order)
+            self._write(view(written.drop(BUCKET)).withColumn(BUCKET, bucket(grown)), grown, os.path.join(root, name), order)
         current = [Bucket(row[0], grown, folder, row[1]) for row in written.groupBy(BUCKET).count().collect()]
         current += [row for row in stored if row not in rewritten]
         self._commit(current)
         self._drop_superseded({row.folder for row in current + stored})
 
-    def _write(self, rows: DataFrame, path: str, order: list[str]) -> None:
-        """One or more sorted files per bucket, none of them larger than a task can write."""
-        rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *order).write.partitionBy(BUCKET).parquet(path)
+    def _write(self, rows: DataFrame, buckets: int, path: str, order: list[str]) -> None:
+        """One sorted file per bucket, each by a task of its own."""
+        (rows.repartitionById(buckets, BUCKET).sortWithinPartitions(BUCKET, *order)
+         .write.partitionBy(BUCKET).parquet(path))
 
     def _drop_superseded(self, used: set[str]) -> None:
         """Removes folders that this object wrote and that neither the newest list nor the one before it names."""
