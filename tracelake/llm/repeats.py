@@ -23,12 +23,13 @@ class SuffixArray(NamedTuple):
 
 
 def suffix_array(pieces: np.ndarray, sizes: np.ndarray, piece: np.ndarray, offset: np.ndarray) -> SuffixArray:
-    """Sorts the suffixes pieces[piece, offset:size]; `pieces` holds one padded piece per row."""
+    """Sorts the suffixes pieces[piece, offset:size]; `pieces` holds one piece per row, followed by zeros."""
     width = pieces.shape[1]
-    column = offset[:, None] + np.arange(width)
+    padded = np.zeros((len(pieces), 2 * width), np.uint8)
+    padded[:, :width] = pieces
     size = sizes[piece] - offset
-    text = np.where(np.arange(width) < size[:, None], pieces[piece[:, None], np.minimum(column, width - 1)], 0)
-    order = np.argsort(np.ascontiguousarray(text, np.uint8).view(f"S{width}").ravel(), kind="stable")
+    text = np.lib.stride_tricks.sliding_window_view(padded.ravel(), width)[piece * 2 * width + offset]
+    order = np.argsort(text.view(f"S{width}").ravel(), kind="stable")
     text, size = text[order], size[order]
     differs = text[1:] != text[:-1]
     shared = np.where(differs.any(axis=1), differs.argmax(axis=1), width)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from .blocks import bitmap, in_bitmap
 from .repeats import maximal_repeats, suffix_array
 from .tables import text_bytes
 from .textblock import span_hasher, span_hashes, text_blocks
@@ -16,7 +17,7 @@ from .textblock import span_hasher, span_hashes, text_blocks
 #: Bytes whose hash picks the anchor of a window. Equal windows pick the same one.
 _GRAM = 20
 #: Text bytes per bucket of anchors or contexts, which bounds a group's memory.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 12 << 20
 _STEP = 1 << 21
 _SUFFIXES = 1 << 17
 #: One in this many contexts is counted, and an anchor with so many different counted ones is crowded. The suffixes
@@ -26,11 +27,11 @@ _LAST = np.iinfo(np.int64).max
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int,
-                  crowded: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                  crowded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, low, high): the windows that start at low to high - 1 share an anchor, the window's least gram.
 
     A window is `window` bytes of one text. Its anchor depends on its bytes alone. Where
-    the least gram is `crowded`, each window is a run of its own and its anchor is the whole window.
+    the least gram is in the bitmap `crowded`, each window is a run of its own and its anchor is the whole window.
     """
     n, grams = len(data), window - _GRAM + 1
     if n < window:
@@ -57,8 +58,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int,
     high = np.r_[low[1:], len(anchor)]
     good = inside[low]
     anchor, low, high = hashes[anchor[low[good]]], low[good], high[good]
-    split = np.isin(anchor, crowded)
-    if not split.any():
+    if crowded is None or not (split := in_bitmap(crowded, anchor)).any():
         return anchor, low, high
     single = _ranges(low[split], (high - low)[split])
     return (np.r_[anchor[~split], hash_of(single, single + window)], np.r_[low[~split], single],
@@ -66,10 +66,11 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int,
 
 
 def crowded_anchors(docs: DataFrame, window: int) -> np.ndarray:
-    """Anchors that stand in so many different contexts that these should not meet in one task.
+    """A bitmap of the anchors that stand in so many different contexts that these should not meet in one task.
 
-    Contexts are counted by a sample of their hashes, so copies of one count once. At most
-    one anchor per _COUNTED * _CROWDED contexts is crowded, so they fit the driver.
+    Contexts are counted by a sample of their hashes, so copies of one count once. The
+    bitmap has a fixed size. An anchor that shares the bit of a crowded one is treated
+    alike in all texts, which changes no result.
     """
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_blocks(batches):
@@ -79,7 +80,7 @@ def crowded_anchors(docs: DataFrame, window: int) -> np.ndarray:
             yield pa.record_batch([pa.array(c[some].view(np.int64)) for c in (anchor, content)], ["anchor", "content"])
 
     counted = docs.select("text").mapInArrow(of_batches, "anchor long, content long").distinct().groupBy("anchor").count()
-    return np.array([r[0] for r in counted.filter(F.col("count") >= _CROWDED).collect()], np.int64).view(np.uint64)
+    return bitmap(counted.filter(F.col("count") >= _CROWDED).select("anchor"))
 
 
 def _by_group(group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +93,29 @@ def _lists(values: np.ndarray, first: np.ndarray, kind) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, kind))
 
 
+def _short(anchor: np.ndarray) -> np.ndarray:
+    """Half of an anchor's bits. Two anchors that agree in them cost a context sent in vain, nothing else."""
+    return (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+#: The anchors of a block of texts for one bucket: `sizes` counts those of each text.
+_ANCHORS = pa.schema({"block": pa.int64(), "keys": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "anchors": pa.list_(pa.int32())})
+
+
+def _packed_anchors(group: np.ndarray, text: np.ndarray, keys: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, list]:
+    """One row of keys, sizes and anchors per group, from anchors in any order; `keys` names the texts."""
+    order = np.lexsort((text, group))
+    group, text = group[order], text[order]
+    lead = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (text[1:] != text[:-1])][:len(group)])
+    first = np.flatnonzero(np.r_[True, np.diff(group[lead]) != 0][:len(lead)])
+    cuts = np.r_[first, len(lead)]
+    sizes = np.diff(np.r_[lead, len(group)])
+    return group[lead[first]], [_lists(keys[text[lead]], cuts, pa.int64()), _lists(sizes, cuts, pa.int32()),
+                                _lists(anchors[order], np.r_[lead, len(group)][cuts], pa.int32())]
+
+
 def _ask(buckets: int, window: int, crowded: np.ndarray):
-    """Per text and bucket, its distinct anchors. Of texts in one block that share one, the first asks for it."""
+    """The distinct anchors of the texts of a block. Of texts in one block that share one, the first asks for it."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
             anchor, low, _ = anchored_runs(data, offsets, window, crowded)
@@ -102,49 +124,54 @@ def _ask(buckets: int, window: int, crowded: np.ndarray):
             anchor, text = anchor[order], text[order]
             new = np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])][:len(anchor)]
             anchor, text = anchor[new], text[new]
-            same = anchor[1:] == anchor[:-1]
-            shared, later = np.r_[same, False] | np.r_[False, same], np.r_[False, same]
             if not len(anchor):
                 continue
+            same = anchor[1:] == anchor[:-1]
+            shared, later = np.r_[same, False] | np.r_[False, same], np.r_[False, same]
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-            key = rows.column("key").to_numpy()
+            keys = rows.column("key").to_numpy()
             for known, some in ((False, ~later), (True, shared)):
-                order, first = _by_group(text[some] * buckets + bucket[some])
-                if len(order):
-                    lead = order[first[:-1]]
-                    yield pa.record_batch([pa.array(bucket[some][lead], pa.int32()), pa.array(np.full(len(lead), known)),
-                                           pa.array(key[text[some][lead]]), _lists(anchor[some][order].view(np.int64), first, pa.int64())],
-                                          ["bucket", "known", "key", "anchors"])
+                found, lists = _packed_anchors(bucket[some], text[some], keys, _short(anchor[some]))
+                yield pa.record_batch([pa.array(found, pa.int32()), pa.array(np.full(len(found), known)),
+                                       pa.array(np.full(len(found), keys[0])), *lists], ["bucket", "known", *_ANCHORS.names])
     return of_batches
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """The anchors of each text that another text has too."""
+    """The anchors of each text that another text has too, one row per row of anchors."""
     table = table.combine_chunks()
-    known = table.filter(table["known"]).select(["key", "anchors"])
+    known = table.filter(table["known"]).select(_ANCHORS.names).cast(_ANCHORS)
     asked = table.filter(pa.compute.invert(table["known"])).combine_chunks()
     if not len(asked):
         return known
-    lists = asked["anchors"].combine_chunks()
-    anchor = lists.flatten().to_numpy().view(np.uint64)
-    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    column = lambda name: asked[name].combine_chunks()
+    anchor, keys = column("anchors").flatten().to_numpy(), column("keys").flatten().to_numpy()
+    text = np.repeat(np.arange(len(keys)), column("sizes").flatten().to_numpy())
+    row = np.repeat(np.arange(len(asked)), column("anchors").value_lengths().to_numpy())
     order = np.argsort(anchor, kind="stable")
     same = anchor[order][1:] == anchor[order][:-1]
-    chosen = np.sort(order[np.r_[same, False] | np.r_[False, same]])
+    chosen = order[np.r_[same, False] | np.r_[False, same]]
     if not len(chosen):
         return known
-    _, first = _by_group(row[chosen])
-    found = pa.table({"key": asked["key"].to_numpy()[row[chosen[first[:-1]]]], "anchors": _lists(anchor[chosen].view(np.int64), first, pa.int64())})
-    return pa.concat_tables([known, found.cast(known.schema)])
+    found, lists = _packed_anchors(row[chosen], text[chosen], keys, anchor[chosen])
+    return pa.concat_tables([known, pa.table([column("block").take(pa.array(found)), *lists], schema=_ANCHORS)])
+
 
+def _anchors_of_texts(table: pa.Table) -> pa.Table:
+    """(key, anchors) of each text of one block, joined from all buckets."""
+    values = lambda name: table[name].combine_chunks().flatten().to_numpy()
+    order, first = _by_group(np.repeat(values("keys"), values("sizes")))
+    keys = np.repeat(values("keys"), values("sizes"))[order]
+    return pa.table({"key": keys[first[:-1]], "anchors": _lists(values("anchors")[order], first, pa.int32())})
 
-#: Contexts of a block of texts for one bucket. `texts` counts those of each text; `bytes` is compressed.
-_CONTEXT = ("bucket int, known boolean, keys array<long>, places array<long>, texts array<int>, starts array<int>, "
+
+#: Contexts of a block of texts for one bucket. `block` names the block, `texts` counts those of each text; `bytes` is compressed.
+_CONTEXT = ("bucket int, block long, known boolean, keys array<long>, places array<long>, texts array<int>, starts array<int>, "
             "sizes array<short>, anchors array<long>, bytes binary, n_bytes long")
 
 
 _CONTEXT_NAMES = [column.split()[0] for column in _CONTEXT.split(", ")]
-_CONTEXT_TYPES = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()),
+_CONTEXT_TYPES = [pa.int32(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()),
                   pa.list_(pa.int16()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
 
 
@@ -155,9 +182,8 @@ def _contexts(buckets: int, window: int, crowded: np.ndarray):
             anchor, low, high = anchored_runs(data, offsets, window, crowded)
             text = np.searchsorted(offsets, low, "right") - 1
             lists = rows.column("anchors")
-            salt = lambda t: t.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             wanted = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-            keep = np.isin(anchor ^ salt(text), lists.flatten().to_numpy().view(np.uint64) ^ salt(wanted))
+            keep = np.isin(text << 32 | _short(anchor).view(np.uint32), wanted << 32 | lists.flatten().to_numpy().view(np.uint32))
             anchor, low, end, text = anchor[keep], low[keep], high[keep] + window - 1, text[keep]
             if not len(low):
                 continue
@@ -176,7 +202,7 @@ def _contexts(buckets: int, window: int, crowded: np.ndarray):
                 begin = np.flatnonzero(np.r_[True, np.diff(text[part]) != 0])
                 lead, size, settled = part[begin], (end - low)[part], bool(known[part[0]])
                 sent = b"" if settled else data[_ranges(low[part], size)].tobytes()
-                values = [bucket[lead[0]], settled, keys[text[lead]], place[lead], np.diff(np.r_[begin, len(part)]),
+                values = [bucket[lead[0]], keys[0], settled, keys[text[lead]], place[lead], np.diff(np.r_[begin, len(part)]),
                           (low - offsets[text])[part], size, anchor[part].view(np.int64) if not settled else [],
                           pa.compress(sent, "zstd", asbytes=True), len(sent)]
                 yield pa.record_batch([pa.array([v], kind) for v, kind in zip(values, _CONTEXT_TYPES)], _CONTEXT_NAMES)
@@ -227,7 +253,7 @@ def repeated_parts(content: np.ndarray, bounds: np.ndarray, anchor: np.ndarray,
 
 
 def _settle(window: int):
-    """Spans of each text that repeat a text of a smaller doc_id, among the contexts of one bucket."""
+    """Spans that repeat a text of a smaller doc_id, among the contexts of one bucket; one row per row of contexts."""
     def of_bucket(table: pa.Table) -> pa.Table:
         table = table.sort_by("known").combine_chunks()  # open contexts first, as only they have anchors and bytes
         column = lambda name: pa.chunked_array(table[name]).combine_chunks()
@@ -256,6 +282,7 @@ def _settle(window: int):
             size = np.diff(bounds)[distinct]
             own_bounds = np.r_[0, np.cumsum(size)]
             own = content[_ranges(bounds[distinct], size)]
+            del content
             context, start, end = repeated_parts(own, own_bounds, anchors[distinct], least, window).T
             # The parts hold for every occurrence in the texts of the smallest place.
             by_context = np.argsort(context, kind="stable")
@@ -267,12 +294,31 @@ def _settle(window: int):
             spans.append((row[where], starts[where] + start[part], starts[where] + end[part]))
         row, start, end = (np.concatenate(c) for c in zip(*spans))
         if not len(row):
-            return pa.table({"key": pa.array([], pa.int64()), "spans": pa.array([], pa.list_(pa.int32()))})
-        order, first = _by_group(row)
-        return pa.table({"key": keys[row[order[first[:-1]]]], "spans": _lists(np.stack([start[order], end[order]], axis=1).ravel(), 2 * first, pa.int32())})
+            return pa.table([[], [], []], schema=_SPANS)
+        packed = np.repeat(np.arange(len(table)), column("keys").value_lengths().to_numpy())
+        order = np.argsort(row, kind="stable")
+        row, spans = row[order], np.stack([start[order], end[order]], axis=1).ravel()
+        first = np.flatnonzero(np.r_[True, np.diff(packed[row]) != 0])
+        lists = np.r_[first, len(row)]
+        return pa.table([column("block").take(pa.array(packed[row[first]])), _lists(keys[row], lists, pa.int64()),
+                         _lists(spans, 2 * lists, pa.int32())], schema=_SPANS)
     return of_bucket
 
 
+_SPANS = pa.schema({"block": pa.int64(), "keys": pa.list_(pa.int64()), "spans": pa.list_(pa.int32())})
+
+
+def _spans_of_texts(table: pa.Table) -> pa.Table:
+    """(key, spans) of each text of one block, merged from all buckets."""
+    table = table.combine_chunks()
+    keys = table["keys"].combine_chunks().flatten().to_numpy()
+    spans = table["spans"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
+    order, first = _by_group(keys)
+    merged = [_merged(spans[order[low:high]]) for low, high in zip(first, first[1:])]
+    ends = np.cumsum([0, *(2 * len(m) for m in merged)])
+    return pa.table({"key": keys[order[first[:-1]]], "spans": _lists(np.concatenate(merged).ravel(), ends, pa.int32())})
+
+
 def _hash_pieces(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     found = [np.zeros(0, np.uint64)]
     low = 0
@@ -328,11 +374,14 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     rows = docs.select("doc_id", "text", place.alias("place"), F.xxhash64("doc_id", "text").alias("key"))
     buckets = max(1, -(-text_bytes(docs) // BUCKET_BYTES))
     crowded = crowded_anchors(docs, window)
-    asked = rows.mapInArrow(_ask(buckets, window, crowded), "bucket int, known boolean, key long, anchors array<long>")
-    shared = (asked.groupBy("bucket").applyInArrow(_shared_anchors, "key long, anchors array<long>")
+    anchors = "block long, keys array<long>, sizes array<int>, anchors array<int>"
+    asked = rows.mapInArrow(_ask(buckets, window, crowded), f"bucket int, known boolean, {anchors}")
+    shared = (asked.groupBy("bucket").applyInArrow(_shared_anchors, anchors)
+              .groupBy("block").applyInArrow(_anchors_of_texts, "key long, anchors array<int>")
               .groupBy("key").agg(F.flatten(F.collect_list("anchors")).alias("anchors")))
     contexts = rows.join(shared, "key").mapInArrow(_contexts(buckets, window, crowded), _CONTEXT)
-    spans = (contexts.groupBy("bucket").applyInArrow(_settle(window), "key long, spans array<int>")
+    spans = (contexts.groupBy("bucket").applyInArrow(_settle(window), "block long, keys array<long>, spans array<int>")
+             .groupBy("block").applyInArrow(_spans_of_texts, "key long, spans array<int>")
              .groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     return rows.join(spans, "key", "left").mapInArrow(
         _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
