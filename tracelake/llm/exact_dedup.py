@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..session import run_dir
+from ..session import run_dir, stream_path
 
 #: State on disk; without preallocated files, which would take megabytes for each of many small partitions.
 _STATE_SETTINGS = {
@@ -79,7 +79,7 @@ def exact_duplicates(spark: SparkSession, path: str, digest=sha256_digest,
     stream = spark.readStream.schema(docs.schema)
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
-    retain_digests(stream.parquet(f"{path.rstrip('/')}*"), target, digest)
+    retain_digests(stream.parquet(stream_path(path)), target, digest)
     entries = (spark.read.schema("digest string, first struct<nameless boolean, doc_id long, "
                                  "at struct<file string, row long>>, copies long, batch long")
                .parquet(os.path.join(target, "entries"))
