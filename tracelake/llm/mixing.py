@@ -8,7 +8,6 @@ from .tables import written
 
 #: A source is used at most this many times over.
 MAX_REPEATS = 3
-_HASH_RANGES = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -40,52 +39,49 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
             .select("source", "source_size", F.least("stop", F.col("level") * F.col("weight")).alias("target")))
 
 
+def source_rates(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """One row per source: source, source_size, target and the rate at which its documents are taken.
+
+    `sizes` has source and size, one row per document.
+    """
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    return written(source_targets(totals, max_repeats).withColumn("rate", rate), "source-rates")
+
+
+def copies(rate: Column, seed: int) -> Column:
+    """How often a document is taken: floor(rate) times, and once more by a draw of its own.
+
+    The draw compares the fraction of the rate with a seeded hash of the document,
+    so reruns agree and equal rows share one decision.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).alias("copies")
+
+
+def _with_rates(docs: DataFrame, max_repeats: int) -> tuple[DataFrame, Column]:
+    """`docs` with a struct of its source's rates, and that struct."""
+    sized = docs.select("source", word_count(F.col("text")).alias("size"))
+    rates = source_rates(sized, max_repeats).select(F.struct("*").alias("_of_source"))
+    joined = docs.join(rates, F.col("source").eqNullSafe(F.col("_of_source.source")))
+    return joined, F.col("_of_source")
+
+
 def mixing_plan(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
-    """One row per row of `docs`: doc_id, text_key, source, size, source_size, target and copies.
-
-    A document is emitted floor(rate) times, rate being its source's target by its
-    size, and once more with probability equal to the fraction. That last copy is
-    drawn by a seeded hash: documents of one source and similar length stand in
-    hash order, and every (1 / fraction)th of them gets the copy, from a random
-    start. So each has the same chance and a source still comes near its target.
-    Ranks are counted per hash range and joined up, so a source that holds most
-    rows is spread over many tasks. Equal rows share one decision, and reruns
-    agree. Null and blank texts have size 0; a source of such texts has target
-    and copies 0; null is a source of its own.
+    """One row per row of `docs`: doc_id, source, size, source_size, target and copies.
+
+    A document is taken floor(rate) times, rate being its source's target by its
+    size, and once more with a probability equal to the fraction. Null and blank
+    texts have size 0; a source of such texts has target and copies 0; null is a
+    source of its own.
     """
-    key = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
-    sized = written(docs.select("doc_id", "source", key.alias("text_key"), word_count(F.col("text")).alias("size")),
-                    "sizes")
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rated = (source_targets(sizes, max_repeats)
-             .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-             .withColumnRenamed("source", "of"))
-    stratum = ["source", F.floor(F.log2(F.col("size") + 1)).alias("length")]
-    units = (sized.select("doc_id", *stratum, "text_key", "size").distinct()
-             .withColumn("range", F.pmod("text_key", F.lit(_HASH_RANGES))))
-    counts = units.groupBy("source", "length", "range").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("source", "length").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(F.col("source").alias("s"), F.col("length").alias("l"), F.col("range").alias("r"),
-                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
-    in_range = Window.partitionBy("source", "length", "range").orderBy("text_key", "doc_id")
-    ranked = (units.withColumn("rank", F.row_number().over(in_range))
-              .join(counts, F.col("source").eqNullSafe(F.col("s")) & (F.col("length") == F.col("l"))
-                    & (F.col("range") == F.col("r")))
-              .select("doc_id", "text_key", "source", "length", (F.col("rank") + F.col("earlier")).alias("rank")))
-    start = F.pmod(F.xxhash64(F.lit(seed), "source", "length"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    part = F.col("rate") - F.floor("rate")
-    extra = F.floor(part * F.col("rank") + start) - F.floor(part * (F.col("rank") - 1) + start)
-    decided = (ranked.join(rated, F.col("source").eqNullSafe(F.col("of")))
-               .select(F.col("doc_id").alias("id"), F.col("text_key").alias("k"), "source_size", "target",
-                       (F.floor("rate") + extra).alias("copies")))
-    return (sized.join(decided, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("id")))
-            .drop("id", "k"))
+    joined, of = _with_rates(docs, max_repeats)
+    return joined.select("doc_id", "source", word_count(F.col("text")).alias("size"), of["source_size"].alias("source_size"),
+                         of["target"].alias("target"), copies(of["rate"], seed))
 
 
 def mixed(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it."""
-    copies = (mixing_plan(docs, max_repeats, seed).filter("copies > 0")
-              .select(F.col("text_key").alias("k"), "copies").distinct())
-    key = F.xxhash64(F.lit(seed), docs["doc_id"], docs["source"], docs["text"])
-    times = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return docs.join(copies, key == F.col("k")).select(docs["*"], times.alias("taken")).drop(F.col("taken"))
+    joined, of = _with_rates(docs, max_repeats)
+    times = F.explode(F.array_repeat(F.lit(True), copies(of["rate"], seed).cast("int")))
+    return joined.select(*[docs[c] for c in docs.columns], times.alias("_taken")).drop("_taken")
