@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from .tables import text_bytes
+from .tables import text_bytes, written
 from .textblock import LOWER, byte_set, span_hashes, text_blocks, word_spans
 
 #: Bytes that end a word: ASCII but for digits and lower-case letters. Other characters are word characters.
@@ -136,8 +136,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     Texts are compared by their lower-cased words. A match is a longest run of
     words that a document and an item share, of at least `window` words or of all
     words of a shorter item. Null and blank texts have no words and no matches.
-    Items are collected and sent to the tasks in blocks of bounded size; each
-    block passes over the documents once, without a shuffle. Items with a null id
+    Items are collected and sent to the tasks in blocks of bounded size, one at a
+    time; each passes over the documents once, without a shuffle, and what it
+    found is written before the next, so memory does not grow with the number of
+    blocks. Items with a null id
     or text are left out, as nothing could be reported for them.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
@@ -150,6 +152,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         test = docs.sparkSession.sparkContext.broadcast(test_words([tuple(r) for r in part.collect()], window))
         found = found.mapInArrow(_add_matches(test), result)
+        if block < blocks - 1:
+            found = written(found, "benchmark-matches")
+            test.destroy()
     return found
 
 
