@@ -6,12 +6,14 @@ All texts and pages here are made up for the tests.
 import collections
 import math
 import os
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tracelake.llm import lattice, main_text, quality
-from tracelake.llm.html_blocks import page_blocks
+from tracelake.llm.html_blocks import Block, page_blocks
+from tracelake.llm.main_text import BlockLabeller
 from tracelake.llm.tables import read_documents
 
 
@@ -163,3 +165,19 @@ def test_gradients_follow_the_loss():
         low = loss()
         model.weights[name][at] += 1e-5
         assert math.isclose((high - low) / 2e-5, found[name][at], rel_tol=1e-3, abs_tol=1e-8)
+
+
+def test_quotes_outside_values_stay_in_their_tag():
+    texts = lambda page: [b.text for b in page_blocks(page)]
+    assert texts('<p title="5" tall">Hello</p><a title=it\'s>there</a>') == ["Hello", "there"]
+    assert texts('<p title="a > b">one</p><p data-x = \'c > d\' y>two</p><p title="open>three</p>') == ["one", "two", "three"]
+
+
+def test_very_long_page_beside_short_ones():
+    """A page of 50,000 blocks is read by itself, so its length does not multiply the memory of others."""
+    page = [Block(("body", "p"), f"block {i}", 0) for i in range(50_000)]
+    tracemalloc.start()
+    labels = BlockLabeller().is_main([page, *([page[:3]] * 63), []])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(found) for found in labels] == [50_000, *[3] * 63, 0] and peak < 400e6

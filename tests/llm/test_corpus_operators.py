@@ -144,19 +144,25 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
         for s in over:
             target[s] = 3 * sizes[s]
             left -= target[s]
-    taken = collections.Counter()
+    taken, variance = collections.Counter(), collections.Counter()
     for r in found:
         assert r["target"] == pytest.approx(target[r["source"]]) and r["source_size"] == sizes[r["source"]]
         assert 0 <= r["copies"] <= 3
         taken[r["source"]] += r["size"] * r["copies"]
-    for source in order:
-        assert taken[source] == pytest.approx(target[source], rel=0.02, abs=60)
+        fraction = target[r["source"]] / max(sizes[r["source"]], 1) % 1
+        assert r["copies"] - target[r["source"]] // max(sizes[r["source"]], 1) in ((0, 1) if fraction else (0,))
+        variance[r["source"]] += r["size"] ** 2 * fraction * (1 - fraction)
+    for source in order:  # within four standard deviations of independent draws
+        assert abs(taken[source] - target[source]) <= 4 * variance[source] ** 0.5
     key = lambda r: (r["doc_id"], r["copies"])
     assert sorted(map(key, found)) == sorted(map(key, mixing.mixing_plan(documents(spark, rows)).collect()))
     assert mixing.mixed(documents(spark, rows)).count() == sum(r["copies"] for r in found)
 
 
-def test_benchmark_passages(spark, rows):
+@pytest.mark.parametrize("item_bytes", [decontaminate.ITEM_BYTES, 60])
+def test_benchmark_passages(spark, rows, item_bytes, monkeypatch):
+    """One block of items, and several that pass over the documents one after the other."""
+    monkeypatch.setattr(decontaminate, "ITEM_BYTES", item_bytes)
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     items = [(10, " ".join(words(rows[3][1])[2:20])), (9, "WORD!"), (8, " ".join(words(rows[5][1])[4:14])), (8, "..."), (7, None),
              (6, " ".join(words(rows[3][1])[5:17])), (5, "none such here"), (None, "word")]
@@ -238,3 +244,11 @@ def test_empty_tables(spark, scratch):
     assert tokenfile.token_index(spark, f"{scratch}/none").count() == 0
     docs.write.parquet(f"{scratch}/documents.parquet")
     assert exact_dedup.exact_duplicates(spark, f"{scratch}/documents.parquet").count() == 0
+
+
+def test_exact_groups_beside_a_table_with_a_similar_name(spark, scratch):
+    docs = documents(spark, [(1, "same text", None), (2, "same  text", None)])
+    for name in ("documents.parquet", "documents.parquet.old"):
+        docs.write.parquet(f"{scratch}/{name}")
+    assert by_id(exact_dedup.exact_duplicates(spark, f"{scratch}/documents.parquet"), "keep_id", "group_size", "kept") == {
+        1: (1, 2, True), 2: (1, 2, False)}

@@ -7,8 +7,9 @@ import re
 from typing import NamedTuple
 
 #: A comment, an element whose content is not markup, a declaration, or a tag: (close, tag, attributes).
+#: A quote opens a value, which may hold ">", only after an equals sign.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|title|textarea)\b.*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)
-                        | <[!?][^>]*(?:>|\Z) | <(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
+                        | <[!?][^>]*(?:>|\Z) | <(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)""",
                     re.S | re.I | re.X)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")

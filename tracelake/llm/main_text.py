@@ -76,8 +76,8 @@ class BlockLabeller:
         np.add.at(total, pairs[:, 0], self.weights["tags"][pairs[:, 1]])
         return np.concatenate([total / np.bincount(pairs[:, 0])[:, None] ** 0.5, dense], axis=1)
 
-    def _read(self, x: np.ndarray, weights: np.ndarray):
-        """x: step, page, feature. Returns the hidden states and what the gradient needs."""
+    def _read(self, x: np.ndarray, weights: np.ndarray, keep: bool):
+        """x: step, page, feature. Returns the hidden states and, with `keep`, what the gradient needs."""
         steps, pages, h = len(x), x.shape[1], self.hidden
         state, cell, out, kept = np.zeros((pages, h)), np.zeros((pages, h)), [], []
         for t in range(steps):
@@ -90,7 +90,8 @@ class BlockLabeller:
             squashed = np.tanh(cell)
             state = gates[:, 2 * h:] * squashed
             out.append(state)
-            kept.append((joined, gates, new, before, squashed))
+            if keep:
+                kept.append((joined, gates, new, before, squashed))
         return np.stack(out), kept
 
     def _unread(self, slope: np.ndarray, kept, weights: np.ndarray):
@@ -124,7 +125,7 @@ class BlockLabeller:
         for way, at in (("ahead", step), ("back", back)):
             padded = np.zeros(shape)
             padded[at, page] = x
-            states, some = self._read(padded, self.weights[way])
+            states, some = self._read(padded, self.weights[way], keep)
             out.append(states[at, page])
             kept.append(some)
         joined = np.concatenate([*out, x], axis=1)
@@ -148,12 +149,17 @@ class BlockLabeller:
         np.add.at(found["tags"], pairs[:, 1], (d_x[:, :_WIDTH] / share[:, None])[pairs[:, 0]])
         return found
 
-    def is_main(self, pages: list[list[Block]], together: int = 64) -> list[np.ndarray]:
-        """Whether each block is main text, for pages of any length; pages of similar length are read together."""
+    def is_main(self, pages: list[list[Block]], together: int = 64, steps: int = 20_000) -> list[np.ndarray]:
+        """Whether each block is main text, for pages of any length.
+
+        Up to `together` pages of similar length are read at once, fewer if they would
+        take over `steps` blocks when filled up to the longest.
+        """
         labels = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-        for low in range(0, len(order), together):
-            some = order[low:low + together]
+        while order:
+            fitting = max(1, min(together, steps // len(pages[order[-1]])))
+            some, order = order[-fitting:], order[:-fitting]
             lengths = np.array([len(pages[i]) for i in some])
             z = self.logits(self.inputs(*block_features([b for i in some for b in pages[i]])), lengths)
             for i, part in zip(some, np.split(z > 0, np.cumsum(lengths)[:-1])):
