@@ -201,14 +201,15 @@ def lift_keys(framed: DataFrame) -> DataFrame:
             .select(*COORDS, F.col("e.q").alias("name"), F.col("e.v").alias("value")))
 
 
-def request_fields(framed: DataFrame, qualifiers: list[str], rules: TraceRules = DEFAULT_RULES) -> DataFrame:
-    """One row per readable app request record: its coordinates, time and line, and the value of each cell named.
+def request_fields(framed: DataFrame, qualifiers: list[str], rules: TraceRules = DEFAULT_RULES,
+                   kinds: tuple[str, ...] = ("app_request",)) -> DataFrame:
+    """One row per readable item of `kinds`: its coordinates, time, kind, flow and line, and the value of each cell named.
 
     The columns are named like the qualifiers without their prefix.
     """
-    readable = framed.filter((F.col("kind") == "app_request") & F.col("reason").isNull())
+    readable = framed.filter(F.col("kind").isin(*kinds) & F.col("reason").isNull())
     cells = with_last_wins(with_parsed(readable), kind_entries(rules), "_entries")
     value = lambda q: F.get(F.filter("_entries", lambda e: e["q"] == q), 0)["v"]
     found = F.struct(*[value(q).alias(q.split(".", 1)[1]) for q in qualifiers])
     # A generator keeps filters on the found values from repeating the whole parse.
-    return cells.select(*COORDS, "timestamp", "value", F.inline(F.array(found)))
+    return cells.select(*COORDS, "timestamp", "kind", "flow_no", "value", F.inline(F.array(found)))

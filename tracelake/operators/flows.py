@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_text
@@ -378,3 +378,24 @@ def flow_latency(items: DataFrame, accuracy: int = 10000) -> DataFrame:
                  F.percentile_approx("ms", 0.5, accuracy).alias("p50_ms"),
                  F.percentile_approx("ms", 0.95, accuracy).alias("p95_ms"),
                  F.max("ms").alias("max_ms")))
+
+
+def field_catalog(cells: DataFrame) -> DataFrame:
+    """Which fields the flows of each connector carry, how often, with how many values and since when.
+
+    A flow counts for the connector it has now; first_at and last_at cover all
+    writes of a field, overwritten ones too. Flows are marked once each among
+    their own fields, so all flows of a connector are counted without a join.
+    """
+    fields = cells.groupBy(*CELL_KEY).agg(F.max_by("value", write_order()).alias("value"),
+                                          F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
+    flow = Window.partitionBy("flow_no")
+    is_connector = (F.col("family") == "app") & (F.col("qualifier") == SEARCH_COLUMNS["connector"])
+    named = fields.select("*", F.max(F.when(is_connector, F.col("value"))).over(flow).alias("connector"),
+                          (F.row_number().over(flow.orderBy("family", "qualifier")) == 1).cast("long").alias("marked"))
+    counted = named.groupBy("connector", "family", "qualifier").agg(
+        F.count("*").alias("flows"), F.count_distinct("value").alias("distinct_values"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("marked").alias("marked"))
+    return counted.select("connector", "family", "qualifier", "flows",
+                          F.sum("marked").over(Window.partitionBy("connector")).alias("connector_flows"),
+                          "distinct_values", "first_at", "last_at")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ..functions.json import is_json_object
 from ..operators.changes import COORDS, changed_rows
+from ..operators.neighbours import with_neighbour
 from ..sources.keyed_table import ROWS_PER_BUCKET, KeyedTable
 
 ROW_KEY = ["database", "table_name", "id"]
 ORDER = ["timestamp", *COORDS, "pos"]
 APPLIED = ["INSERT", "UPDATE", "DELETE"]
+HISTORY_STRETCH_SECONDS = 3600
 
 
 def keyed_changes(records: DataFrame) -> DataFrame:
@@ -34,6 +36,25 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*ROW_KEY).agg(last).select(*ROW_KEY, "last.*")
 
 
+def row_versions(changes: DataFrame, stretch_seconds: int = HISTORY_STRETCH_SECONDS) -> DataFrame:
+    """What every database row held over time: one version per stretch of time with equal fields.
+
+    valid_to is null for the version that still holds. Events that change nothing
+    start no version, and of several events at one time the last counts. Fields
+    are compared as sorted entries, since maps have no equality.
+    """
+    last = F.max_by(F.struct("op_type", "fields"), F.struct(*COORDS, "pos")).alias("last")
+    moments = changes.dropna(subset=ROW_KEY).groupBy(*ROW_KEY, "timestamp").agg(last)
+    held = F.when(F.col("last.op_type") != "DELETE", F.array_sort(F.map_entries("last.fields")))
+    states = moments.select(*ROW_KEY, "timestamp", held.alias("held"))
+    changed = (with_neighbour(states, ROW_KEY, ["timestamp"], "held", stretch_seconds)
+               .filter(~F.col("held").eqNullSafe(F.col("neighbour"))).select(*states.columns))
+    ended = with_neighbour(changed, ROW_KEY, ["timestamp"], "timestamp", stretch_seconds, ahead=True)
+    return ended.filter(F.col("held").isNotNull()).select(
+        *ROW_KEY, F.col("timestamp").alias("valid_from"), F.col("neighbour").alias("valid_to"),
+        F.map_from_entries("held").alias("fields"))
+
+
 class DatabaseMirror:
     """The stored tables at `path`; events may be applied in any order and more than once."""
 

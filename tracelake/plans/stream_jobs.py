@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import read_table, run_dir, stream_path
 from ..sources.records import record_stream as open_stream
 from ..streaming import ingest as st
-from ..streaming import live_search, mirror, offset_counts
+from ..streaming import live_search, mirror, offset_counts, unanswered
 from .ingest import CELL_COLUMNS, read_cells
 from .mirror import DatabaseMirror
 from .offset_jobs import COUNT_GROUP, COUNT_TOPICS
@@ -100,6 +100,13 @@ def offset_count_stream(spark: SparkSession, base: str) -> DataFrame:
     return offset_counts.current_ledger(spark, root).select("groupid", "topic", "partitions", "offset", "n")
 
 
+def unanswered_partner_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Partner requests that got no response within a minute, after all trace records."""
+    root = run_dir(spark, "unanswered-calls")
+    _run(unanswered.unanswered_call_stream(_trace_stream(spark, base), root))
+    return unanswered.current_reports(spark, root)
+
+
 # Reference SQL (DuckDB, tables as views of the same names).
 RECORD_STREAM_SQL = """
 SELECT topic, "partition", "offset", "timestamp", key, value FROM log_records

@@ -9,6 +9,7 @@ they read back.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import cells as cellops
 from ..operators import devices
 from ..operators import flows as flowops
-from ..operators import logs
+from ..operators import logs, sharing, timeline
 from ..session import drop_folder, read_table, run_dir
 from ..sources.keyed_table import KeyedTable
 from ..sources.records import read_records
@@ -279,7 +280,40 @@ def device_sessions(spark: SparkSession, base: str) -> DataFrame:
     return devices.device_sessions(once)
 
 
-# Reference SQL (DuckDB, tables as views of the same names) for the framing steps.
+def flow_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Everything logged for each flow in time order."""
+    return timeline.flow_timeline(records(spark, base))
+
+
+def trace_field_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The fields that flows carry per endpoint."""
+    return flowops.field_catalog(_merge_cells(spark, base))
+
+
+def shareable_traces(spark: SparkSession, base: str, secret: bytes | None = None) -> DataFrame:
+    """Writes a copy of all latest cells without personal values and returns it.
+
+    Copies made with one secret can be joined with each other. Without a secret,
+    a random one is used for this copy alone and then forgotten.
+    """
+    return _written(sharing.shareable_cells(latest_cells(spark, base), secret or secrets.token_bytes(32)), "shareable-traces")
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for timelines and the framing steps.
+FLOW_TIMELINE_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT left(string_split(value, 'flowNo=')[-1], 36) AS flow_no, "timestamp", topic, "partition", "offset",
+    CASE regexp_extract(value, 'DeString|responseToapp|requestToMucfc|respFromMucfc')
+      WHEN 'DeString' THEN 'app_request' WHEN 'responseToapp' THEN 'app_response'
+      WHEN 'requestToMucfc' THEN 'partner_request' WHEN 'respFromMucfc' THEN 'partner_response' ELSE 'other' END AS kind,
+    CASE WHEN regexp_matches(value, '\] [^ ]* ') THEN regexp_extract(value, '\] ([^ ]*) ', 1) END AS level
+  FROM log_records WHERE contains(value, 'flowNo='))
+SELECT flow_no, row_number() OVER w AS pos, "timestamp",
+  (epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w)) // 1000 AS elapsed_ms, kind, level, topic, "partition", "offset"
+FROM lines WHERE regexp_full_match(flow_no, '[0-9A-Fa-f-]{36}')
+WINDOW w AS (PARTITION BY flow_no ORDER BY "timestamp", topic, "partition", "offset")
+"""
+
 _KEPT = """
 SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
 FROM log_records
