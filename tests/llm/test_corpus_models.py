@@ -63,6 +63,23 @@ def test_lattice_sums_all_segmentations():
     assert len(words) <= uses.sum() <= sum(len(w) + 1 for w in words)
 
 
+def test_lattice_of_a_very_long_word():
+    """Text without spaces costs little more per byte than short words do."""
+    pieces = lattice.read_pieces(lattice.vocabulary_path())
+    long = np.random.default_rng(1).choice(np.frombuffer(b"etaoinshrdlu0123/", np.uint8), 20_000).tobytes()
+    data = np.frombuffer(b" " + long, np.uint8)
+    reach, weights = [0.0] + [-math.inf] * len(data), dict(zip(pieces.keys.tolist(), pieces.weights[:, 0].tolist()))
+    places, spans = np.arange(len(data) + 1), lattice.span_hasher(data)
+    found = [[]] + [spans(places[:-size], places[size:]).tolist() for size in range(1, pieces.longest + 1)]
+    for end in range(1, len(data) + 1):
+        ways = [reach[end - size] + weights[found[size][end - size]] for size in range(1, min(end, pieces.longest) + 1)
+                if found[size][end - size] in weights]
+        reach[end] = max(ways) + math.log(sum(math.exp(way - max(ways)) for way in ways))
+    scores = lattice.word_scores([b"short", long, b"", b"words"], pieces)[:, 0]
+    assert math.isclose(scores[1], reach[-1])
+    assert np.allclose(scores[[0, 2, 3]], lattice.word_scores([b"short", b"", b"words"], pieces)[:, 0])
+
+
 def test_text_likelihoods(spark, monkeypatch):
     monkeypatch.setattr(lattice, "FREQUENT_WORDS", 2)
     texts = ["the cat The dog", "a cat", None, " ", "the the newword", "cat dog bird", "the end", "a dog"]

@@ -90,14 +90,25 @@ def _links(words: list[bytes], pieces: Pieces) -> tuple[list, np.ndarray, np.nda
     node = start + order  # a word of n bytes has n + 1 nodes
     length = length[order]
     hashes = span_hasher(data)
-    links = []
-    for end in range(1, int(length[0]) + 1 if len(words) else 0):
-        active = int(np.searchsorted(-length, -end, "right"))
-        for size in range(1, min(end, pieces.longest) + 1):
-            to = start[:active] + end
-            which, piece = pieces.find(hashes(to - size, to))
+    links, low, longest = [], 1, int(length[0]) if len(words) else 0
+    while low <= longest:
+        # As few words are this long, more of their ends are looked up at once.
+        active = int(np.searchsorted(-length, -low, "right"))
+        ends = np.arange(low, min(low + max(1, _WORDS // active), longest + 1))
+        row, word = np.nonzero(length[:active] >= ends[:, None])
+        to, shift = start[word] + ends[row], node[word] + ends[row]
+        of_end = [[] for _ in ends]
+        for size in range(1, min(int(ends[-1]), pieces.longest) + 1):
+            skip = int(np.searchsorted(row, size - low)) if size > low else 0  # ends before the piece's own length
+            which, piece = pieces.find(hashes(to[skip:] - size, to[skip:]))
             if len(which):
-                links.append((node[which] + end - size, node[which] + end, piece))
+                which += skip
+                until, found = shift[which], row[which]
+                cuts = [0, *(np.flatnonzero(np.diff(found)) + 1).tolist(), len(found)]
+                for a, b, end in zip(cuts, cuts[1:], found[cuts[:-1]].tolist()):
+                    of_end[end].append((until[a:b] - size, until[a:b], piece[a:b]))
+        links += [link for of_one in of_end for link in of_one]
+        low += len(ends)
     first, last = np.empty_like(node), np.empty_like(node)
     first[order], last[order] = node, node + length
     return links, first, last
