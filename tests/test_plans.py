@@ -2,7 +2,7 @@
 
 import os
 
-from tracelake.operators.cells import trace_cells
+from tracelake.operators.cells import drop_keys, lift_keys, trace_cells
 from tracelake.plans.ingest import write_flows
 from tracelake.plans import trace_jobs
 from tracelake.plans.ingest import flows_of_cells, framed_items
@@ -34,3 +34,11 @@ def test_batch_search_has_no_nested_loop_join(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     plan = _plan(trace_jobs.trace_search_batch(spark, base))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_profile_objects_are_parsed_once(spark, data_dir):
+    framed = framed_items(trace_jobs.records(spark, os.path.join(data_dir, "sf0.001")))
+    for job in (lift_keys, drop_keys):
+        text = job(framed)._jdf.queryExecution().optimizedPlan().toString()
+        parses = sum(line.count("from_json") for line in text.splitlines())
+        assert 0 < parses < 20  # hundreds when a filter on the built entries repeats them
