@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tracelake.operators.cells import trace_cells
@@ -80,6 +81,25 @@ def test_flow_store_in_any_split_order_and_size(spark, base, scratch):
     assert store.read("flows").count() == len(flows)
 
 
+def _stored_cells(spark, base, path):
+    trace_cells(framed_items(landed(spark, base))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_merges_shuffle_stored_cells_once(spark, base, scratch, monkeypatch):
+    """Once for the cells, and not again to put them into buckets or to make flows of them."""
+    cells, shuffles = _stored_cells(spark, base, f"{scratch}/cells"), []
+    save = DataFrameWriter.parquet
+    def counted(self, path, *args, **kw):
+        shuffles.append(self._df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        save(self, path, *args, **kw)
+    store = flow_store(spark, f"{scratch}/store")
+    merge_cells(store, cells)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    merge_cells(store, cells)
+    assert shuffles == [1, 0]
+
+
 def test_live_search_is_right_after_every_micro_batch(spark, base, scratch):
     """Each file is one micro-batch of a new run, so every answer also follows a restart."""
     search = {"connector": "loanApply", "min_date": "2024-06-01 00:00:00"}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.time import utc_text
 
 CELL_KEY = ["flow_no", "family", "qualifier"]
+WRITE_ORDER = ["timestamp", "topic", "partition", "offset", "rank", "pos"]
 SEARCH_COLUMNS = {"connector": "req.connector", "uuid": "req.uuid", "mobile": "req.mobile",
                   "date_time": "req.dateTime"}
 FLOW_COLUMNS = ["flow_no", "connector", "uuid", "mobile", "date_time", "app", "partner"]
@@ -32,7 +33,7 @@ OTHER_DAY = 0
 
 def write_order() -> Column:
     """The total write order of cells: record time, coordinates, kind rank, position."""
-    return F.struct("timestamp", "topic", "partition", "offset", "rank", "pos")
+    return F.struct(*WRITE_ORDER)
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:
@@ -54,7 +55,19 @@ def assemble_flows(latest: DataFrame) -> DataFrame:
     """One row per flow from its latest cells; missing stages give empty maps."""
     grouped = latest.groupBy("flow_no").agg(_family_map("app").alias("app"),
                                              _family_map("partner").alias("partner"))
-    return grouped.select(
+    return _with_searched(grouped)
+
+
+def flows_of_arrays(latest: DataFrame, cells: str) -> DataFrame:
+    """The same from rows that hold all latest cells of a flow in the array column `cells`."""
+    def family_map(family: str) -> Column:
+        own = F.filter(cells, lambda c: c["family"] == family)
+        return F.map_from_entries(F.array_sort(F.transform(own, lambda c: F.struct(c["qualifier"].alias("k"), c["value"].alias("v")))))
+    return _with_searched(latest.select("flow_no", family_map("app").alias("app"), family_map("partner").alias("partner")))
+
+
+def _with_searched(flows: DataFrame) -> DataFrame:
+    return flows.select(
         "flow_no",
         *[F.try_element_at("app", F.lit(q)).alias(c) for c, q in SEARCH_COLUMNS.items()],
         "app", "partner")

@@ -11,27 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.flows import CELL_KEY, REQUEST_DAY, assemble_flows, with_request_day, write_order
-from ..sources.keyed_table import ROWS_PER_BUCKET, KeyedTable
+from ..operators.flows import CELL_KEY, REQUEST_DAY, WRITE_ORDER, flows_of_arrays, with_request_day
+from ..sources.keyed_table import PACKED, ROWS_PER_BUCKET, KeyedTable
 
 WRITE = ["timestamp", "topic", "partition", "offset", "kind", "rank", "pos"]
 
 
 def latest_writes(cells: DataFrame) -> DataFrame:
     """The last write of every (flow_no, family, qualifier), with the record it came from."""
-    last = F.max_by(F.struct("value", *WRITE), write_order()).alias("last")
-    return cells.groupBy(*CELL_KEY).agg(last).select(*CELL_KEY, "last.*")
+    # Writes equal in their order are copies, so the columns after it never decide.
+    last = F.max(F.struct(*WRITE_ORDER, "kind", "value")).alias("last")
+    return cells.groupBy(*CELL_KEY).agg(last).select(*CELL_KEY, *[F.col("last")[c].alias(c) for c in ("value", *WRITE)])
 
 
-def _flows(cells: DataFrame) -> DataFrame:
+def _flows(stored: DataFrame) -> DataFrame:
     """One row per flow with its request day, by which searches skip most of a bucket's file."""
-    return with_request_day(assemble_flows(cells))
+    return with_request_day(flows_of_arrays(stored, PACKED))
 
 
 def flow_store(spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET, flows: bool = True) -> KeyedTable:
     """The store at `path`: latest cells as its rows and, unless `flows` is false, one row per flow in its view `flows`."""
     views = {"flows": (_flows, [REQUEST_DAY, "uuid"])} if flows else {}
-    return KeyedTable(spark, path, ["flow_no"], views, rows_per_bucket)
+    return KeyedTable(spark, path, ["flow_no"], views, rows_per_bucket, packed=True)
 
 
 def merge_cells(store: KeyedTable, cells: DataFrame) -> None:

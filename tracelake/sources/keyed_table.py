@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import drop_folder
@@ -22,6 +22,9 @@ from ..session import drop_folder
 BUCKET = "key_bucket"
 ROWS_PER_BUCKET = 2_000_000
 FIRST_BUCKETS = 8
+# New rows of a key with more of them than this are combined before they meet the stored ones.
+CROWDED_ROWS = 100_000
+PACKED = "_rows"
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -37,14 +40,16 @@ class Bucket(NamedTuple):
 class KeyedTable:
     """A table of rows by `key`, with views that are derived from it bucket by bucket.
 
-    A view is a function of the rows with the columns by which its files are
-    sorted. It must give rows for every key that depend on that key's rows only.
+    A `packed` table stores all rows of a key as one, in the array column PACKED.
+    It suits keys that keep few rows each, and makes merges move much less.
+    A view is a function of the stored rows, packed ones as such, with the columns
+    by which its files are sorted. It must work row by row.
     One writer at a time: a second one fails instead of overwriting the first.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], views: dict[str, tuple[Transform, list[str]]] | None = None,
-                 rows_per_bucket: int = ROWS_PER_BUCKET):
-        self.spark, self.path, self.key = spark, path, key
+                 rows_per_bucket: int = ROWS_PER_BUCKET, packed: bool = False):
+        self.spark, self.path, self.key, self.packed = spark, path, key, packed
         self.views, self.rows_per_bucket = views or {}, rows_per_bucket
         self._made: list[str] = []
 
@@ -94,45 +99,70 @@ class KeyedTable:
     def read(self, view: str = "rows") -> DataFrame | None:
         """The rows, or one of the views; None before the first merge."""
         found = self._read(self._buckets(), view)
-        return found.drop(BUCKET) if found is not None else None
+        if found is None:
+            return None
+        return self._unpack(found.drop(BUCKET)) if view == "rows" else found.drop(BUCKET)
+
+    def _others(self, rows: DataFrame) -> Column:
+        return F.struct(*[c for c in rows.columns if c not in self.key])
+
+    def _unpack(self, stored: DataFrame) -> DataFrame:
+        return stored.select(*self.key, F.inline(PACKED)) if self.packed else stored
+
+    def _bucket(self, count: int) -> Column:
+        """The bucket of a row: also the partition that repartition(count, *key) sends it to."""
+        return F.pmod(F.hash(*self.key), F.lit(count)).cast("int")
 
     def merge(self, new: DataFrame, combine: Transform) -> None:
         """Replaces the rows of every bucket that `new` touches by combine(stored rows and new rows).
 
         `new` is read twice, so it should be a stored table. `combine` must not
         depend on order and must keep a row that is combined with itself, so that
-        a merge can be repeated. Buckets double when they have grown too large.
+        a merge can be repeated. It should group by the key and more columns, if
+        any: rows come to it dealt out by the key, so that it needs no shuffle.
+        Buckets double when they would grow too large.
         """
         stored = self._buckets()
         of = stored[0].of if stored else FIRST_BUCKETS
-        size = sum(row.rows for row in stored)
-        grown = of
+        counted = new.groupBy(*self.key).agg(F.count("*").alias("_n"))
+        arriving = counted.groupBy(self._bucket(of).alias(BUCKET)).agg(
+            F.sum(F.least("_n", F.lit(CROWDED_ROWS))).alias("rows"),
+            F.collect_list(F.when(F.col("_n") > CROWDED_ROWS, F.xxhash64(*self.key))).alias("crowded")).collect()
+        if not arriving:
+            return
+        size, grown = sum(row.rows for row in (*stored, *arriving)), of
         while size > grown * self.rows_per_bucket:
             grown *= 2
-        bucket = lambda count: F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("int")
-        touched = {row[0] for row in new.select(bucket(of)).distinct().collect()}
-        if not touched:
-            return
+        touched = {row[BUCKET] for row in arriving}
         rewritten = [row for row in stored if row.bucket in touched or grown != of]
+        crowded = [key for row in arriving for key in row.crowded]
+        if crowded:
+            is_crowded = F.xxhash64(*self.key).isin(crowded)
+            new = new.filter(~is_crowded).unionByName(combine(new.filter(is_crowded)))
+        if self.packed:
+            new = new.select(*self.key, F.array(self._others(new)).alias(PACKED))
         old = self._read(rewritten, "rows")
-        rows = combine(old.drop(BUCKET).unionByName(new) if old is not None else new)
+        met = old.drop(BUCKET).unionByName(new) if old is not None else new
+        rows = combine(self._unpack(met.repartition(grown, *self.key)))
+        if self.packed:
+            rows = rows.groupBy(*self.key).agg(F.collect_list(self._others(rows)).alias(PACKED))
         folder = uuid.uuid4().hex
         self._made.append(folder)
         root = os.path.join(self.path, folder)
-        rows = rows.withColumn(BUCKET, bucket(grown))
-        self._write(rows, grown, os.path.join(root, "rows"), self.key)
+        rows = rows.withColumn(BUCKET, self._bucket(grown))
+        self._write(rows, os.path.join(root, "rows"), self.key)
         written = self.spark.read.schema(rows.schema).parquet(os.path.join(root, "rows"))
         for name, (view, order) in self.views.items():
-            self._write(view(written.drop(BUCKET)).withColumn(BUCKET, bucket(grown)), grown, os.path.join(root, name), order)
-        current = [Bucket(row[0], grown, folder, row[1]) for row in written.groupBy(BUCKET).count().collect()]
+            self._write(view(written.drop(BUCKET)).withColumn(BUCKET, self._bucket(grown)), os.path.join(root, name), order)
+        number = F.sum(F.size(PACKED)) if self.packed else F.count("*")
+        current = [Bucket(row[0], grown, folder, row[1]) for row in written.groupBy(BUCKET).agg(number).collect()]
         current += [row for row in stored if row not in rewritten]
         self._commit(current)
         self._drop_superseded({row.folder for row in current + stored})
 
-    def _write(self, rows: DataFrame, buckets: int, path: str, order: list[str]) -> None:
-        """One sorted file per bucket, each by a task of its own."""
-        (rows.repartitionById(buckets, BUCKET).sortWithinPartitions(BUCKET, *order)
-         .write.partitionBy(BUCKET).parquet(path))
+    def _write(self, rows: DataFrame, path: str, order: list[str]) -> None:
+        """Sorted files, each of one bucket."""
+        rows.sortWithinPartitions(BUCKET, *order).write.partitionBy(BUCKET).parquet(path)
 
     def _drop_superseded(self, used: set[str]) -> None:
         """Removes folders that this object wrote and that neither the newest list nor the one before it names."""
