@@ -12,6 +12,7 @@ from tracelake.plans import stream_jobs
 from tracelake.plans.ingest import CELL_COLUMNS, CELL_KEY, flows_of_cells, framed_items, read_cells
 from tracelake.plans.store import flow_store, merge_cells
 from tracelake.plans.trace_jobs import records as landed
+from tracelake.sources import keyed_table
 from tracelake.sources.records import ENVELOPE_SCHEMA, record_stream
 from tracelake.streaming.ingest import ingest_micro_batch, trace_ingest_stream
 from tracelake.streaming.live_search import live_trace_search, stored_search
@@ -100,6 +101,16 @@ def test_merges_shuffle_stored_cells_once(spark, base, scratch, monkeypatch):
     assert shuffles == [1, 0]
 
 
+def test_crowded_flows_are_combined_first(spark, base, scratch, monkeypatch):
+    """The stored cells meet one new row per cell of such a flow, however often it was written."""
+    monkeypatch.setattr(keyed_table, "CROWDED_ROWS", 20)
+    cells, store = _stored_cells(spark, base, f"{scratch}/cells"), flow_store(spark, f"{scratch}/store", flows=False)
+    for _ in range(2):
+        merge_cells(store, cells)
+    key = ["flow_no", "family", "qualifier", "value"]
+    assert sorted(map(tuple, store.read().select(*key).collect())) == sorted(map(tuple, latest_cells(cells).select(*key).collect()))
+
+
 def test_live_search_is_right_after_every_micro_batch(spark, base, scratch):
     """Each file is one micro-batch of a new run, so every answer also follows a restart."""
     search = {"connector": "loanApply", "min_date": "2024-06-01 00:00:00"}
