@@ -101,6 +101,12 @@ def test_merges_shuffle_stored_cells_once(spark, base, scratch, monkeypatch):
     assert shuffles == [1, 0]
 
 
+def test_a_large_first_merge_gets_more_buckets(spark, base, scratch):
+    store = flow_store(spark, f"{scratch}/store", rows_per_bucket=200)
+    merge_cells(store, _stored_cells(spark, base, f"{scratch}/cells"))
+    assert store._buckets()[0].of > keyed_table.FIRST_BUCKETS
+
+
 def test_crowded_flows_are_combined_first(spark, base, scratch, monkeypatch):
     """The stored cells meet one new row per cell of such a flow, however often it was written."""
     monkeypatch.setattr(keyed_table, "CROWDED_ROWS", 20)
