@@ -10,6 +10,7 @@ from tracelake.operators.cells import trace_cells
 from tracelake.operators.flows import FLOW_COLUMNS, latest_cells, trace_search
 from tracelake.plans import stream_jobs
 from tracelake.plans.ingest import CELL_COLUMNS, CELL_KEY, flows_of_cells, framed_items, read_cells
+from tracelake.plans import ingest
 from tracelake.plans.store import flow_store, merge_cells
 from tracelake.plans.trace_jobs import records as landed
 from tracelake.sources import keyed_table
@@ -117,6 +118,15 @@ def test_crowded_flows_are_combined_first(spark, base, scratch, monkeypatch):
     assert sorted(map(tuple, store.read().select(*key).collect())) == sorted(map(tuple, latest_cells(cells).select(*key).collect()))
 
 
+def test_copies_are_removed_in_bounded_tasks(spark, base, scratch, monkeypatch):
+    want = _stored_cells(spark, base, f"{scratch}/cells/batch_id=0").distinct().count()
+    _stored_cells(spark, base, f"{scratch}/cells/batch_id=1")
+    monkeypatch.setattr(ingest, "CELLS_PER_TASK", 500)
+    found = ingest.read_cells(spark, f"{scratch}/cells", dedupe=True)
+    assert found.count() == want
+    assert f", {-(-2 * want // 500)})" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_live_search_is_right_after_every_micro_batch(spark, base, scratch):
     """Each file is one micro-batch of a new run, so every answer also follows a restart."""
     search = {"connector": "loanApply", "min_date": "2024-06-01 00:00:00"}

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.cells import trace_cells
 from ..operators.changes import change_event_extract
 from ..operators.logs import DEFAULT_RULES, TraceRules, trace_rejects
-from ..plans.ingest import framed_items
+from ..plans.ingest import LINES_PER_TASK, framed_items, tasks_for
 
 TRIGGER = "5 seconds"
 
@@ -34,7 +34,8 @@ def ingest_micro_batch(cells_root: str, rejects_root: str,
                        rules: TraceRules = DEFAULT_RULES) -> Callable[[DataFrame, int], None]:
     """The per-batch writer: cells and rejects of one micro-batch, replacing a replay."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        framed = framed_items(batch, rules).persist(StorageLevel.MEMORY_AND_DISK)
+        # The first micro-batch may hold all that has landed so far.
+        framed = framed_items(batch, rules, parts=tasks_for(batch, LINES_PER_TASK)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             trace_cells(framed, rules).write.mode("overwrite").parquet(batch_folder(cells_root, batch_id))
             trace_rejects(framed).write.mode("overwrite").parquet(batch_folder(rejects_root, batch_id))
