@@ -41,6 +41,15 @@ def test_open_ended_searches_stay_small(spark):
     assert flows.search_batch(some_flows(spark, 30), queries).count() == 200
 
 
+def test_answers_of_similar_flows_lie_together(spark, monkeypatch):
+    monkeypatch.setattr(flows, "SEARCHED_PER_TASK", 100)
+    queries = spark.createDataFrame([(i, None, None, None, "2024", None, dt.datetime(2024, 6, 1)) for i in range(3)],
+                                    "query_id bigint, connector string, uuid string, mobile string, min_date string, max_date string, asked_at timestamp")
+    found = flows.search_batch(some_flows(spark, 300), queries).withColumn("task", F.spark_partition_id()).collect()
+    places = [(r.task, int(r.flow_no[1:]) % 3, int(r.flow_no[1:]) % 9, r.flow_no) for r in found]
+    assert len(places) == 900 and places == sorted(places) and len({p[0] for p in places}) > 1
+
+
 def test_week_dates_are_text(spark, scratch):
     ingest.write_flows(some_flows(spark, 9), f"{scratch}/flows")
     stored = ingest.read_flows(spark, f"{scratch}/flows")
