@@ -108,6 +108,13 @@ def test_a_large_first_merge_gets_more_buckets(spark, base, scratch):
     assert store._buckets()[0].of > keyed_table.FIRST_BUCKETS
 
 
+def test_buckets_keep_to_what_a_task_sorts_in_memory(spark, scratch):
+    table = keyed_table.KeyedTable(spark, f"{scratch}/table", ["id"])
+    table.merge(spark.range(4_100_000), lambda rows: rows.distinct())
+    assert sum(bucket.rows for bucket in table._buckets()) == 4_100_000
+    assert max(bucket.rows for bucket in table._buckets()) < 500_000
+
+
 def test_crowded_flows_are_combined_first(spark, base, scratch, monkeypatch):
     """The stored cells meet one new row per cell of such a flow, however often it was written."""
     monkeypatch.setattr(keyed_table, "CROWDED_ROWS", 20)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ..session import drop_folder
 
 BUCKET = "key_bucket"
-ROWS_PER_BUCKET = 2_000_000
+# One task merges a bucket: it can sort so many rows without spilling them.
+ROWS_PER_BUCKET = 500_000
 FIRST_BUCKETS = 8
 # New rows of a key with more of them than this are combined before they meet the stored ones.
 CROWDED_ROWS = 100_000
