@@ -1,7 +1,9 @@
 """The stream gives the batch result for any micro-batch split, after a restart and a replay."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tracelake.operators.flows import FLOW_COLUMNS, latest_cells, trace_search
 from tracelake.plans import stream_jobs
 from tracelake.plans.ingest import CELL_COLUMNS, CELL_KEY, flows_of_cells, framed_items, read_cells
 from tracelake.plans import ingest
-from tracelake.plans.store import flow_store, merge_cells
+from tracelake.plans.store import STORED, flow_store, latest_writes, merge_cells
 from tracelake.plans.trace_jobs import records as landed
 from tracelake.sources import keyed_table
 from tracelake.sources.records import ENVELOPE_SCHEMA, record_stream
@@ -102,6 +104,27 @@ def test_merges_shuffle_stored_cells_once(spark, base, scratch, monkeypatch):
     assert shuffles == [1, 0]
 
 
+def test_merges_move_cells_compactly(spark, base, scratch):
+    """Stored cells begin with what their neighbours share, and files are compressed well."""
+    store = flow_store(spark, f"{scratch}/store")
+    merge_cells(store, _stored_cells(spark, base, f"{scratch}/cells"))
+    files = glob.glob(f"{scratch}/store/*/*/*/*.parquet")
+    assert files and {pq.ParquetFile(file).metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    packed = store._read(store._buckets(), "rows").schema[keyed_table.PACKED].dataType.elementType
+    assert packed.names[-2:] == ["qualifier", "value"]
+
+
+def test_stores_with_columns_in_another_order_are_merged(spark, base, scratch):
+    """Some buckets keep their old files, so one read meets both orders."""
+    cells, store = _stored_cells(spark, base, f"{scratch}/cells"), flow_store(spark, f"{scratch}/store")
+    other_order = lambda rows: latest_writes(rows).select("flow_no", *reversed(STORED))
+    store.merge(cells.select("flow_no", *reversed(STORED)), other_order)
+    want = sorted(map(tuple, store.read().select("flow_no", *STORED).collect()))
+    merge_cells(store, cells.filter(F.col("flow_no") == want[0][0]))
+    assert len({bucket.folder for bucket in store._buckets()}) == 2
+    assert sorted(map(tuple, store.read().select("flow_no", *STORED).collect())) == want
+
+
 def test_a_large_first_merge_gets_more_buckets(spark, base, scratch):
     store = flow_store(spark, f"{scratch}/store", rows_per_bucket=200)
     merge_cells(store, _stored_cells(spark, base, f"{scratch}/cells"))

@@ -15,13 +15,17 @@ from ..operators.flows import CELL_KEY, REQUEST_DAY, WRITE_ORDER, flows_of_array
 from ..sources.keyed_table import PACKED, ROWS_PER_BUCKET, KeyedTable
 
 WRITE = ["timestamp", "topic", "partition", "offset", "kind", "rank", "pos"]
+# A stored cell's columns. Those equal in all cells of a log line come first: neighbours
+# then begin alike, by which a shuffle compresses them better.
+STORED = ["timestamp", "topic", "partition", "offset", "kind", "rank", "family", "pos", "qualifier", "value"]
 
 
 def latest_writes(cells: DataFrame) -> DataFrame:
     """The last write of every (flow_no, family, qualifier), with the record it came from."""
     # Writes equal in their order are copies, so the columns after it never decide.
     last = F.max(F.struct(*WRITE_ORDER, "kind", "value")).alias("last")
-    return cells.groupBy(*CELL_KEY).agg(last).select(*CELL_KEY, *[F.col("last")[c].alias(c) for c in ("value", *WRITE)])
+    found = cells.groupBy(*CELL_KEY).agg(last).select(*CELL_KEY, *[F.col("last")[c].alias(c) for c in ("value", *WRITE)])
+    return found.select("flow_no", *STORED)
 
 
 def _flows(stored: DataFrame) -> DataFrame:
@@ -37,4 +41,4 @@ def flow_store(spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_B
 
 def merge_cells(store: KeyedTable, cells: DataFrame) -> None:
     """Merges one stored batch of cells; an older write, or a batch merged before, changes nothing."""
-    store.merge(cells.select(*CELL_KEY, "value", *WRITE), latest_writes)
+    store.merge(cells.select("flow_no", *STORED), latest_writes)

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import drop_folder
 
@@ -87,13 +88,16 @@ class KeyedTable:
         if not files.rename(draft, self._path(os.path.join(folder, f"{number:010d}.json"))):
             raise RuntimeError(f"another writer has changed the table at {self.path}")
 
-    def _read(self, rows: list[Bucket], view: str) -> DataFrame | None:
+    def _read(self, rows: list[Bucket], view: str, schema: StructType | None = None) -> DataFrame | None:
+        """All folders are read by one schema, as their packed columns may lie in different orders."""
         folders: dict[str, list[str]] = {}
         for row in rows:
             folders.setdefault(row.folder, []).append(os.path.join(self.path, row.folder, view, f"{BUCKET}={row.bucket}"))
         found = None
         for folder, paths in folders.items():
-            part = self.spark.read.option("basePath", os.path.join(self.path, folder, view)).parquet(*paths)
+            reader = self.spark.read.option("basePath", os.path.join(self.path, folder, view))
+            part = (reader.schema(schema) if schema else reader).parquet(*paths)
+            schema = part.schema
             found = part if found is None else found.unionByName(part)
         return found
 
@@ -142,7 +146,7 @@ class KeyedTable:
             new = new.filter(~is_crowded).unionByName(combine(new.filter(is_crowded)))
         if self.packed:
             new = new.select(*self.key, F.array(self._others(new)).alias(PACKED))
-        old = self._read(rewritten, "rows")
+        old = self._read(rewritten, "rows", new.schema if self.packed else None)
         met = old.drop(BUCKET).unionByName(new) if old is not None else new
         rows = combine(self._unpack(met.repartition(grown, *self.key)))
         if self.packed:
@@ -162,8 +166,8 @@ class KeyedTable:
         self._drop_superseded({row.folder for row in current + stored})
 
     def _write(self, rows: DataFrame, path: str, order: list[str]) -> None:
-        """Sorted files, each of one bucket."""
-        rows.sortWithinPartitions(BUCKET, *order).write.partitionBy(BUCKET).parquet(path)
+        """Sorted files, each of one bucket. Merges write most rows again and again, so they are compressed well."""
+        rows.sortWithinPartitions(BUCKET, *order).write.option("compression", "zstd").partitionBy(BUCKET).parquet(path)
 
     def _drop_superseded(self, used: set[str]) -> None:
         """Removes folders that this object wrote and that neither the newest list nor the one before it names."""
